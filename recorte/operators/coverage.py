@@ -9,8 +9,6 @@ map-side, so only a handful of rows per task reach the shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +88,12 @@ class Periods:
     labels: tuple[str, ...]
     values: tuple[tuple, ...]
 
+    def restrict(self, labels) -> "Periods":
+        """The same periods limited to `labels`."""
+        keep = set(labels)
+        pairs = [(lb, v) for lb, v in zip(self.labels, self.values) if lb in keep]
+        return Periods(self.spec, tuple(lb for lb, _ in pairs), tuple(v for _, v in pairs))
+
     def source_filter(self):
         """Predicate on the source's own period columns."""
         kind = self.spec.period_kind
@@ -113,9 +117,5 @@ def selected_periods(tables: SourceTables, spec: DatasetSpec, bounds: PeriodBoun
     return Periods(
         spec,
         tuple(r["periodo"] for r in rows),
-        tuple(tuple(_plain(r[c]) for c in cols) for r in rows),
+        tuple(tuple(r[c] for c in cols) for r in rows),
     )
-
-
-def _plain(v):
-    return v if not isinstance(v, date) else v

@@ -98,16 +98,24 @@ def extract_dataset(
     cfg: ExtractionConfig = ExtractionConfig(),
     periods: Periods | None = None,
     run_id: str | None = None,
+    cells: set[tuple[str, int]] | None = None,
 ) -> DatasetRun:
-    """Extract one dataset into the store; see the module docstring for the steps."""
+    """Extract one dataset into the store; see the module docstring for the steps.
+
+    `cells`, when given, names the (period, batch) cells to (re)write,
+    whatever the manifest says; other cells are left alone.
+    """
     mode = normalize_mode(cfg.validacao_municipios)
     periods = periods or selected_periods(tables, spec, cfg.bounds)
     run_id = run_id or uuid.uuid4().hex
     batches = selection.batch_codes()
     fingerprints = {lote: batch_fingerprint(codes) for lote, codes in batches.items()}
     grid = [(p, lote) for p in periods.labels for lote in sorted(batches)]
-    done = set() if cfg.sobrescrever else store.done_cells(spec, fingerprints)
-    pending = sorted((c for c in grid if c not in done), key=lambda c: _run_order(spec, c))
+    if cells is not None:
+        pending = sorted((c for c in grid if c in cells), key=lambda c: _run_order(spec, c))
+    else:
+        done = set() if cfg.sobrescrever else store.done_cells(spec, fingerprints)
+        pending = sorted((c for c in grid if c not in done), key=lambda c: _run_order(spec, c))
     run = DatasetRun(spec, run_id, pending, [])
     if not pending:
         return run
@@ -218,6 +226,54 @@ def _write_and_log(spark, tables, store, spec, selection, todo, allowed, mode,
     store.append_manifest(manifest)
 
 
+def cell_fingerprints(rows: DataFrame) -> DataFrame:
+    """`periodo, lote, n, h`: row count and an order-independent hash of the rows.
+
+    The hash is the sum of a 64-bit hash of every row's columns, so equal
+    multisets of rows give equal results whatever their order or files.
+    """
+    data_cols = [c for c in rows.columns if c not in ("periodo", "lote")]
+    return rows.groupBy("periodo", "lote").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*data_cols).cast("decimal(38,0)")).alias("h"),
+    )
+
+
+def changed_cells(
+    spark: SparkSession, tables: SourceTables, store: OutputStore, spec: DatasetSpec,
+    selection: Selection, periods: Periods,
+) -> set[tuple[str, int]]:
+    """Cells whose fresh extract differs from what the store holds.
+
+    Both sides are reduced to one fingerprint row per cell before they meet,
+    so the comparison shuffles cells, not rows.
+    """
+    fresh = cell_fingerprints(extracted_rows(tables, spec, periods, selection))
+    stored = cell_fingerprints(stored_extract(tables, store, spec, selection, periods))
+    diff = fresh.alias("f").join(stored.alias("s"), ["periodo", "lote"], "full_outer").filter(
+        ~F.coalesce(F.col("f.n"), F.lit(0)).eqNullSafe(F.coalesce(F.col("s.n"), F.lit(0)))
+        | ~F.col("f.h").eqNullSafe(F.col("s.h"))
+    )
+    return {(r["periodo"], r["lote"]) for r in diff.select("periodo", "lote").collect()}
+
+
+def refresh_dataset(
+    spark: SparkSession, tables: SourceTables, store: OutputStore, spec: DatasetSpec,
+    selection: Selection, cfg: ExtractionConfig = ExtractionConfig(), periods: Periods | None = None,
+) -> DatasetRun:
+    """Rewrite only the cells whose rows changed since they were stored.
+
+    New rows (late declarations, corrections) change a cell's fingerprint;
+    those cells are overwritten and logged again, every other cell keeps its
+    files and manifest entry. Afterwards the store equals a fresh extraction.
+    """
+    periods = periods or selected_periods(tables, spec, cfg.bounds)
+    grid = {(p, lote) for p in periods.labels for lote in range(1, selection.n_lotes + 1)}
+    unlogged = grid - store.done_cells(spec, {lote: batch_fingerprint(c) for lote, c in selection.batch_codes().items()})
+    todo = changed_cells(spark, tables, store, spec, selection, periods) | unlogged
+    return extract_dataset(spark, tables, store, spec, selection, cfg, periods, cells=todo & grid)
+
+
 @dataclass
 class RunResult:
     run_id: str

@@ -66,3 +66,37 @@ def parse_partition_name(base: Column, nome: Column) -> dict[str, Column]:
         "mes": mes.try_cast("int"),
         "snapshot": snapshot,
     }
+
+
+# Cell folders written by this library: `<folder>/periodo=<label>/lote=<n>/<file>`.
+CELL_FILE = (
+    r"\A" + PROCESSED_PREFIX
+    + r"(rais/vinculos|rais/estabelecimentos|caged|cnpj)/periodo=([^/]+)/lote=([0-9]+)/[^/]+\.parquet\z"
+)
+YEAR_LABEL = r"\A([0-9]{4})\z"
+MONTH_LABEL = r"\A([0-9]{4})-([0-9]{2})\z"
+SNAPSHOT_LABEL = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def parse_cell_path(base: Column, rel: Column) -> dict[str, Column]:
+    """`padrao, lote, ano, mes, snapshot` of a file inside a cell folder.
+
+    The batch comes from `lote=<n>` and the period from `periodo=<label>`,
+    which must have its dataset's label shape.
+    """
+    periodo = F.regexp_extract(rel, CELL_FILE, 2)
+    lote = F.regexp_extract(rel, CELL_FILE, 3)
+    is_rais, is_caged, is_cnpj = base == "RAIS", base == "Novo CAGED", base == "CNPJ"
+    ok = (
+        (is_rais & periodo.rlike(YEAR_LABEL))
+        | (is_caged & periodo.rlike(MONTH_LABEL))
+        | (is_cnpj & periodo.rlike(SNAPSHOT_LABEL))
+    ) & rel.rlike(CELL_FILE)
+    return {
+        "padrao": ok,
+        "lote": F.when(ok, lote).try_cast("int"),
+        "ano": F.when(ok & is_rais, F.regexp_extract(periodo, YEAR_LABEL, 1))
+        .when(ok & is_caged, F.regexp_extract(periodo, MONTH_LABEL, 1)).try_cast("int"),
+        "mes": F.when(ok & is_caged, F.regexp_extract(periodo, MONTH_LABEL, 2)).try_cast("int"),
+        "snapshot": F.when(ok & is_cnpj, periodo),
+    }

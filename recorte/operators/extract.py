@@ -47,3 +47,17 @@ def found_codes(source: DataFrame, spec: DatasetSpec, periods: Periods, selectio
         .select(spec.period_label().alias("periodo"), "id_municipio")
         .distinct()
     )
+
+
+def present_codes(source: DataFrame, spec: DatasetSpec, periods: Periods, selection: Selection) -> DataFrame:
+    """`periodo, lote, codigos`: the selected codes with rows in each cell.
+
+    One aggregation over the code and period columns only. `collect_set` is
+    combined map-side, so each task sends at most one set per cell (at most
+    one batch of codes) however many rows a municipality has.
+    """
+    rows = selected_rows(source.select(*spec.period_columns, "id_municipio"), spec, periods, selection)
+    labelled = rows.select(spec.period_label().alias("periodo"), "id_municipio").join(
+        F.broadcast(selection.batches.select("id_municipio", "lote")), "id_municipio"
+    )
+    return labelled.groupBy("periodo", "lote").agg(F.collect_set("id_municipio").alias("codigos"))

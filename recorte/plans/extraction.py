@@ -25,18 +25,17 @@ a sequential run would have written.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recorte.operators.completeness import (
-    fail_incomplete, missing_codes, missing_per_cell, missing_per_period, normalize_mode, warn_incomplete,
-)
+from recorte.operators.completeness import fail_incomplete, normalize_mode, warn_incomplete
 from recorte.operators.coverage import PeriodBounds, Periods, selected_periods
 from recorte.operators.enrich import company_roots, enrich, reduce_companies, reduce_tax
-from recorte.operators.extract import found_codes, slice_with_batches
+from recorte.operators.extract import present_codes, slice_with_batches
 from recorte.operators.selection import DEFAULT_BATCH_SIZE, Selection, resolve_selection
 from recorte.plans.store import MANIFEST_COLUMNS, MANIFEST_SCHEMA, OutputStore, batch_fingerprint
 from recorte.sources.datasets import (
@@ -121,24 +120,23 @@ def extract_dataset(
         return run
 
     todo = periods.restrict(sorted({p for p, _ in pending}))
-    cells_df = spark.createDataFrame(pending, "periodo string, lote int")
 
-    # Completeness of the pending cells, per batch and (registry) per snapshot.
+    # Completeness of the pending cells, per batch and (registry) per snapshot,
+    # from one aggregate of the codes present per cell.
     check = mode != "off" or spec.key == CNPJ.key
     cell_missing: dict[tuple[str, int], list[str]] = {}
     period_missing: dict[str, list[str]] = {}
     if check:
-        found = found_codes(tables.table(spec.table), spec, todo, selection)
-        missing = missing_codes(selection, todo.labels, found)
-        per_cell = missing_per_cell(cells_df, missing)
+        present: dict[tuple[str, int], set[str]] = {
+            (r["periodo"], r["lote"]): set(r["codigos"])
+            for r in present_codes(tables.table(spec.table), spec, todo, selection).collect()
+        }
+        for cell in pending:
+            cell_missing[cell] = sorted(set(batches[cell[1]]) - present.get(cell, set()))
         if spec.key == CNPJ.key:
-            per_cell = per_cell.join(missing_per_period(missing), "periodo", "left")
-        else:
-            per_cell = per_cell.withColumn("faltantes_periodo", F.lit(None).cast("array<string>"))
-        for r in per_cell.collect():
-            cell_missing[(r["periodo"], r["lote"])] = list(r["faltantes"])
-            if r["faltantes_periodo"] is not None:
-                period_missing[r["periodo"]] = list(r["faltantes_periodo"])
+            for periodo in todo.labels:
+                seen = set().union(*(codes for (p, _), codes in present.items() if p == periodo))
+                period_missing[periodo] = sorted(set(selection.codes) - seen)
 
     allowed: list[tuple[str, int]] = []
     warnings_due: list[tuple[str, list[str]]] = []
@@ -196,34 +194,20 @@ def _write_and_log(spark, tables, store, spec, selection, todo, allowed, mode,
             rows = rows.join(F.broadcast(keep), ["periodo", "lote"], "left_semi")
         store.write_cells(rows, spec)
 
-    local = [
-        (
-            periodo, lote,
-            store.cell_dir(spec, periodo, lote) if (periodo, lote) in with_rows else None,
+    digests = store.cell_digests(spec, sorted(with_rows))
+    now = datetime.now(timezone.utc)
+    entries = []
+    for periodo, lote in allowed:
+        linhas, sha = digests.get((periodo, lote), (0, None))
+        entries.append((
+            now, spec.base, spec.tipo, lote, periodo,
+            store.cell_dir(spec, periodo, lote) if linhas else None,
+            int(linhas), sha if linhas else None,
             _missing_text(cell_missing.get((periodo, lote), []), mode),
             _missing_text(period_missing.get(periodo, []), mode) if spec.key == CNPJ.key else None,
-            fingerprints[lote],
-        )
-        for periodo, lote in allowed
-    ]
-    cells = spark.createDataFrame(local, T.StructType([
-        T.StructField("periodo", T.StringType()), T.StructField("lote", T.IntegerType()),
-        T.StructField("arquivo", T.StringType()), T.StructField("municipios_faltantes", T.StringType()),
-        T.StructField("municipios_faltantes_snapshot", T.StringType()),
-        T.StructField("codigos_lote", T.StringType()),
-    ]))
-    digests = store.cell_digests(spec, cells.filter(F.col("arquivo").isNotNull()))
-    manifest = cells.join(digests, ["periodo", "lote"], "left").select(
-        F.current_timestamp().alias("timestamp_utc"),
-        F.lit(spec.base).alias("base"), F.lit(spec.tipo).alias("tipo"),
-        "lote", "periodo",
-        F.when(F.col("linhas") > 0, F.col("arquivo")).alias("arquivo"),
-        F.coalesce("linhas", F.lit(0)).cast("long").alias("linhas"),
-        F.when(F.col("linhas") > 0, F.col("sha256")).alias("sha256"),
-        "municipios_faltantes", "municipios_faltantes_snapshot",
-        F.lit(run_id).alias("run_id"), "codigos_lote",
-    )
-    store.append_manifest(manifest)
+            run_id, fingerprints[lote],
+        ))
+    store.append_manifest(spark.createDataFrame(entries, MANIFEST_SCHEMA))
 
 
 def cell_fingerprints(rows: DataFrame) -> DataFrame:

@@ -48,6 +48,15 @@ MANIFEST_COLUMNS = tuple(f.name for f in MANIFEST_SCHEMA.fields[:10])
 _CELL_PATH = r"/periodo=([^/]+)/lote=([0-9]+)/[^/]+$"
 
 
+def _inspect_cell_files(batches):
+    """`mapInPandas` body: per-file digest and footer, keeping the cell keys."""
+    for pdf in batches:
+        for out in inspect_paths(iter([pdf[["path"]]])):
+            out.insert(0, "lote", pdf["lote"].to_numpy())
+            out.insert(0, "periodo", pdf["periodo"].to_numpy())
+            yield out
+
+
 def batch_fingerprint(codes: Iterable[str]) -> str:
     """SHA-256 of a batch's sorted codes: a cell written for other codes is stale."""
     return hashlib.sha256("|".join(sorted(codes)).encode("utf-8")).hexdigest()
@@ -110,29 +119,32 @@ class OutputStore:
             "path",
         ).filter(F.col("periodo") != "")
 
-    def cell_digests(self, spec: DatasetSpec, cells: DataFrame) -> DataFrame:
-        """`periodo, lote, linhas, sha256` of stored cells, read from footers and bytes.
+    def cell_digests(self, spec: DatasetSpec, cells: list[tuple[str, int]]) -> dict[tuple[str, int], tuple[int, str]]:
+        """`(rows, sha256)` of each stored cell among `cells`, from its files.
 
-        Files are hashed and their footers read in Spark tasks. A cell kept
-        in one file carries that file's digest; a cell split over several
-        files carries the digest of its sorted `<file name> <digest>` lines.
+        Files are hashed and their footers read in Spark tasks; only one row
+        per file comes back. A cell kept in one file carries that file's
+        digest; a cell split over several files carries the digest of its
+        sorted `<file name> <digest>` lines.
         """
-        files = self.stored_files(spec).join(cells.select("periodo", "lote"), ["periodo", "lote"], "left_semi")
-        stats = files.select("path").mapInPandas(inspect_paths, STORED_FILE_SCHEMA)
-        per_file = files.join(stats, "path").select(
-            "periodo", "lote", "linhas", "sha256",
-            F.concat_ws(" ", F.substring_index("path", "/", -1), "sha256").alias("line"),
-        )
-        return per_file.groupBy("periodo", "lote").agg(
-            F.sum("linhas").cast("long").alias("linhas"),
-            F.count(F.lit(1)).alias("arquivos"),
-            F.first("sha256").alias("sha_unico"),
-            F.array_sort(F.collect_list("line")).alias("linhas_sha"),
-        ).select(
-            "periodo", "lote", "linhas",
-            F.when(F.col("arquivos") == 1, F.col("sha_unico"))
-            .otherwise(F.sha2(F.array_join("linhas_sha", "\n"), 256)).alias("sha256"),
-        )
+        if not cells:
+            return {}
+        wanted = self.spark.createDataFrame(sorted(cells), "periodo string, lote int")
+        files = self.stored_files(spec).join(F.broadcast(wanted), ["periodo", "lote"], "left_semi")
+        stats = files.mapInPandas(_inspect_cell_files, "periodo string, lote int, " + STORED_FILE_SCHEMA)
+        per_cell: dict[tuple[str, int], list] = {}
+        for r in stats.collect():
+            per_cell.setdefault((r["periodo"], r["lote"]), []).append(r)
+        out = {}
+        for cell, rows in per_cell.items():
+            total = sum(r["linhas"] or 0 for r in rows)
+            if len(rows) == 1:
+                digest = rows[0]["sha256"]
+            else:
+                lines = sorted(f"{r['path'].rsplit('/', 1)[-1]} {r['sha256']}" for r in rows)
+                digest = hashlib.sha256("\n".join(lines).encode("utf-8")).hexdigest()
+            out[cell] = (total, digest)
+        return out
 
     # -- manifest -------------------------------------------------------------
     def manifest(self) -> DataFrame | None:

@@ -13,7 +13,7 @@ those cells and leaves every other one in place. A large cell (a big city,
 a long month) is split across several files by adaptive rebalancing rather
 than forced through one writer task. The manifest is the commit record: a
 cell counts as done when its latest manifest row was written for the same
-batch codes and its files exist, or it legitimately holds no rows.
+batch codes and its files exist (for a cell without rows, its empty marker).
 """
 
 from __future__ import annotations
@@ -47,6 +47,10 @@ MANIFEST_COLUMNS = tuple(f.name for f in MANIFEST_SCHEMA.fields[:10])
 
 _CELL_PATH = r"/periodo=([^/]+)/lote=([0-9]+)/[^/]+$"
 
+# Zero-byte file marking a cell written with no rows. Names starting with
+# `_` are skipped by Spark's readers, so the marker never shows up as data.
+EMPTY_MARKER = "_SEM_LINHAS"
+
 
 def _inspect_cell_files(batches):
     """`mapInPandas` body: per-file digest and footer, keeping the cell keys."""
@@ -94,6 +98,32 @@ class OutputStore:
             .parquet(self.processed(spec))
         )
 
+    def mark_empty(self, spec: DatasetSpec, cells: Iterable[tuple[str, int]]) -> None:
+        """Give each cell written with no rows a folder holding only the marker."""
+        from recorte.functions.parquet_files import filesystem_and_path
+
+        for periodo, lote in cells:
+            filesystem, path = filesystem_and_path(f"{self.root}/{self.cell_dir(spec, periodo, lote)}")
+            filesystem.create_dir(path, recursive=True)
+            with filesystem.open_output_stream(f"{path}/{EMPTY_MARKER}"):
+                pass
+
+    def marked_empty(self, spec: DatasetSpec, cells: Iterable[tuple[str, int]]) -> set[tuple[str, int]]:
+        """The cells among `cells` whose empty marker exists."""
+        from pyarrow import fs
+
+        from recorte.functions.parquet_files import filesystem_and_path
+
+        cells = list(cells)
+        if not cells:
+            return set()
+        filesystem, _ = filesystem_and_path(self.root)
+        paths = [
+            filesystem_and_path(f"{self.root}/{self.cell_dir(spec, p, lt)}/{EMPTY_MARKER}")[1] for p, lt in cells
+        ]
+        infos = filesystem.get_file_info(paths)
+        return {cell for cell, info in zip(cells, infos) if info.type == fs.FileType.File}
+
     def read_cells(self, spec: DatasetSpec, schema: T.StructType) -> DataFrame:
         """Stored rows with `periodo` as text and `lote` as int, in schema order."""
         try:
@@ -175,12 +205,10 @@ class OutputStore:
         )
         if not latest:
             return set()
+        current = [r for r in latest if fingerprints.get(r["lote"]) == r["codigos_lote"]]
         present = {(r["periodo"], r["lote"]) for r in self.stored_files(spec).select("periodo", "lote").distinct().collect()}
-        done = set()
-        for r in latest:
-            cell = (r["periodo"], r["lote"])
-            if fingerprints.get(r["lote"]) != r["codigos_lote"]:
-                continue
-            if r["linhas"] == 0 or cell in present:
-                done.add(cell)
-        return done
+        empty = self.marked_empty(spec, [(r["periodo"], r["lote"]) for r in current if r["linhas"] == 0])
+        return {
+            (r["periodo"], r["lote"]) for r in current
+            if (r["periodo"], r["lote"]) in (empty if r["linhas"] == 0 else present)
+        }

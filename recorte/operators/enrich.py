@@ -37,8 +37,12 @@ def reduce_companies(companies: DataFrame, roots: DataFrame, periods: Periods |
 
 
 def reduce_tax(tax: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tax-regime rows whose root belongs to a selected establishment of any snapshot."""
-    return tax.join(roots.select("cnpj_basico").distinct(), "cnpj_basico", "left_semi")
+    """Tax-regime rows whose root belongs to a selected establishment of any snapshot.
+
+    The semi join uses the same roots aggregate as the company reduction, so
+    Spark computes it once and reuses its exchange for both lookups.
+    """
+    return tax.join(roots, "cnpj_basico", "left_semi")
 
 
 def tax_by_snapshot(tax: DataFrame, roots: DataFrame) -> DataFrame:

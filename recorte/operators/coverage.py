@@ -119,3 +119,24 @@ def selected_periods(tables: SourceTables, spec: DatasetSpec, bounds: PeriodBoun
         tuple(r["periodo"] for r in rows),
         tuple(tuple(r[c] for c in cols) for r in rows),
     )
+
+
+def periods_of_all(tables: SourceTables, specs=ALL_DATASETS, bounds: PeriodBounds = PeriodBounds(),
+                   require: bool = True) -> dict[str, Periods]:
+    """Every dataset's selected periods, gathered in a single Spark job."""
+    cov = coverage_all(tables, specs)
+    parts = None
+    for spec in specs:
+        part = within_bounds(cov.filter((cov.base == spec.base) & (cov.tipo == spec.tipo)), spec, bounds)
+        parts = part if parts is None else parts.unionByName(part)
+    rows = parts.orderBy("base", "tipo", "periodo").collect()
+    out: dict[str, Periods] = {}
+    for spec in specs:
+        mine = [r for r in rows if r["base"] == spec.base and r["tipo"] == spec.tipo]
+        if not mine and require:
+            raise RuntimeError(f"no period selected for {spec.plan_label}")
+        native = {YEAR: ("ano",), MONTH: ("ano", "mes"), SNAPSHOT: ("snapshot",)}[spec.period_kind]
+        out[spec.key] = Periods(
+            spec, tuple(r["periodo"] for r in mine), tuple(tuple(r[c] for c in native) for r in mine)
+        )
+    return out

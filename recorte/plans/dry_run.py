@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte.functions.labels import gb_label
-from recorte.operators.coverage import Periods
+from recorte.operators.coverage import Periods, periods_of_all
 from recorte.operators.planning import plan_frame, plan_row, scan_estimate
 from recorte.operators.selection import resolve_selection
 from recorte.plans.extraction import ExtractionConfig
 from recorte.plans.store import OutputStore
-from recorte.queries.context import periods_of_all
 from recorte.sources.datasets import (
     ALL_DATASETS, CAGED, CNPJ, COMPANY_TABLE, RAIS_ESTABELECIMENTOS, RAIS_VINCULOS, SELECTION_TABLE, TAX_TABLE,
     DatasetSpec,

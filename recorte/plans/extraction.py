@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recorte.operators.completeness import fail_incomplete, normalize_mode, warn_incomplete
-from recorte.operators.coverage import PeriodBounds, Periods, selected_periods
+from recorte.operators.coverage import PeriodBounds, Periods, periods_of_all, selected_periods
 from recorte.operators.enrich import company_roots, enrich, reduce_companies, reduce_tax
 from recorte.operators.extract import present_codes, slice_with_batches
 from recorte.operators.selection import DEFAULT_BATCH_SIZE, Selection, resolve_selection
@@ -276,9 +276,12 @@ def extract_all(
     stopping at the first failure."""
     selection = resolve_selection(spark, tables.table(SELECTION_TABLE), cfg.arquivo, cfg.lote_tamanho, cfg.inline)
     run_id = uuid.uuid4().hex
+    periods = periods_of_all(tables, specs, cfg.bounds, require=False)
     result = RunResult(run_id, [])
     for spec in specs:
-        result.datasets.append(extract_dataset(spark, tables, store, spec, selection, cfg, None, run_id))
+        if not periods[spec.key].labels:
+            raise RuntimeError(f"no period selected for {spec.plan_label}")
+        result.datasets.append(extract_dataset(spark, tables, store, spec, selection, cfg, periods[spec.key], run_id))
     return result
 
 

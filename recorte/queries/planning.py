@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recorte.operators.coverage import PeriodBounds
+from recorte.operators.coverage import PeriodBounds, periods_of_all
 from recorte.plans.dry_run import plan_run, scan_estimates
 from recorte.plans.extraction import ExtractionConfig
 from recorte.plans.store import OutputStore
-from recorte.queries.context import periods_of_all
 from recorte.session import new_work_dir
 from recorte.sources.tables import SourceTables
 

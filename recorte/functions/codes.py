@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recorte.functions.literals import array_literal
+
 # Cell texts that a CSV reader treats as missing values (the pandas
 # defaults). They are compared with the raw cell, before any trimming.
 CSV_NULL_MARKS = (
@@ -40,7 +42,7 @@ def strip_unicode_space(col: Column | str) -> Column:
 def is_null_mark(col: Column | str) -> Column:
     """True for a null cell or one whose raw text is a CSV null mark."""
     c = _col(col)
-    return c.isNull() | c.isin(*CSV_NULL_MARKS)
+    return c.isNull() | F.array_contains(array_literal(CSV_NULL_MARKS), c)
 
 
 def is_municipality_code(col: Column | str) -> Column:

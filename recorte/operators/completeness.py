@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recorte.functions.labels import pipe_joined
+from recorte.functions.literals import array_literal
 from recorte.operators.selection import Selection
 
 VALIDATION_MODES = ("strict", "warning", "off")
@@ -31,8 +32,7 @@ def normalize_mode(modo: str | None) -> str:
 
 def expected_cells(selection: Selection, labels: Sequence[str]) -> DataFrame:
     """`periodo, lote, id_municipio` for every selected code and period."""
-    periods = F.array(*[F.lit(p) for p in labels]) if labels else F.array().cast("array<string>")
-    return selection.batches.select(F.explode(periods).alias("periodo"), "lote", "id_municipio")
+    return selection.batches.select(F.explode(array_literal(labels)).alias("periodo"), "lote", "id_municipio")
 
 
 def missing_codes(selection: Selection, labels: Sequence[str], found: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recorte.functions.literals import array_literal, column_in
 from recorte.sources.datasets import ALL_DATASETS, MONTH, SNAPSHOT, YEAR, DatasetSpec
 from recorte.sources.tables import SourceTables
 
@@ -98,19 +99,19 @@ class Periods:
         """Predicate on the source's own period columns."""
         kind = self.spec.period_kind
         if kind == YEAR:
-            return F.col("ano").isin(sorted({v[0] for v in self.values}))
+            return column_in("ano", sorted({v[0] for v in self.values}))
         if kind == MONTH:
             years = sorted({v[0] for v in self.values})
             months = sorted({v[1] for v in self.values})
-            return F.col("ano").isin(years) & F.col("mes").isin(months) & \
-                self.spec.period_label().isin(list(self.labels))
-        return F.col("data").isin([v[0] for v in self.values])
+            return column_in("ano", years) & column_in("mes", months) & \
+                F.array_contains(array_literal(self.labels), self.spec.period_label())
+        return column_in("data", [v[0] for v in self.values])
 
 
 def selected_periods(tables: SourceTables, spec: DatasetSpec, bounds: PeriodBounds = PeriodBounds()) -> Periods:
     """Collect the bounded coverage; an empty result stops the run."""
     cov = within_bounds(coverage(tables.table(spec.table), spec), spec, bounds)
-    rows = cov.orderBy("periodo").collect()
+    rows = sorted(cov.collect(), key=lambda r: r["periodo"])
     if not rows:
         raise RuntimeError(f"no period selected for {spec.plan_label}")
     cols = spec.period_columns
@@ -129,7 +130,7 @@ def periods_of_all(tables: SourceTables, specs=ALL_DATASETS, bounds: PeriodBound
     for spec in specs:
         part = within_bounds(cov.filter((cov.base == spec.base) & (cov.tipo == spec.tipo)), spec, bounds)
         parts = part if parts is None else parts.unionByName(part)
-    rows = parts.orderBy("base", "tipo", "periodo").collect()
+    rows = sorted(parts.collect(), key=lambda r: (r["base"], r["tipo"], r["periodo"]))
     out: dict[str, Periods] = {}
     for spec in specs:
         mine = [r for r in rows if r["base"] == spec.base and r["tipo"] == spec.tipo]

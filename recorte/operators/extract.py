@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recorte.functions.literals import column_in
 from recorte.operators.coverage import Periods
 from recorte.operators.selection import Selection
 from recorte.sources.datasets import DatasetSpec
@@ -20,7 +21,7 @@ from recorte.sources.datasets import DatasetSpec
 
 def selected_rows(source: DataFrame, spec: DatasetSpec, periods: Periods, selection: Selection) -> DataFrame:
     """Source rows of the selected periods with a selected code (no labels yet)."""
-    return source.filter(periods.source_filter() & F.col("id_municipio").isin(list(selection.codes)))
+    return source.filter(periods.source_filter() & column_in("id_municipio", selection.codes))
 
 
 def slice_with_batches(source: DataFrame, spec: DatasetSpec, periods: Periods, selection: Selection) -> DataFrame:

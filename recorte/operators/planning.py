@@ -5,7 +5,8 @@ opened in a Spark task, which reports each row group's compressed size and
 the min/max statistics of the period columns. A row group counts for a
 selected period when its statistics do not rule the period out (missing
 statistics rule nothing out). The period list is a literal array matched
-inside each row with `filter`, so no join against the row groups is needed.
+inside each row with `filter`, so no join against the row groups is needed,
+and all tables go through a single footer-reading pass.
 Per period, bytes are the row groups that may hold it; the total counts each
 row group once. A source that is not file-based has an unknown (null)
 estimate, and one unknown part makes a total unknown.
@@ -14,18 +15,20 @@ estimate, and one unknown part makes a total unknown.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte.functions.labels import gb_label
+from recorte.functions.literals import sql_literal, struct_array_sql
 from recorte.functions.parquet_files import filesystem_and_path
 from recorte.operators.coverage import Periods
 from recorte.sources.datasets import MONTH, SNAPSHOT, YEAR
 
 ROW_GROUP_SCHEMA = (
-    "path string, row_group int, bytes bigint, "
+    "fonte string, path string, row_group int, bytes bigint, "
     "ano_min bigint, ano_max bigint, mes_min bigint, mes_max bigint, data_min date, data_max date"
 )
 
@@ -45,7 +48,7 @@ def row_groups_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for pdf in batches:
         out = []
-        for path in pdf["path"]:
+        for fonte, path in zip(pdf["fonte"], pdf["path"]):
             filesystem, p = filesystem_and_path(path)
             with filesystem.open_input_file(p) as handle:
                 meta = pq.ParquetFile(handle).metadata
@@ -55,67 +58,87 @@ def row_groups_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 a0, a1 = _stat(rg, "ano")
                 m0, m1 = _stat(rg, "mes")
                 d0, d1 = _stat(rg, "data")
-                out.append((path, i, size, a0, a1, m0, m1, d0, d1))
+                out.append((fonte, path, i, size, a0, a1, m0, m1, d0, d1))
         yield pd.DataFrame(out, columns=[
-            "path", "row_group", "bytes", "ano_min", "ano_max", "mes_min", "mes_max", "data_min", "data_max",
+            "fonte", "path", "row_group", "bytes", "ano_min", "ano_max", "mes_min", "mes_max", "data_min", "data_max",
         ])
 
 
-def source_row_groups(spark: SparkSession, source: DataFrame) -> DataFrame | None:
-    """Row-group facts of a file-based source; None when it has no files."""
-    files = source.inputFiles()
-    if not files:
-        return None
-    paths = spark.createDataFrame([(f,) for f in files], "path string")
-    paths = paths.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism)))
-    return paths.mapInPandas(row_groups_of, ROW_GROUP_SCHEMA)
-
-
 def _between(x: Column, lo: str, hi: str) -> Column:
-    return (F.col(lo).isNull() | (x >= F.col(lo))) & (F.col(hi).isNull() | (x <= F.col(hi)))
+    """True unless the row group's statistics rule `x` out (null x or stats: kept)."""
+    return x.isNull() | ((F.col(lo).isNull() | (x >= F.col(lo))) & (F.col(hi).isNull() | (x <= F.col(hi))))
 
 
-def matching_periods(periods: Periods | None, dated: bool) -> Column:
-    """Labels of the selected periods a row group may hold (all when undated)."""
-    if periods is None or not periods.labels:
-        return F.array().cast("array<string>")
-    labels = F.array(*[F.lit(p) for p in periods.labels])
-    if not dated:
-        return labels
+def _candidates_sql(periods: Periods, dated: bool) -> str:
+    """SQL of the selected periods as structs `periodo, ano, mes, data` (no dates when undated)."""
     kind = periods.spec.period_kind
-    items = F.array(*[
-        F.struct(
-            F.lit(lb).alias("periodo"),
-            F.lit(v[0] if kind in (YEAR, MONTH) else None).cast("bigint").alias("ano"),
-            F.lit(v[1] if kind == MONTH else None).cast("bigint").alias("mes"),
-            F.lit(v[0] if kind == SNAPSHOT else None).cast("date").alias("data"),
-        )
+    return struct_array_sql(
+        {
+            "periodo": (lb, "STRING"),
+            "ano": (v[0] if dated and kind in (YEAR, MONTH) else None, "BIGINT"),
+            "mes": (v[1] if dated and kind == MONTH else None, "BIGINT"),
+            "data": (v[0] if dated and kind == SNAPSHOT else None, "DATE"),
+        }
         for lb, v in zip(periods.labels, periods.values)
-    ])
-
-    def keep(s: Column) -> Column:
-        if kind == YEAR:
-            return _between(s["ano"], "ano_min", "ano_max")
-        if kind == MONTH:
-            return _between(s["ano"], "ano_min", "ano_max") & _between(s["mes"], "mes_min", "mes_max")
-        return _between(s["data"], "data_min", "data_max")
-
-    return F.transform(F.filter(items, keep), lambda s: s["periodo"])
-
-
-def scan_estimate(spark: SparkSession, source: DataFrame, periods: Periods, dated: bool) -> DataFrame | None:
-    """`periodo, bytes_estimados` per selected period plus a total row (`periodo` null)."""
-    groups = source_row_groups(spark, source)
-    if groups is None:
-        return None
-    hits = groups.select("bytes", matching_periods(periods, dated).alias("periodos")) \
-        .filter(F.size("periodos") > 0)
-    per_period = hits.select("bytes", F.explode("periodos").alias("periodo")) \
-        .groupBy("periodo").agg(F.sum("bytes").alias("bytes_estimados"))
-    total = hits.agg(F.sum("bytes").alias("bytes_estimados")).select(
-        F.lit(None).cast("string").alias("periodo"), F.coalesce("bytes_estimados", F.lit(0)).alias("bytes_estimados")
     )
-    return per_period.unionByName(total).select("periodo", F.col("bytes_estimados").cast("long"))
+
+
+@dataclass(frozen=True)
+class ScannedSource:
+    """One table an extraction reads, with the periods it is read for."""
+
+    base: str
+    tipo: str
+    fonte: str
+    frame: DataFrame
+    periods: Periods
+    dated: bool
+
+
+def scan_estimates_of(spark: SparkSession, sources: list[ScannedSource]) -> DataFrame:
+    """`base, tipo, fonte, periodo, bytes_estimados`; a null `periodo` is the table's total.
+
+    All files of all tables go through one footer-reading pass. Each row
+    group is matched against its table's period list (a literal array chosen
+    by a CASE on the table), so no join is needed. A table with no files
+    gets a null total.
+    """
+    files = [(s.fonte, f) for s in sources for f in s.frame.inputFiles()]
+    unknown = [s for s in sources if not any(fonte == s.fonte for fonte, _ in files)]
+    parts = []
+    if files:
+        paths = spark.createDataFrame(files, "fonte string, path string")
+        paths = paths.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism)))
+        groups = paths.mapInPandas(row_groups_of, ROW_GROUP_SCHEMA)
+        cands = F.expr("CASE " + " ".join(
+            f"WHEN fonte = {sql_literal(s.fonte)} THEN {_candidates_sql(s.periods, s.dated)}" for s in sources
+        ) + " END")
+
+        def keep(c: Column) -> Column:
+            return _between(c["ano"], "ano_min", "ano_max") & _between(c["mes"], "mes_min", "mes_max") \
+                & _between(c["data"], "data_min", "data_max")
+
+        hits = groups.select(
+            "fonte", "bytes", F.transform(F.filter(cands, keep), lambda c: c["periodo"]).alias("periodos")
+        ).filter(F.size("periodos") > 0)
+        per_period = hits.select("fonte", "bytes", F.explode("periodos").alias("periodo")) \
+            .groupBy("fonte", "periodo").agg(F.sum("bytes").alias("bytes_estimados"))
+        totals = hits.groupBy("fonte").agg(F.sum("bytes").alias("bytes_estimados")) \
+            .select("fonte", F.lit(None).cast("string").alias("periodo"), "bytes_estimados")
+        parts = [per_period.unionByName(totals)]
+    labels = spark.createDataFrame(
+        [(s.base, s.tipo, s.fonte) for s in sources], "base string, tipo string, fonte string"
+    )
+    if unknown:
+        parts.append(spark.createDataFrame(
+            [(s.fonte, None, None) for s in unknown], "fonte string, periodo string, bytes_estimados bigint"
+        ))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return labels.join(rows, "fonte").select(
+        "base", "tipo", "fonte", "periodo", F.col("bytes_estimados").cast("long")
+    )
 
 
 def plan_row(base: str, itens: int, lotes: int, consultas: int, particoes: int, nbytes: int | None) -> dict:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recorte.functions.labels import gb_label
 from recorte.operators.coverage import Periods, periods_of_all
-from recorte.operators.planning import plan_frame, plan_row, scan_estimate
+from recorte.operators.planning import ScannedSource, plan_frame, plan_row, scan_estimates_of
 from recorte.operators.selection import resolve_selection
 from recorte.plans.extraction import ExtractionConfig
 from recorte.plans.store import OutputStore
@@ -51,20 +51,12 @@ def scan_estimates(spark: SparkSession, tables: SourceTables, periods: dict[str,
     A null `periodo` row is the table's total. A table that is not file-based
     gets a single total row with a null estimate.
     """
-    parts = []
-    for spec in specs:
-        for table, dated in SCANNED_TABLES[spec.key]:
-            est = scan_estimate(spark, tables.table(table), periods[spec.key], dated)
-            if est is None:
-                est = spark.createDataFrame([(None, None)], "periodo string, bytes_estimados bigint")
-            parts.append(est.select(
-                F.lit(spec.base).alias("base"), F.lit(spec.tipo).alias("tipo"), F.lit(table).alias("fonte"),
-                "periodo", "bytes_estimados",
-            ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("gb_estimados", gb_label("bytes_estimados"))
+    sources = [
+        ScannedSource(spec.base, spec.tipo, table, tables.table(table), periods[spec.key], dated)
+        for spec in specs
+        for table, dated in SCANNED_TABLES[spec.key]
+    ]
+    return scan_estimates_of(spark, sources).withColumn("gb_estimados", gb_label("bytes_estimados"))
 
 
 def dataset_totals(estimates: DataFrame) -> dict[tuple[str, str], int | None]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from recorte.functions.literals import column_in
 from recorte.operators.selection import Selection
 from recorte.sources.datasets import CAGED
 
@@ -25,7 +26,7 @@ def labelled_movements(stream: DataFrame, selection: Selection) -> DataFrame:
     """Source columns, `regime_caged`, `periodo`, `lote` for selected rows."""
     cols = stream.columns
     kept = stream.filter(
-        CAGED.has_period() & F.col("id_municipio").isin(list(selection.codes))
+        CAGED.has_period() & column_in("id_municipio", selection.codes)
     ).withColumn("periodo", CAGED.period_label())
     joined = kept.join(F.broadcast(selection.batches.select("id_municipio", "lote")), "id_municipio")
     return CAGED.tag(joined.select(*cols, "periodo", "lote")).select(*cols, "regime_caged", "periodo", "lote")

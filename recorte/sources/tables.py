@@ -17,12 +17,14 @@ class SourceTables:
     """Tables under `location`, each at `<location>/<name>.parquet`.
 
     `overrides` replaces a named table with a DataFrame the caller built
-    (a view, a catalog table or a filtered copy).
+    (a view, a catalog table or a filtered copy). Each table is opened once
+    per instance (schema and file listing are resolved once).
     """
 
     spark: SparkSession
     location: str
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    _read: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.location.rstrip('/')}/{name}.parquet"
@@ -30,7 +32,9 @@ class SourceTables:
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._read:
+            self._read[name] = self.spark.read.parquet(self.path(name))
+        return self._read[name]
 
     def with_table(self, name: str, df: DataFrame) -> "SourceTables":
         return SourceTables(self.spark, self.location, {**self.overrides, name: df})

@@ -24,6 +24,7 @@ a sequential run would have written.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import datetime, timezone
 from dataclasses import dataclass, field
@@ -44,6 +45,9 @@ from recorte.sources.datasets import (
 from recorte.sources.tables import SourceTables
 
 
+LOG = logging.getLogger("recorte.extraction")
+
+
 @dataclass(frozen=True)
 class ExtractionConfig:
     """Job parameters (the selection file, batch size, bounds and policies)."""
@@ -54,6 +58,7 @@ class ExtractionConfig:
     bounds: PeriodBounds = field(default_factory=PeriodBounds)
     validacao_municipios: str = "warning"
     sobrescrever: bool = False
+    estimar_custo: bool = False
 
 
 @dataclass
@@ -120,6 +125,8 @@ def extract_dataset(
         return run
 
     todo = periods.restrict(sorted({p for p, _ in pending}))
+    if cfg.estimar_custo:
+        _log_estimate(spark, tables, spec, todo)
 
     # Completeness of the pending cells, per batch and (registry) per snapshot,
     # from one aggregate of the codes present per cell.
@@ -173,6 +180,22 @@ def extract_dataset(
     return run
 
 
+def _log_estimate(spark: SparkSession, tables: SourceTables, spec: DatasetSpec, todo: Periods) -> None:
+    """Log the bytes the pending periods' scans would read, before reading them."""
+    from recorte.functions.labels import gb_label
+    from recorte.operators.planning import ScannedSource, scan_estimates_of
+    from recorte.plans.dry_run import SCANNED_TABLES
+
+    sources = [
+        ScannedSource(spec.base, spec.tipo, table, tables.table(table), todo, dated)
+        for table, dated in SCANNED_TABLES[spec.key]
+    ]
+    totals = scan_estimates_of(spark, sources).filter(F.col("periodo").isNull()).agg(
+        F.when(F.count("bytes_estimados") == F.count(F.lit(1)), F.sum("bytes_estimados")).alias("b")
+    ).select(gb_label("b").alias("gb")).first()
+    LOG.info("%s: %d pending periods, estimate %s", spec.plan_label, len(todo.labels), totals["gb"])
+
+
 def _missing_text(codes: list[str], mode: str) -> str:
     """Codes joined by '|' in ascending order; always '' when checks are off."""
     return "" if mode == "off" else "|".join(sorted(codes))

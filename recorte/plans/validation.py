@@ -71,9 +71,11 @@ def validate_tree(spark: SparkSession, root: str, n_lotes: int, layout: str = A.
     off = A.off_pattern(parsed)
     if write_reports:
         store = OutputStore(spark, root)
-        index.coalesce(1).write.mode("overwrite").option("header", True).csv(store.control("indice_particoes"))
-        off.select("arquivo_fora_padrao").coalesce(1).write.mode("overwrite").option("header", True) \
-            .csv(store.control("indice_particoes_fora_padrao"))
+        rank = F.create_map(*[x for k, v in A.DATASET_ORDER.items() for x in (F.lit(k), F.lit(v))])
+        ordered = index.orderBy(rank[F.concat_ws("/", "base", "tipo")], "arquivo").drop("raiz")
+        ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(store.control("indice_particoes"))
+        off.select("arquivo_fora_padrao").orderBy("arquivo_fora_padrao").coalesce(1).write.mode("overwrite") \
+            .option("header", True).csv(store.control("indice_particoes_fora_padrao"))
     wrong = sorted(r["lote"] for r in A.batches_out_of_range(index, n_lotes).collect())
     if wrong:
         raise RuntimeError(f"batches outside the configured range 1..{n_lotes}: {wrong}")

@@ -71,7 +71,7 @@ def select_snapshots(spark: SparkSession, source_dir: str, snapshot_inicial: str
     return _selected_or_fail(cov.select("periodo"), CNPJ.plan_label)
 
 
-# Reference SQL (DuckDB) for the reports above, with no bounds.
+# Expected results as DuckDB SQL for the reports above, with no bounds.
 COVERAGE_ALL_SOURCES_SQL = with_ctes(COVERAGE_CTE) + "SELECT base, tipo, periodo, ano, mes, snapshot FROM cov"
 COVERAGE_YEARS_LINKS_SQL = with_ctes(COVERAGE_CTE) + "SELECT ano, periodo FROM cov WHERE tipo = 'vinculos'"
 COVERAGE_YEARS_ESTABLISHMENTS_SQL = with_ctes(COVERAGE_CTE) + "SELECT ano, periodo FROM cov WHERE tipo = 'estabelecimentos'"

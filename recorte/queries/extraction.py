@@ -126,7 +126,7 @@ def strict_mode_partial_run(spark: SparkSession, source_dir: str, arquivo: str =
     return run_manifest(store).select("periodo", "lote", "linhas")
 
 
-# Reference SQL (DuckDB): municipios.csv, batches of 5, no bounds.
+# Expected results as DuckDB SQL: municipios.csv, batches of 5, no bounds.
 _SEL = with_ctes(selection_cte())
 EXTRACT_ANNUAL_LINKS_SQL = _SEL + """
 SELECT v.*, printf('%04d', v.ano) AS periodo, s.lote

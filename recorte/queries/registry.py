@@ -100,7 +100,7 @@ def enrichment_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports above: municipios.csv, batches of 5, every snapshot.
+# Expected results as DuckDB SQL for the reports above: municipios.csv, batches of 5, every snapshot.
 _REGISTRY = with_ctes(selection_cte(), REGISTRY_CTE)
 
 REGISTRY_SNAPSHOT_SLICE_SQL = _REGISTRY + "SELECT * FROM e"

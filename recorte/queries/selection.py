@@ -53,7 +53,7 @@ def selection_summary(spark: SparkSession, source_dir: str, tamanho: int = DEFAU
     return summarize_files(table.select("arquivo", F.col("id_municipio").cast("string")), clean, rejects, tamanho)
 
 
-# Reference SQL (DuckDB) for the reports above, with default parameters.
+# Expected results as DuckDB SQL for the reports above, with default parameters.
 SELECTION_LOAD_SQL = f"""
 SELECT CAST(linha AS BIGINT) AS linha, id_municipio
 FROM municipios_selecao

@@ -1,4 +1,4 @@
-"""Shared CTEs for the reference SQL that states what the reports return.
+"""Shared CTEs for the DuckDB SQL that states what the reports return.
 
 The SQL is DuckDB's dialect over the source tables registered as views
 under their own names. Tests run it beside the Spark implementation and

@@ -131,14 +131,20 @@ class OutputStore:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
-    def stored_files(self, spec: DatasetSpec) -> DataFrame:
-        """`periodo, lote, path` of every stored data file (names only, no bytes read)."""
+    def stored_files(self, spec: DatasetSpec, cells: list[tuple[str, int]] | None = None) -> DataFrame:
+        """`periodo, lote, path` of stored data files (names only, no bytes read).
+
+        With `cells`, only those cells' folders are listed.
+        """
+        paths = [self.processed(spec)] if cells is None else [
+            f"{self.root}/{self.cell_dir(spec, p, lt)}" for p, lt in cells
+        ]
         try:
             listing = (
                 self.spark.read.format("binaryFile")
                 .option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.parquet")
-                .load(self.processed(spec))
+                .load(paths)
                 .select("path")
             )
         except AnalysisException:
@@ -159,8 +165,7 @@ class OutputStore:
         """
         if not cells:
             return {}
-        wanted = self.spark.createDataFrame(sorted(cells), "periodo string, lote int")
-        files = self.stored_files(spec).join(F.broadcast(wanted), ["periodo", "lote"], "left_semi")
+        files = self.stored_files(spec, sorted(cells))
         stats = files.mapInPandas(_inspect_cell_files, "periodo string, lote int, " + STORED_FILE_SCHEMA)
         per_cell: dict[tuple[str, int], list] = {}
         for r in stats.collect():

@@ -49,3 +49,23 @@ def test_footer_counts_rows_groups_and_leaf_columns():
 
 def test_tree_without_output_folders_passes_with_an_empty_index(spark, workdir):
     assert validate_tree(spark, workdir, 4, write_reports=False).count() == 0
+
+
+def test_completeness_report_modes(spark, sf0001):
+    import warnings
+
+    from recorte.queries.completeness import completeness_report
+
+    off = completeness_report(spark, sf0001, modo=" OFF ").collect()
+    assert off and all(r["municipios_faltantes"] == "" for r in off)
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        rows = completeness_report(spark, sf0001).collect()
+    incomplete = [r for r in rows if r["municipios_faltantes"]]
+    assert len(rows) == len(off)
+    assert len([w for w in caught if issubclass(w.category, RuntimeWarning)]) == len(incomplete)
+    if incomplete:
+        with pytest.raises(RuntimeError):
+            completeness_report(spark, sf0001, modo="strict")
+    with pytest.raises(ValueError):
+        completeness_report(spark, sf0001, modo="talvez")

@@ -121,3 +121,28 @@ def test_live_tree_validation_indexes_written_cells(spark, workdir):
     assert got == [(2019, 1, 3), (2019, 2, 1), (2020, 1, 1), (2020, 2, 1)]
     with pytest.raises(RuntimeError):
         validate_tree(spark, workdir, 1, write_reports=False)
+
+
+def test_hot_cell_is_split_over_files_and_logged_once(spark, workdir):
+    # Made-up table where one municipality holds almost every row.
+    rows = [(2019, A, float(i)) for i in range(20000)] + [(2019, BB, 1.0), (2019, C, 2.0)]
+    links = spark.createDataFrame(rows, B.LINKS_SCHEMA).repartition(8)
+    t, sel, store = _setup(spark, workdir, links)
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        extract_dataset(spark, t, store, RAIS_VINCULOS, sel)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    m = {(r["periodo"], r["lote"]): r for r in run_manifest(store).collect()}
+    hot = m[("2019", 1)]
+    folder = os.path.join(workdir, hot["arquivo"])
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert len(files) > 1
+    assert hot["linhas"] == 20001
+    lines = []
+    for name in files:
+        with open(os.path.join(folder, name), "rb") as fh:
+            lines.append(f"{name} {hashlib.sha256(fh.read()).hexdigest()}")
+    assert hot["sha256"] == hashlib.sha256("\n".join(sorted(lines)).encode()).hexdigest()
+    assert spark.read.parquet(store.processed(RAIS_VINCULOS)).count() == 20002

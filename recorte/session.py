@@ -60,8 +60,19 @@ def checkpoint_dir_of(spark: SparkSession) -> str | None:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, never-used folder under the shared checkpoint folder."""
+    """A fresh, never-used folder under the shared checkpoint folder.
+
+    A local-mode session without a checkpoint folder gets a temporary one
+    (driver and executors share the machine there); on a cluster the
+    folder must be configured, since a machine-local path would not be
+    shared.
+    """
     base = checkpoint_dir_of(spark)
+    if not base and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recorte-ckpt-"))
+        base = checkpoint_dir_of(spark)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return f"{base.rstrip('/')}/recorte-{purpose}-{uuid.uuid4().hex[:12]}"

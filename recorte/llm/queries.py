@@ -6,10 +6,12 @@ rows and whole texts, and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recorte.llm import line_rules, mixing, sharding
+from recorte.llm import decontamination, line_rules, mixing, quality, secrets, sharding, token_counts
 from recorte.llm.work import word_count
 
 
@@ -42,3 +44,46 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_rows(docs, keys=["doc_id", "text_crc32", "size"])
     return placed.select("record.*", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document. A source owns its documents, one repository per language."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    scanned = secrets.scan(docs, owner=F.col("source"), repository=F.concat_ws("/", "source", "lang"))
+
+    def of_kind(kind: str):
+        return F.filter("spans", lambda s: s["kind"] == kind)
+
+    def number(spans):
+        return F.size(spans).cast("long")
+
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return scanned.select(
+        F.col("record.doc_id").alias("doc_id"),
+        *[number(of_kind(k)).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(secrets.spans_text(base), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"),
+        number(F.filter("spans", lambda s: s["live"])).alias("n_live"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of a benchmark item in a document, with a few edits allowed."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    leaks = decontamination.with_leaks(docs, _table(spark, folder, "benchmark"))
+    return leaks.select(F.col("record.doc_id").alias("doc_id"), F.explode("leaks").alias("leak")).select(
+        "doc_id", F.col("leak.item_id").cast("long").alias("item_id"), "leak.start", "leak.end", "leak.edits")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, by rules learnt from the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality.score_documents(docs, _table(spark, folder, "labels"))
+    return scored.select(F.col("record.doc_id").alias("doc_id"), "held_out", "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and tokens of every document under the 32,000-piece vocabulary in TOKENIZER_DIR."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokens = token_counts.token_counter(spark, token_counts.model_scores(model))
+    return _table(spark, folder, "documents").select(
+        "doc_id", word_count(F.col("text")).alias("n_words"), tokens(F.col("text")).alias("n_tokens"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recorte.llm import decontamination, line_rules, mixing, quality, secrets, sharding, token_counts
+from recorte.llm import decontamination, jaccard, line_rules, mixing, quality, secrets, sharding, token_counts
 from recorte.llm.work import word_count
 
 
@@ -69,7 +69,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of a benchmark item in a document, with a few edits allowed."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     leaks = decontamination.with_leaks(docs, _table(spark, folder, "benchmark"))
-    return leaks.select(F.col("record.doc_id").alias("doc_id"), F.explode("leaks").alias("leak")).select(
+    return leaks.select(F.col("record.doc_id").alias("doc_id"), F.explode_outer("leaks").alias("leak")).filter("leak IS NOT NULL").select(
         "doc_id", F.col("leak.item_id").cast("long").alias("item_id"), "leak.start", "leak.end", "leak.edits")
 
 
@@ -87,3 +87,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tokens = token_counts.token_counter(spark, token_counts.model_scores(model))
     return _table(spark, folder, "documents").select(
         "doc_id", word_count(F.col("text")).alias("n_words"), tokens(F.col("text")).alias("n_tokens"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    found = jaccard.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(F.col("record.doc_id").alias("doc_id"), "n_shingles", "component_id")

@@ -203,3 +203,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
         part = items.filter(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == block).collect()
         found.append(passage_finder(docs.sparkSession, [tuple(r) for r in part])(F.col(text)))
     return docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("record"), F.concat(*found).alias("leaks"))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, **search) -> DataFrame:
+    """The documents in which no benchmark passage was found."""
+    return with_leaks(docs, benchmark, **search).filter(F.size("leaks") == 0).select("record.*")

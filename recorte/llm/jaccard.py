@@ -206,3 +206,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     with_words = labelled.filter("n > 0").join(smallest, "component").select("record", "n", "component_id")
     without = labelled.filter("n = 0").select("record", "n", F.col("record")[doc_id].alias("component_id"))
     return with_words.union(without).withColumnRenamed("n", "n_shingles")
+
+
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without near duplicates of one with a smaller id.
+
+    Rows that share an id stay or go together; rows with a null id stay.
+    """
+    found = near_duplicates(docs.select(doc_id, text), doc_id, text)
+    later = written(found.select(F.col("record")[doc_id].alias(doc_id), "component_id").filter(
+        F.col(doc_id) != F.col("component_id")).select(doc_id).distinct(), "later-copies")
+    return docs.join(later, doc_id, "left_anti").select(docs.columns)

@@ -123,8 +123,13 @@ def training_fold(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(3)) != 1
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    label: str = "quality", **fitting) -> DataFrame:
+def learn(measured: DataFrame, labels: DataFrame, doc_id: str = "doc_id", label: str = "quality", **fitting) -> RuleModel:
+    """Fit on rows of (`id`, `stats`) whose label is known and that are not held out."""
+    marked = labels.select(F.col(doc_id).alias("labelled"), F.col(label).alias("label"))
+    return fit_rules(measured.filter(training_fold(F.col("id"))).join(marked, F.col("id") == F.col("labelled")), **fitting)
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", **learning) -> DataFrame:
     """Each row's columns but the text, as struct `record`, with `held_out` and `score`.
 
     The model is fitted on labelled documents outside the held-out fold. Null
@@ -132,8 +137,19 @@ def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     are scored like others, by statistics of zero.
     """
     kept = [F.col(c) for c in docs.columns if c != text]
-    measured = written(docs.select(F.struct(*kept).alias("record"), statistics(F.col(text)).alias("stats")), "statistics")
-    may_learn = F.coalesce(training_fold(F.col("record")[doc_id]), F.lit(False))
-    marked = labels.select(F.col(doc_id).alias("labelled"), F.col(label).alias("label"))
-    model = fit_rules(measured.filter(may_learn).join(marked, F.col("record")[doc_id] == F.col("labelled")), **fitting)
+    measured = written(docs.select(F.struct(*kept).alias("record"), F.col(doc_id).alias("id"),
+                                   statistics(F.col(text)).alias("stats")), "statistics")
+    model = learn(measured, labels, doc_id, **learning)
+    may_learn = F.coalesce(training_fold(F.col("id")), F.lit(False))
     return measured.select("record", (~may_learn).alias("held_out"), model.score(F.col("stats")).alias("score"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   least: float = 0.5, **learning) -> DataFrame:
+    """The documents that score `least` or more, with all their columns.
+
+    Texts stay where they are: what is learnt from the statistics comes back as
+    a filter on the input.
+    """
+    measured = docs.select(F.col(doc_id).alias("id"), statistics(F.col(text)).alias("stats"))
+    return docs.filter(learn(measured, labels, doc_id, **learning).score(statistics(F.col(text))) >= least)

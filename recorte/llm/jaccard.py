@@ -18,6 +18,8 @@ No pair above the threshold is lost: steps 1 and 3 drop only what the bounds
 exclude, and pairs inside a group of step 2 are connected already.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -32,6 +34,8 @@ from recorte.llm.work import written
 PERCENT = 75
 #: Tokens in one cell of the matrix, on average; bounds the memory of a task.
 CELL_TOKENS = 2_000_000
+#: Texts that are summed up before their tokens are dealt out.
+BATCH_ROWS = 2000
 MIN_HASHES = 6
 SEEDS = mixed(np.arange(1, MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -51,14 +55,14 @@ def prefix_length(n: int) -> int:
     return n - needed(n) + 1 + extra(n)
 
 
+def set_class(tokens: np.ndarray) -> int:
+    """A hash of the whole set that is 0 for the empty set only."""
+    return int(np.bitwise_xor.reduce(mixed(tokens + np.uint64(len(tokens)))).view(np.int64)) or 1 if len(tokens) else 0
+
+
 def set_summary(texts: pd.Series) -> pd.DataFrame:
-    """Per text: number of tokens, class (a hash of the whole set) and the prefix of smallest tokens."""
-    sets = [shingles(t) for t in texts]
-    return pd.DataFrame({
-        "n": [len(s) for s in sets],
-        "class": [int(np.bitwise_xor.reduce(mixed(mixed(s) + np.uint64(len(s)))).view(np.int64)) or 1 if len(s) else 0 for s in sets],
-        "prefix": [s[:prefix_length(len(s))].view(np.int64) for s in sets],
-    })
+    """Per text: number of tokens and class."""
+    return pd.DataFrame([(len(s), set_class(s)) for s in map(shingles, texts)], columns=["n", "class"], dtype="int64")
 
 
 def set_tokens(texts: pd.Series) -> pd.DataFrame:
@@ -82,38 +86,57 @@ def _distinct_pairs(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray,
     return tokens, owners, np.repeat(sizes, sizes)
 
 
-def overlaps(sets: DataFrame, total_tokens: int) -> DataFrame:
-    """For each `owner`, how many tokens of its union (`tokens` of all its rows) other owners hold too.
+def class_prefixes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens and owners for texts: the smallest tokens of each, owned by its class."""
+    owners, prefixes = [], []
+    for text in batch.column("text"):
+        tokens = shingles(text.as_py())
+        prefixes.append(tokens[:prefix_length(len(tokens))].copy())
+        owners.append(set_class(tokens))
+    return np.concatenate(prefixes), np.repeat(np.array(owners, np.int64), [len(p) for p in prefixes])
+
+
+def group_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens and owners for rows that list them."""
+    lists = batch.column("tokens")
+    return (lists.flatten().to_numpy().view(np.uint64),
+            np.repeat(batch.column("owner").to_numpy(), np.diff(lists.offsets.to_numpy())))
+
+
+def overlaps(rows: DataFrame, tokens_of: Callable, total_tokens: int) -> DataFrame:
+    """For each `owner`, how many tokens of its union (those of all its rows) other owners hold too.
 
-    The matrix is dealt out by token into cells of bounded size. What one task
-    reads is summed up first: a token that several owners there share is
-    counted on the spot and sent on once, however common it is.
+    `tokens_of` gives the tokens and their owners for a batch of rows. The
+    matrix is dealt out by token into cells of bounded size. Batches are summed
+    up first: a token that several owners in one share is counted on the spot
+    and sent on once, however common it is.
     """
     cells = 1 << max(4, int(np.ceil(np.log2(max(total_tokens, 1) / CELL_TOKENS))))
+    schema = pa.schema([("cell", pa.int32()), *((c, pa.binary()) for c in ("keys", "owners", "done", "counts"))])
 
     def deal(batches):
         for batch in batches:
-            lists = batch.column("tokens")
-            owners = np.repeat(batch.column("owner").to_numpy(), np.diff(lists.offsets.to_numpy()))
-            tokens, owners, held_by = _distinct_pairs(lists.flatten().to_numpy().view(np.uint64), owners)
-            shared = held_by > 1
-            done, counts = np.unique(owners[shared], return_counts=True)
-            first = np.concatenate([[True], tokens[1:] != tokens[:-1]]) if len(tokens) else shared
-            kept = ~shared | first
-            tokens, owners = tokens[kept], np.where(shared, 0, owners)[kept]
-            cell = (tokens & np.uint64(cells - 1)).astype(np.int64)
-            order = np.argsort(cell, kind="stable")
-            keys, owners = (tokens >> np.uint64(24)).astype(np.uint32)[order], owners[order]
-            bounds = np.searchsorted(cell[order], np.arange(cells + 1))
-            used = np.flatnonzero(np.diff(bounds))
-            parts = np.array_split(np.arange(len(done)), max(len(used), 1))
-            yield pa.RecordBatch.from_pydict({
-                "cell": pa.array(used, pa.int32()),
-                "keys": [keys[bounds[c]:bounds[c + 1]].tobytes() for c in used],
-                "owners": [owners[bounds[c]:bounds[c + 1]].tobytes() for c in used],
-                "done": [done[p].tobytes() for p, _ in zip(parts, used)],
-                "counts": [counts[p].tobytes() for p, _ in zip(parts, used)],
-            }, schema=pa.schema([("cell", pa.int32()), *((c, pa.binary()) for c in ("keys", "owners", "done", "counts"))]))
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                tokens, owners, held_by = _distinct_pairs(*tokens_of(batch.slice(start, BATCH_ROWS)))
+                if not len(tokens):
+                    continue
+                shared = held_by > 1
+                done, counts = np.unique(owners[shared], return_counts=True)
+                kept = ~shared | np.concatenate([[True], tokens[1:] != tokens[:-1]])
+                tokens, owners = tokens[kept], np.where(shared, 0, owners)[kept]
+                cell = (tokens & np.uint64(cells - 1)).astype(np.uint16 if cells <= 1 << 16 else np.int64)
+                order = np.argsort(cell, kind="stable")
+                keys, owners = (tokens >> np.uint64(24)).astype(np.uint32)[order], owners[order]
+                bounds = np.searchsorted(cell[order], np.arange(cells + 1))
+                used = np.flatnonzero(np.diff(bounds))
+                parts = np.array_split(np.arange(len(done)), len(used))
+                yield pa.RecordBatch.from_pydict({
+                    "cell": pa.array(used, pa.int32()),
+                    "keys": [keys[bounds[c]:bounds[c + 1]].tobytes() for c in used],
+                    "owners": [owners[bounds[c]:bounds[c + 1]].tobytes() for c in used],
+                    "done": [done[p].tobytes() for p in parts],
+                    "counts": [counts[p].tobytes() for p in parts],
+                }, schema=schema)
 
     def count(table: pa.Table) -> pa.Table:
         def joined(column: str, kind: type) -> np.ndarray:
@@ -127,8 +150,7 @@ def overlaps(sets: DataFrame, total_tokens: int) -> DataFrame:
         return pa.table({"owner": np.concatenate([found, joined("done", np.int64)]),
                          "shared": np.concatenate([counts, joined("counts", np.int64)])})
 
-    dealt = sets.select("owner", "tokens").filter(F.size("tokens") > 0).mapInArrow(
-        deal, "cell int, keys binary, owners binary, done binary, counts binary")
+    dealt = rows.mapInArrow(deal, "cell int, keys binary, owners binary, done binary, counts binary")
     return dealt.groupBy("cell").applyInArrow(count, "owner long, shared long").groupBy("owner").agg(
         F.sum("shared").alias("shared"))
 
@@ -142,18 +164,16 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         100 * both >= PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
-def class_links(docs: DataFrame, summary: DataFrame, text: str) -> DataFrame:
+def class_links(docs: DataFrame, summary: DataFrame) -> DataFrame:
     """Links (a, b) that connect all classes with similar token sets."""
     total = summary.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    prefix = F.pandas_udf(set_summary, "n long, class long, prefix array<long>")(F.col(text))
-    shared = overlaps(docs.select(prefix.alias("s")).select(F.col("s.class").alias("owner"), F.col("s.prefix").alias("tokens")),
-                      int(total) // 3)
+    shared = overlaps(docs.select("text"), class_prefixes, int(total) // 3)
     # A partner may be smaller by the threshold, and its prefix shows fewer common tokens then.
     classes = summary.filter("n > 0").groupBy("class").agg(F.min("row").alias("row"), F.first("n").alias("n"))
     least = F.floor(F.ceil(F.col("n") * PERCENT / 100) / 10) + 1
     open_classes = written(classes.join(shared, classes["class"] == shared["owner"]).filter(
         F.col("shared") >= least).select("class", "row"), "open-classes")
-    tokens = F.pandas_udf(set_tokens, "tokens array<long>, hashes array<long>")(F.col(text))
+    tokens = F.pandas_udf(set_tokens, "tokens array<long>, hashes array<long>")("text")
     sets = written(docs.join(open_classes, "row").select("class", tokens.alias("t")).select("class", "t.*"), "token-sets")
 
     keyed = sets.select("class", F.posexplode("hashes").alias("i", "hash"))
@@ -172,7 +192,7 @@ def links_between_groups(sets: DataFrame) -> DataFrame:
     sized = sets.withColumn("need", F.ceil(F.size("tokens") * PERCENT / 100))
     needs = sized.groupBy("owner").agg(F.min("need").alias("least"), F.sum(F.size("tokens")).alias("n"))
     total = needs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    busy = overlaps(sets, int(total)).join(needs, "owner").filter("shared >= least").select("owner")
+    busy = overlaps(sets.select("owner", "tokens"), group_tokens, int(total)).join(needs, "owner").filter("shared >= least").select("owner")
     left = written(sized.join(busy, "owner"), "overlapping-groups")
 
     tokens = left.select("class", "owner", "need", F.explode("tokens").alias("token"))
@@ -196,10 +216,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     kept = F.struct(*[F.col(c) for c in docs.columns if c != text])
     row = F.xxhash64(F.col(doc_id), F.col(text))
     packed = docs.select(kept.alias("record"), row.alias("row"), F.col(text).alias("text"))
-    found: Column = F.pandas_udf(set_summary, "n long, class long, prefix array<long>")(F.col("text"))
+    found: Column = F.pandas_udf(set_summary, "n long, class long")(F.col("text"))
     summary = written(packed.select("record", "row", found.alias("s")).select("record", "row", "s.n", "s.class"), "shingle-sets")
     one_each = packed.select("row", "text")
-    groups = written(components(class_links(one_each, summary, "text")), "components")
+    groups = written(components(class_links(one_each, summary)), "components")
     labelled = summary.join(groups, summary["class"] == groups["node"], "left").select(
         "record", "n", F.coalesce("component", "class").alias("component"))
     smallest = labelled.filter("n > 0").groupBy("component").agg(F.min(F.col("record")[doc_id]).alias("component_id"))

@@ -45,5 +45,5 @@ def shingles(text: str | None, width: int = WIDTH) -> np.ndarray:
     n = min(width, len(words))
     total = np.full(len(words) - n + 1, n, np.uint64)
     for k in range(n):
-        total = mixed(total * np.uint64(FACTOR) + words[k:len(words) - n + 1 + k])
-    return np.unique(total)
+        total += words[k:len(words) - n + 1 + k] * powers(n + 1)[k + 1]
+    return np.unique(mixed(total))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recorte.llm import decontamination, jaccard, line_rules, mixing, quality, secrets, sharding, token_counts
+from recorte.llm import decontamination, jaccard, line_rules, mixing, quality, repeats, secrets, sharding, token_counts
 from recorte.llm.work import word_count
 
 
@@ -93,3 +93,11 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     found = jaccard.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select(F.col("record.doc_id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere too."""
+    docs = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.octet_length("kept").cast("long")
+    return docs.select(F.col("record.doc_id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

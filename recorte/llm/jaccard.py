@@ -195,11 +195,19 @@ def links_between_groups(sets: DataFrame) -> DataFrame:
     busy = overlaps(sets.select("owner", "tokens"), group_tokens, int(total)).join(needs, "owner").filter("shared >= least").select("owner")
     left = written(sized.join(busy, "owner"), "overlapping-groups")
 
+    # A group's union may reach the bound without any member doing so: keep tokens that other
+    # groups hold, and of the members those that have enough of them.
     tokens = left.select("class", "owner", "need", F.explode("tokens").alias("token"))
-    matrix = tokens.select("token", F.col("owner").alias("group")).distinct()
-    opened = tokens.join(matrix, "token").filter("owner != group").groupBy("class", "need", "group").count().filter(
+    common = tokens.groupBy("token").agg(F.min("owner").alias("one"), F.max("owner").alias("other")).filter(
+        "one != other").select("token")
+    held = tokens.join(common, "token")
+    able = held.groupBy("class", "need").count().filter("count >= need").select("class")
+    held = written(held.join(able, "class"), "tokens-of-several-groups")
+
+    matrix = held.select("token", F.col("owner").alias("group")).distinct()
+    opened = held.join(matrix, "token").filter("owner != group").groupBy("class", "need", "group").count().filter(
         "count >= need").select(F.col("class").alias("a"), "group")
-    members = left.select(F.col("class").alias("b"), F.col("owner").alias("group"))
+    members = held.select(F.col("class").alias("b"), F.col("owner").alias("group")).distinct()
     # A link is seen from both of its ends, as each reaches its own bound.
     return linked(opened.join(members, "group").filter("a < b").select("a", "b"), left)
 

@@ -10,7 +10,7 @@ group's union, so only groups that reach this bound are opened.
    tokens of each class, tells how many of them other classes hold. Texts that
    merely share a passage fall out here.
 2. Classes left are gathered into groups of verified similar texts: those that
-   agree on a min-hash are compared with the first of them, not with each other.
+   agree on a min-hash are compared with the most central of them, not with each other.
 3. The matrix of these groups' whole unions shows which groups overlap enough
    with others; there, groups are opened and members compared.
 
@@ -172,13 +172,14 @@ def class_links(docs: DataFrame, summary: DataFrame) -> DataFrame:
     classes = summary.filter("n > 0").groupBy("class").agg(F.min("row").alias("row"), F.first("n").alias("n"))
     least = F.floor(F.ceil(F.col("n") * PERCENT / 100) / 10) + 1
     open_classes = written(classes.join(shared, classes["class"] == shared["owner"]).filter(
-        F.col("shared") >= least).select("class", "row"), "open-classes")
+        F.col("shared") >= least).select("class", "row", (F.col("shared") / F.col("n")).alias("central")), "open-classes")
     tokens = F.pandas_udf(set_tokens, "tokens array<long>, hashes array<long>")("text")
-    sets = written(docs.join(open_classes, "row").select("class", tokens.alias("t")).select("class", "t.*"), "token-sets")
+    sets = written(docs.join(open_classes, "row").select("class", "central", tokens.alias("t")).select("class", "central", "t.*"), "token-sets")
 
-    keyed = sets.select("class", F.posexplode("hashes").alias("i", "hash"))
-    hubs = keyed.groupBy("i", "hash").agg(F.min("class").alias("b"), F.count("*").alias("k")).filter("k > 1")
-    near = keyed.join(hubs, ["i", "hash"]).filter("class != b").select(F.col("class").alias("a"), "b").distinct()
+    # The original of a family of edited copies shares the most with others, and links with the most.
+    keyed = sets.select("class", "central", F.posexplode("hashes").alias("i", "hash"))
+    hubs = keyed.groupBy("i", "hash").agg(F.max(F.struct("central", "class")).alias("hub"), F.count("*").alias("k")).filter("k > 1")
+    near = keyed.join(hubs.select("i", "hash", F.col("hub.class").alias("b")), ["i", "hash"]).filter("class != b").select(F.col("class").alias("a"), "b").distinct()
     links = written(linked(near, sets), "similar-classes")
 
     groups = components(links)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Sequence
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,22 @@ from recorte.functions.labels import pipe_joined
 from recorte.functions.literals import array_literal
 from recorte.operators.selection import Selection
 
-VALIDATION_MODES = ("strict", "warning", "off")
+class Completeness(StrEnum):
+    """What a run does about selected municipalities that have no rows."""
+
+    STRICT = "strict"
+    WARNING = "warning"
+    OFF = "off"
 
 
 def normalize_mode(modo: str | None) -> str:
-    """Trimmed, lower-cased mode; anything but strict, warning or off is an error."""
-    m = str(modo if modo is not None else "warning").strip().lower()
-    if m not in VALIDATION_MODES:
-        raise ValueError(f"validacao_municipios must be one of {sorted(VALIDATION_MODES)}, got {modo!r}")
-    return m
+    """The mode's plain name, whatever its case and outer spaces; `warning` if none is given."""
+    if modo is None:
+        return Completeness.WARNING.value
+    try:
+        return Completeness(str(modo).lower().strip()).value
+    except ValueError as unknown:
+        raise ValueError(f"unknown completeness mode {modo!r}; known are {', '.join(Completeness)}") from unknown
 
 
 def expected_cells(selection: Selection, labels: Sequence[str]) -> DataFrame:
@@ -48,24 +56,19 @@ def missing_per_cell(cells: DataFrame, missing: DataFrame) -> DataFrame:
     )
 
 
-def missing_per_period(missing: DataFrame) -> DataFrame:
-    """`periodo, faltantes_periodo`: missing codes over the whole selection."""
-    return missing.groupBy("periodo").agg(
-        F.array_sort(F.collect_list("id_municipio")).alias("faltantes_periodo")
-    )
-
-
 def missing_text(col: str = "faltantes"):
     return pipe_joined(col)
 
 
+def gap_report(context: str, codes: Sequence[str]) -> str:
+    return f"{context} has no data for {len(codes)} selected municipalities: {', '.join(codes)}"
+
+
 def warn_incomplete(cells: Sequence[tuple[str, list[str]]]) -> None:
-    """One RuntimeWarning per incomplete cell, naming it and its codes."""
-    for context, codes in cells:
-        if codes:
-            warnings.warn(f"{context}: municipalities without rows in the partition: {codes}",
-                          RuntimeWarning, stacklevel=3)
+    """One RuntimeWarning for each cell that lacks municipalities."""
+    for report in (gap_report(context, codes) for context, codes in cells if codes):
+        warnings.warn(report, RuntimeWarning, stacklevel=3)
 
 
 def fail_incomplete(context: str, codes: Sequence[str]) -> RuntimeError:
-    return RuntimeError(f"{context}: municipalities without rows in the partition: {list(codes)}")
+    return RuntimeError(gap_report(context, codes))

@@ -17,11 +17,6 @@ from recorte.sources.selection import load_selection
 
 DEFAULT_BATCH_SIZE = 5
 
-# A selection is a list of municipalities (Brazil has fewer than 6,000). Runs
-# hold it on the driver and broadcast it; a file with more distinct codes than
-# this is refused rather than broadcast.
-MAX_SELECTION_CODES = 100_000
-
 
 def clean_codes(rows: DataFrame) -> DataFrame:
     """`arquivo, id_municipio, linha, pos`: trimmed, non-blank, first occurrences.
@@ -142,10 +137,8 @@ def resolve_selection(
     clean = clean_codes(rows)
     found = [
         (r["id_municipio"], r["pos"])
-        for r in clean.select("id_municipio", "pos").orderBy("pos").limit(MAX_SELECTION_CODES + 1).collect()
+        for r in clean.select("id_municipio", "pos").collect()
     ]
-    if len(found) > MAX_SELECTION_CODES:
-        raise ValueError(f"{arquivo} has more than {MAX_SELECTION_CODES} distinct codes; not a municipality list")
     if not found:
         raise ValueError(f"no municipality code in {arquivo}")
     found.sort(key=lambda x: x[1])

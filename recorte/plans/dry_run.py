@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recorte.functions.labels import gb_label
 from recorte.operators.coverage import Periods, periods_of_all
-from recorte.operators.planning import ScannedSource, plan_frame, plan_row, scan_estimates_of
+from recorte.operators.planning import ScannedSource, plan_frame, scan_estimates_of
 from recorte.operators.selection import resolve_selection
 from recorte.plans.extraction import ExtractionConfig
 from recorte.plans.store import OutputStore
@@ -73,9 +73,10 @@ def plan_run(spark: SparkSession, tables: SourceTables, store: OutputStore | Non
     selection = resolve_selection(spark, tables.table(SELECTION_TABLE), cfg.arquivo, cfg.lote_tamanho, cfg.inline)
     periods = periods_of_all(tables, specs, cfg.bounds, require=True)
     totals = dataset_totals(scan_estimates(spark, tables, periods, specs))
-    rows = [_plan_row(spec, periods[spec.key], selection.n_lotes, totals.get((spec.base, spec.tipo)))
-            for spec in specs]
-    plan = plan_frame(spark, rows)
+    plan = plan_frame(spark, [
+        (spec.plan_label, list(periods[spec.key].labels), spec.key != CNPJ.key, totals.get((spec.base, spec.tipo)))
+        for spec in specs
+    ], selection.n_lotes)
     if store is not None:
         for name, members in PLAN_TABLES:
             labels = [s.plan_label for s in members if s in specs]
@@ -83,9 +84,3 @@ def plan_run(spark: SparkSession, tables: SourceTables, store: OutputStore | Non
                 plan.filter(F.col("base").isin(labels)).coalesce(1).write.mode("overwrite") \
                     .option("header", True).csv(store.control(f"plano_{name}"))
     return plan
-
-
-def _plan_row(spec: DatasetSpec, periods: Periods, n_lotes: int, nbytes: int | None) -> dict:
-    p = len(periods.labels)
-    reads = p if spec.key == CNPJ.key else p * n_lotes
-    return plan_row(spec.plan_label, p, n_lotes, reads, p * n_lotes, nbytes)

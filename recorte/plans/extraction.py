@@ -206,10 +206,11 @@ def _write_and_log(spark, tables, store, spec, selection, todo, allowed, mode,
     allowed_periods = sorted({p for p, _ in allowed})
     rows = extracted_rows(tables, spec, todo.restrict(allowed_periods), selection)
     batches = selection.batch_codes()
-    # A cell has rows unless every code of its batch is missing.
-    with_rows = {
-        c for c in allowed if not checked or len(cell_missing.get(c, [])) < len(batches[c[1]])
-    }
+    # A cell has rows unless every code of its batch is missing; without a check, the rows tell.
+    if checked:
+        with_rows = {c for c in allowed if len(cell_missing.get(c, [])) < len(batches[c[1]])}
+    else:
+        with_rows = {tuple(r) for r in rows.select("periodo", "lote").distinct().collect()} & set(allowed)
     if with_rows:
         every_cell = {(p, lote) for p in allowed_periods for lote in batches}
         if set(allowed) != every_cell:
@@ -230,7 +231,7 @@ def _write_and_log(spark, tables, store, spec, selection, todo, allowed, mode,
             _missing_text(period_missing.get(periodo, []), mode) if spec.key == CNPJ.key else None,
             run_id, fingerprints[lote],
         ))
-    store.mark_empty(spec, [(e[4], e[3]) for e in entries if e[6] == 0])
+    store.mark_empty(spec, [(e[4], e[3]) for e in entries if e[6] == 0], rows.schema)
     store.append_manifest(spark.createDataFrame(entries, MANIFEST_SCHEMA))
 
 
@@ -238,12 +239,13 @@ def cell_fingerprints(rows: DataFrame) -> DataFrame:
     """`periodo, lote, n, h`: row count and an order-independent hash of the rows.
 
     The hash is the sum of a 64-bit hash of every row's columns, so equal
-    multisets of rows give equal results whatever their order or files.
+    multisets of rows give equal results whatever their order or files. Hashing
+    skips nulls, so which columns are null is hashed as well.
     """
     data_cols = [c for c in rows.columns if c not in ("periodo", "lote")]
     return rows.groupBy("periodo", "lote").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*data_cols).cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*data_cols, *[F.col(c).isNull() for c in data_cols]).cast("decimal(38,0)")).alias("h"),
     )
 
 
@@ -320,6 +322,7 @@ def run_manifest(store: OutputStore, run_id: str | None = None) -> DataFrame:
 
 def stored_extract(tables: SourceTables, store: OutputStore, spec: DatasetSpec, selection: Selection,
                    periods: Periods) -> DataFrame:
-    """The stored rows of a dataset, typed like the extraction's output."""
+    """The stored rows of the given periods and batches, typed like the extraction's output."""
     schema = extracted_rows(tables, spec, periods, selection).schema
-    return store.read_cells(spec, schema)
+    return store.read_cells(spec, schema).filter(
+        F.col("periodo").isin(list(periods.labels)) & F.col("lote").between(1, selection.n_lotes))

@@ -98,10 +98,20 @@ class OutputStore:
             .parquet(self.processed(spec))
         )
 
-    def mark_empty(self, spec: DatasetSpec, cells: Iterable[tuple[str, int]]) -> None:
-        """Give each cell written with no rows a folder holding only the marker."""
+    def mark_empty(self, spec: DatasetSpec, cells: Iterable[tuple[str, int]], schema: T.StructType) -> None:
+        """Give each cell written with no rows the marker; rows it held before are overwritten.
+
+        A dynamic overwrite leaves cells without new rows alone, so a cell that
+        became empty is replaced by a file of no rows.
+        """
         from recorte.functions.parquet_files import filesystem_and_path
 
+        cells = list(cells)
+        fields = [f for f in schema.fields if f.name not in ("periodo", "lote")]
+        held = self.stored_files(spec, cells).select("periodo", "lote").distinct().collect() if cells else []
+        for r in held:
+            nothing = self.spark.createDataFrame([], T.StructType(fields))
+            nothing.write.mode("overwrite").parquet(f"{self.root}/{self.cell_dir(spec, r['periodo'], r['lote'])}")
         for periodo, lote in cells:
             filesystem, path = filesystem_and_path(f"{self.root}/{self.cell_dir(spec, periodo, lote)}")
             filesystem.create_dir(path, recursive=True)
@@ -134,26 +144,28 @@ class OutputStore:
     def stored_files(self, spec: DatasetSpec, cells: list[tuple[str, int]] | None = None) -> DataFrame:
         """`periodo, lote, path` of stored data files (names only, no bytes read).
 
-        With `cells`, only those cells' folders are listed.
+        With `cells`, only the files of those cells are returned; cells without
+        a folder have none.
         """
-        paths = [self.processed(spec)] if cells is None else [
-            f"{self.root}/{self.cell_dir(spec, p, lt)}" for p, lt in cells
-        ]
         try:
             listing = (
                 self.spark.read.format("binaryFile")
                 .option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.parquet")
-                .load(paths)
+                .load(self.processed(spec))
                 .select("path")
             )
         except AnalysisException:
             return self.spark.createDataFrame([], "periodo string, lote int, path string")
-        return listing.select(
+        files = listing.select(
             F.regexp_extract("path", _CELL_PATH, 1).alias("periodo"),
             F.regexp_extract("path", _CELL_PATH, 2).try_cast("int").alias("lote"),
             "path",
         ).filter(F.col("periodo") != "")
+        if cells is None:
+            return files
+        wanted = self.spark.createDataFrame(cells, "periodo string, lote int")
+        return files.join(F.broadcast(wanted), ["periodo", "lote"], "left_semi")
 
     def cell_digests(self, spec: DatasetSpec, cells: list[tuple[str, int]]) -> dict[tuple[str, int], tuple[int, str]]:
         """`(rows, sha256)` of each stored cell among `cells`, from its files.

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recorte.operators.selection import resolve_selection
-from recorte.plans.extraction import ExtractionConfig, extract_dataset, refresh_dataset, run_manifest
+from recorte.plans.extraction import ExtractionConfig, cell_fingerprints, extract_dataset, refresh_dataset, run_manifest
 from recorte.plans.store import OutputStore
 from recorte.plans.validation import validate_tree
 from recorte.sources.datasets import CAGED, RAIS_VINCULOS
@@ -146,3 +146,28 @@ def test_hot_cell_is_split_over_files_and_logged_once(spark, workdir):
             lines.append(f"{name} {hashlib.sha256(fh.read()).hexdigest()}")
     assert hot["sha256"] == hashlib.sha256("\n".join(sorted(lines)).encode()).hexdigest()
     assert spark.read.parquet(store.processed(RAIS_VINCULOS)).count() == 20002
+
+
+def test_unchecked_run_logs_filled_cells_beside_an_empty_one(spark, workdir):
+    t, sel, store = _setup(spark, workdir)
+    extract_dataset(spark, t, store, RAIS_VINCULOS, sel, ExtractionConfig(validacao_municipios="off"))
+    logged = {(r["periodo"], r["lote"]): (r["linhas"], r["sha256"] is None) for r in run_manifest(store).collect()}
+    assert logged == {("2019", 1): (3, False), ("2019", 2): (1, False), ("2020", 1): (1, False), ("2020", 2): (1, False),
+                      ("2021", 1): (0, True), ("2021", 2): (0, True)}
+
+
+@pytest.mark.parametrize("mode", ["warning", "off"])
+def test_overwriting_removes_the_rows_of_a_cell_that_became_empty(spark, workdir, mode):
+    t, sel, store = _setup(spark, workdir)
+    extract_dataset(spark, t, store, RAIS_VINCULOS, sel)
+    left = _links(spark).filter((F.col("id_municipio") != C) | (F.col("ano") != 2020))
+    t, sel, store = _setup(spark, workdir, left)
+    extract_dataset(spark, t, store, RAIS_VINCULOS, sel, ExtractionConfig(sobrescrever=True, validacao_municipios=mode))
+    assert ("2020", 2, 5.0) not in _stored(store) and len(_stored(store)) == 5
+    assert refresh_dataset(spark, t, store, RAIS_VINCULOS, sel).written == []
+
+
+def test_value_moved_between_null_columns_changes_the_fingerprint(spark):
+    rows = [spark.createDataFrame([("2020", 1, *v)], "periodo string, lote int, a int, b int") for v in ((None, 5), (5, None))]
+    one, other = (cell_fingerprints(r).first()["h"] for r in rows)
+    assert one != other

@@ -12,7 +12,9 @@ group's union, so only groups that reach this bound are opened.
 2. Classes left are gathered into groups of verified similar texts: those that
    agree on a min-hash are compared with the most central of them, not with each other.
 3. The matrix of these groups' whole unions shows which groups overlap enough
-   with others; there, groups are opened and members compared.
+   with others. There it is split by the size of the members, since sets of
+   nearly equal size have to share more than the threshold itself (six tokens
+   of seven at 75 %); groups that still reach the bound are opened.
 
 No pair above the threshold is lost: steps 1 and 3 drop only what the bounds
 exclude, and pairs inside a group of step 2 are connected already.
@@ -55,6 +57,16 @@ def prefix_length(n: int) -> int:
     return n - needed(n) + 1 + extra(n)
 
 
+def largest_partner(shared: Column, n: Column) -> Column:
+    """The size up to which a set may link with one of n tokens if they share so many."""
+    return F.floor(shared * (100 + PERCENT) / PERCENT) - n
+
+
+def size_band(n: Column) -> Column:
+    """Sets of one band differ in size by about a twentieth at most."""
+    return F.floor(F.log(n.cast("double")) * 20).cast("int")
+
+
 def set_class(tokens: np.ndarray) -> int:
     """A hash of the whole set that is 0 for the empty set only."""
     return int(np.bitwise_xor.reduce(mixed(tokens + np.uint64(len(tokens)))).view(np.int64)) or 1 if len(tokens) else 0
@@ -198,19 +210,28 @@ def links_between_groups(sets: DataFrame) -> DataFrame:
 
     # A group's union may reach the bound without any member doing so: keep tokens that other
     # groups hold, and of the members those that have enough of them.
-    tokens = left.select("class", "owner", "need", F.explode("tokens").alias("token"))
+    tokens = left.select("class", "owner", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.min("owner").alias("one"), F.max("owner").alias("other")).filter(
         "one != other").select("token")
     held = tokens.join(common, "token")
-    able = held.groupBy("class", "need").count().filter("count >= need").select("class")
+    able = held.groupBy("class", "n").agg(largest_partner(F.count("*"), F.col("n")).alias("reach")).filter(
+        100 * F.col("reach") >= PERCENT * F.col("n")).select("class", "reach", size_band(F.col("n")).alias("band"))
     held = written(held.join(able, "class"), "tokens-of-several-groups")
 
-    matrix = held.select("token", F.col("owner").alias("group")).distinct()
-    opened = held.join(matrix, "token").filter("owner != group").groupBy("class", "need", "group").count().filter(
-        "count >= need").select(F.col("class").alias("a"), "group")
-    members = held.select(F.col("class").alias("b"), F.col("owner").alias("group")).distinct()
-    # A link is seen from both of its ends, as each reaches its own bound.
-    return linked(opened.join(members, "group").filter("a < b").select("a", "b"), left)
+    # Of two linked sets the smaller one finds the other, among groups' members of suitable size.
+    matrix = held.groupBy("token", "band", F.col("owner").alias("group")).agg(
+        F.max("reach").alias("group_reach"), F.min("n").alias("group_n"))
+    asking = held.filter("reach >= n").select("class", "owner", "n", "reach", "token", F.explode(
+        F.sequence("band", size_band(F.least("reach", F.floor(F.col("n") * 100 / PERCENT))))).alias("band"))
+    opened = asking.join(matrix, ["token", "band"]).filter(
+        "owner != group AND n <= group_reach AND group_n <= reach").groupBy("class", "n", "reach", "group", "band").agg(
+        F.count("*").alias("both"), F.min("group_n").alias("group_n")).filter(
+        largest_partner(F.col("both"), F.col("n")) >= F.greatest("n", "group_n"))
+    members = held.select(F.col("class").alias("b"), F.col("owner").alias("group"), "band",
+                          F.col("n").alias("b_n"), F.col("reach").alias("b_reach")).distinct()
+    pairs = opened.join(members, ["group", "band"]).filter(
+        "b_n <= reach AND n <= b_reach AND (n < b_n OR n = b_n AND class < b)")
+    return linked(pairs.select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")), left)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

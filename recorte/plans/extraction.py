@@ -231,7 +231,7 @@ def _write_and_log(spark, tables, store, spec, selection, todo, allowed, mode,
             _missing_text(period_missing.get(periodo, []), mode) if spec.key == CNPJ.key else None,
             run_id, fingerprints[lote],
         ))
-    store.mark_empty(spec, [(e[4], e[3]) for e in entries if e[6] == 0], rows.schema)
+    store.empty_cells(spec, [(e[4], e[3]) for e in entries if e[6] == 0])
     store.append_manifest(spark.createDataFrame(entries, MANIFEST_SCHEMA))
 
 

@@ -13,7 +13,7 @@ those cells and leaves every other one in place. A large cell (a big city,
 a long month) is split across several files by adaptive rebalancing rather
 than forced through one writer task. The manifest is the commit record: a
 cell counts as done when its latest manifest row was written for the same
-batch codes and its files exist (for a cell without rows, its empty marker).
+batch codes and its files exist; a cell without rows has none.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recorte.functions.parquet_files import STORED_FILE_SCHEMA, inspect_paths
+from recorte.functions.parquet_files import footer_bytes, with_footer_facts
 from recorte.sources.datasets import DatasetSpec
 
 MANIFEST_SCHEMA = T.StructType([
@@ -47,19 +47,6 @@ MANIFEST_COLUMNS = tuple(f.name for f in MANIFEST_SCHEMA.fields[:10])
 
 _CELL_PATH = r"/periodo=([^/]+)/lote=([0-9]+)/[^/]+$"
 
-# Zero-byte file marking a cell written with no rows. Names starting with
-# `_` are skipped by Spark's readers, so the marker never shows up as data.
-EMPTY_MARKER = "_SEM_LINHAS"
-
-
-def _inspect_cell_files(batches):
-    """`mapInPandas` body: per-file digest and footer, keeping the cell keys."""
-    for pdf in batches:
-        for out in inspect_paths(iter([pdf[["path"]]])):
-            out.insert(0, "lote", pdf["lote"].to_numpy())
-            out.insert(0, "periodo", pdf["periodo"].to_numpy())
-            yield out
-
 
 def batch_fingerprint(codes: Iterable[str]) -> str:
     """SHA-256 of a batch's sorted codes: a cell written for other codes is stale."""
@@ -98,41 +85,19 @@ class OutputStore:
             .parquet(self.processed(spec))
         )
 
-    def mark_empty(self, spec: DatasetSpec, cells: Iterable[tuple[str, int]], schema: T.StructType) -> None:
-        """Give each cell written with no rows the marker; rows it held before are overwritten.
+    def empty_cells(self, spec: DatasetSpec, cells: Iterable[tuple[str, int]]) -> None:
+        """Remove the rows that cells now written without any held before.
 
-        A dynamic overwrite leaves cells without new rows alone, so a cell that
-        became empty is replaced by a file of no rows.
+        A dynamic overwrite leaves cells without new rows alone. Overwriting a
+        cell's folder as a partitioned table without partitions leaves no data file.
         """
-        from recorte.functions.parquet_files import filesystem_and_path
-
-        cells = list(cells)
-        fields = [f for f in schema.fields if f.name not in ("periodo", "lote")]
-        held = self.stored_files(spec, cells).select("periodo", "lote").distinct().collect() if cells else []
-        for r in held:
-            nothing = self.spark.createDataFrame([], T.StructType(fields))
-            nothing.write.mode("overwrite").parquet(f"{self.root}/{self.cell_dir(spec, r['periodo'], r['lote'])}")
-        for periodo, lote in cells:
-            filesystem, path = filesystem_and_path(f"{self.root}/{self.cell_dir(spec, periodo, lote)}")
-            filesystem.create_dir(path, recursive=True)
-            with filesystem.open_output_stream(f"{path}/{EMPTY_MARKER}"):
-                pass
-
-    def marked_empty(self, spec: DatasetSpec, cells: Iterable[tuple[str, int]]) -> set[tuple[str, int]]:
-        """The cells among `cells` whose empty marker exists."""
-        from pyarrow import fs
-
-        from recorte.functions.parquet_files import filesystem_and_path
-
-        cells = list(cells)
+        cells = sorted(cells)
         if not cells:
-            return set()
-        filesystem, _ = filesystem_and_path(self.root)
-        paths = [
-            filesystem_and_path(f"{self.root}/{self.cell_dir(spec, p, lt)}/{EMPTY_MARKER}")[1] for p, lt in cells
-        ]
-        infos = filesystem.get_file_info(paths)
-        return {cell for cell, info in zip(cells, infos) if info.type == fs.FileType.File}
+            return
+        nothing = self.spark.createDataFrame([], "valor int, parte int")
+        for r in self.stored_files(spec, cells).select("periodo", "lote").distinct().collect():
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("parte").parquet(
+                f"{self.root}/{self.cell_dir(spec, r['periodo'], r['lote'])}")
 
     def read_cells(self, spec: DatasetSpec, schema: T.StructType) -> DataFrame:
         """Stored rows with `periodo` as text and `lote` as int, in schema order."""
@@ -170,28 +135,26 @@ class OutputStore:
     def cell_digests(self, spec: DatasetSpec, cells: list[tuple[str, int]]) -> dict[tuple[str, int], tuple[int, str]]:
         """`(rows, sha256)` of each stored cell among `cells`, from its files.
 
-        Files are hashed and their footers read in Spark tasks; only one row
-        per file comes back. A cell kept in one file carries that file's
-        digest; a cell split over several files carries the digest of its
-        sorted `<file name> <digest>` lines.
+        Spark reads and hashes the files and returns one row per cell. A cell
+        kept in one file carries that file's digest; a cell split over several
+        files carries the digest of its sorted `<file name> <digest>` lines.
         """
         if not cells:
             return {}
-        files = self.stored_files(spec, sorted(cells))
-        stats = files.mapInPandas(_inspect_cell_files, "periodo string, lote int, " + STORED_FILE_SCHEMA)
-        per_cell: dict[tuple[str, int], list] = {}
-        for r in stats.collect():
-            per_cell.setdefault((r["periodo"], r["lote"]), []).append(r)
-        out = {}
-        for cell, rows in per_cell.items():
-            total = sum(r["linhas"] or 0 for r in rows)
-            if len(rows) == 1:
-                digest = rows[0]["sha256"]
-            else:
-                lines = sorted(f"{r['path'].rsplit('/', 1)[-1]} {r['sha256']}" for r in rows)
-                digest = hashlib.sha256("\n".join(lines).encode("utf-8")).hexdigest()
-            out[cell] = (total, digest)
-        return out
+        files = (
+            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+            .load([f"{self.root}/{self.cell_dir(spec, *cell)}" for cell in cells])
+        )
+        facts = with_footer_facts(files.select(
+            F.regexp_extract("path", _CELL_PATH, 1).alias("periodo"),
+            F.regexp_extract("path", _CELL_PATH, 2).cast("int").alias("lote"),
+            F.regexp_extract("path", r"[^/]+$", 0).alias("nome"),
+            F.sha2("content", 256).alias("sha256"), footer_bytes(F.col("content")).alias("rodape")), "rodape")
+        lines = F.array_sort(F.collect_list(F.concat_ws(" ", "nome", "sha256")))
+        per_cell = facts.groupBy("periodo", "lote").agg(
+            F.sum("linhas").alias("linhas"),
+            F.when(F.count("*") == 1, F.first("sha256")).otherwise(F.sha2(F.array_join(lines, "\n"), 256)).alias("sha256"))
+        return {(r["periodo"], r["lote"]): (r["linhas"], r["sha256"]) for r in per_cell.collect()}
 
     # -- manifest -------------------------------------------------------------
     def manifest(self) -> DataFrame | None:
@@ -224,8 +187,7 @@ class OutputStore:
             return set()
         current = [r for r in latest if fingerprints.get(r["lote"]) == r["codigos_lote"]]
         present = {(r["periodo"], r["lote"]) for r in self.stored_files(spec).select("periodo", "lote").distinct().collect()}
-        empty = self.marked_empty(spec, [(r["periodo"], r["lote"]) for r in current if r["linhas"] == 0])
         return {
             (r["periodo"], r["lote"]) for r in current
-            if (r["periodo"], r["lote"]) in (empty if r["linhas"] == 0 else present)
+            if r["linhas"] == 0 or (r["periodo"], r["lote"]) in present
         }

@@ -1,24 +1,25 @@
-"""Index and validate a live output tree.
+"""Index and validate an output tree as it lies in storage.
 
-Files are listed from storage (names and sizes only), classified by folder
-and name, and only well-named files are opened: footers and SHA-256 are
-computed in Spark tasks. The per-file results are one row per file, a
-control-sized table, so they are gathered once and reused for every check.
+Spark lists and reads the files; footers and checksums are computed in its
+tasks. The facts about each file are written to a work folder once and serve
+all checks.
 
-Order of the checks: an empty or unreadable partition file fails the tree
-before any report is written; otherwise the index and the off-pattern list
-are written (replacing earlier ones), then batches outside 1..L fail it,
-then off-pattern files do.
+An empty or unreadable partition file fails the tree before any report is
+written. Otherwise the index and the off-pattern list are written (replacing
+earlier ones); then batches outside 1..L fail the tree, then off-pattern files.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte.operators import audit as A
 from recorte.plans.store import OutputStore
+from recorte.session import new_work_dir
 
 
 def _uri(path: str) -> str:
@@ -31,13 +32,13 @@ def _uri(path: str) -> str:
 
 
 def list_output_tree(spark: SparkSession, root: str) -> DataFrame:
-    """`raiz, caminho, tamanho` of every file under the tree's data folders.
+    """`raiz, caminho, tamanho, conteudo` of every file under the tree's data folders.
 
-    Spark lists the files; `inputFiles()` also returns zero-byte files,
-    which a binary-file scan leaves out, so sizes are joined onto it.
+    A binary-file scan leaves out zero-byte files; they are found by the names
+    that `inputFiles()` gives for it.
     """
     raiz = _uri(root.rstrip("/"))
-    empty = spark.createDataFrame([], "raiz string, caminho string, tamanho bigint")
+    empty = spark.createDataFrame([], "raiz string, caminho string, tamanho bigint, conteudo binary")
     try:
         scan = (
             spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -45,30 +46,31 @@ def list_output_tree(spark: SparkSession, root: str) -> DataFrame:
         )
     except AnalysisException:
         return empty
-    paths = [_uri(p) for p in scan.inputFiles()]
+    paths = [_uri(unquote(p)) for p in scan.inputFiles()]
     if not paths:
         return empty
-    sizes = scan.select(F.col("path").alias("caminho"), F.col("length").alias("tamanho"))
+    held = scan.select(
+        F.regexp_replace("path", r"\Afile:///", "file:/").alias("caminho"), F.col("length").alias("tamanho"),
+        F.col("content").alias("conteudo"))
     listing = spark.createDataFrame([(p,) for p in paths], "caminho string")
-    normalized = sizes.withColumn("caminho", F.regexp_replace("caminho", r"\Afile://", "file:"))
-    return listing.join(normalized, "caminho", "left").select(
-        F.lit(raiz).alias("raiz"), "caminho", F.coalesce("tamanho", F.lit(0)).cast("long").alias("tamanho")
-    )
+    empty_files = listing.join(held.select("caminho"), "caminho", "left_anti").select(
+        "caminho", F.lit(0).cast("long").alias("tamanho"), F.lit(None).cast("binary").alias("conteudo"))
+    return held.union(empty_files).select(F.lit(raiz).alias("raiz"), "*")
 
 
-def validate_tree(spark: SparkSession, root: str, n_lotes: int, layout: str = A.PARTITIONED,
-                  write_reports: bool = True) -> DataFrame:
-    """Index of the tree's partition files; raises when a check fails."""
-    files = list_output_tree(spark, root)
-    parsed = A.parsed_names(A.listed_files(files, layout), layout)
-    stats_rows = A.inspected(parsed).collect()
-    stats = spark.createDataFrame(stats_rows, A.inspected(parsed).schema) if stats_rows else \
-        A.inspected(parsed).limit(0)
-    bad = A.empty_or_unreadable(stats).collect()
-    if bad:
-        raise RuntimeError(f"empty or unreadable partition files: {[(r['arquivo'], r['motivo']) for r in bad]}")
+def validate_tree(spark: SparkSession, root: str, n_lotes: int, write_reports: bool = True) -> DataFrame:
+    """Index of the tree's partition files, in cell folders or named flat; raises when a check fails."""
+    stats = A.inspected(A.parsed_names(A.listed_files(list_output_tree(spark, root), A.ANY_DEPTH)))
+    checked = new_work_dir(spark, "inspected-files")
+    stats.write.parquet(checked)
+    stats = spark.read.schema(stats.schema).parquet(checked)
+    bad = A.empty_or_unreadable(stats)
+    n_bad = bad.count()
+    if n_bad:
+        shown = [f"{r['arquivo']} ({r['motivo']})" for r in bad.orderBy("arquivo").limit(20).collect()]
+        raise RuntimeError(f"{n_bad} partition files hold no rows or cannot be read, among them {', '.join(shown)}")
     index = A.partition_index(stats)
-    off = A.off_pattern(parsed)
+    off = A.off_pattern(stats)
     if write_reports:
         store = OutputStore(spark, root)
         rank = F.create_map(*[x for k, v in A.DATASET_ORDER.items() for x in (F.lit(k), F.lit(v))])
@@ -76,10 +78,10 @@ def validate_tree(spark: SparkSession, root: str, n_lotes: int, layout: str = A.
         ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(store.control("indice_particoes"))
         off.select("arquivo_fora_padrao").orderBy("arquivo_fora_padrao").coalesce(1).write.mode("overwrite") \
             .option("header", True).csv(store.control("indice_particoes_fora_padrao"))
-    wrong = sorted(r["lote"] for r in A.batches_out_of_range(index, n_lotes).collect())
-    if wrong:
-        raise RuntimeError(f"batches outside the configured range 1..{n_lotes}: {wrong}")
+    wrong = A.batches_out_of_range(index, n_lotes).agg(F.min("lote"), F.max("lote")).first()
+    if wrong[0] is not None:
+        raise RuntimeError(f"the tree has batches from {wrong[0]} to {wrong[1]} that a run of {n_lotes} batches does not write")
     n_off = off.count()
     if n_off:
-        raise RuntimeError(f"{n_off} files do not follow the partition naming pattern")
+        raise RuntimeError(f"{n_off} Parquet files lie where no partition of this tree belongs, or are misnamed")
     return index

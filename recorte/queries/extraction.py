@@ -1,8 +1,9 @@
-"""Extraction jobs run into a fresh project folder, returning what they stored.
+"""Extraction jobs run into a project folder, returning what they stored.
 
-Each call creates a new output root under the session's shared checkpoint
-folder (`spark.checkpoint.dir`), runs the job there and returns the stored
-result, read back from the written partitions (or the manifest).
+`saida` names the project folder; partitions finished there earlier are not
+written again unless `sobrescrever` is set. Without it, each call gets a new
+folder under the session's shared checkpoint folder (`spark.checkpoint.dir`).
+The result is read back from the written partitions (or the manifest).
 """
 
 from __future__ import annotations
@@ -35,49 +36,49 @@ def run_dataset(spark: SparkSession, source_dir: str, spec: DatasetSpec, cfg: Ex
     return tables, store, selection, periods
 
 
-def _extract(spark, source_dir, spec, arquivo, bounds, modo, sobrescrever) -> DataFrame:
+def _extract(spark, source_dir, spec, arquivo, bounds, modo, sobrescrever, saida) -> DataFrame:
     cfg = ExtractionConfig(arquivo=arquivo, bounds=bounds, validacao_municipios=modo, sobrescrever=sobrescrever)
-    tables, store, selection, periods = run_dataset(spark, source_dir, spec, cfg)
+    tables, store, selection, periods = run_dataset(spark, source_dir, spec, cfg, saida)
     return stored_extract(tables, store, spec, selection, periods)
 
 
 def extract_annual_links(spark: SparkSession, source_dir: str, arquivo: str = "municipios.csv",
                          ano_inicial: int | None = None, ano_final: int | None = None,
-                         modo: str = "warning", sobrescrever: bool = False) -> DataFrame:
+                         modo: str = "warning", sobrescrever: bool = False, saida: str | None = None) -> DataFrame:
     """Employment links of the selection per year and batch, written and logged."""
     bounds = PeriodBounds(ano_inicial=ano_inicial, ano_final=ano_final)
-    return _extract(spark, source_dir, RAIS_VINCULOS, arquivo, bounds, modo, sobrescrever)
+    return _extract(spark, source_dir, RAIS_VINCULOS, arquivo, bounds, modo, sobrescrever, saida)
 
 
 def extract_annual_establishments(spark: SparkSession, source_dir: str, arquivo: str = "municipios.csv",
                                   ano_inicial: int | None = None, ano_final: int | None = None,
-                                  modo: str = "warning", sobrescrever: bool = False) -> DataFrame:
+                                  modo: str = "warning", sobrescrever: bool = False, saida: str | None = None) -> DataFrame:
     """Annual establishment records of the selection per year and batch."""
     bounds = PeriodBounds(ano_inicial=ano_inicial, ano_final=ano_final)
-    return _extract(spark, source_dir, RAIS_ESTABELECIMENTOS, arquivo, bounds, modo, sobrescrever)
+    return _extract(spark, source_dir, RAIS_ESTABELECIMENTOS, arquivo, bounds, modo, sobrescrever, saida)
 
 
 def extract_monthly_movements(spark: SparkSession, source_dir: str, arquivo: str = "municipios.csv",
                               competencia_inicial: str | None = None, competencia_final: str | None = None,
-                              modo: str = "warning", sobrescrever: bool = False) -> DataFrame:
+                              modo: str = "warning", sobrescrever: bool = False, saida: str | None = None) -> DataFrame:
     """Hires and separations of the selection per month and batch, regime-tagged."""
     bounds = PeriodBounds(competencia_inicial=competencia_inicial, competencia_final=competencia_final)
-    return _extract(spark, source_dir, CAGED, arquivo, bounds, modo, sobrescrever)
+    return _extract(spark, source_dir, CAGED, arquivo, bounds, modo, sobrescrever, saida)
 
 
 def extract_registry_snapshots(spark: SparkSession, source_dir: str, arquivo: str = "municipios.csv",
                                snapshot_inicial: str | None = None, snapshot_final: str | None = None,
-                               modo: str = "warning", sobrescrever: bool = False) -> DataFrame:
+                               modo: str = "warning", sobrescrever: bool = False, saida: str | None = None) -> DataFrame:
     """Registry establishments with company and tax attributes per snapshot and batch."""
     bounds = PeriodBounds(snapshot_inicial=snapshot_inicial, snapshot_final=snapshot_final)
-    return _extract(spark, source_dir, CNPJ, arquivo, bounds, modo, sobrescrever)
+    return _extract(spark, source_dir, CNPJ, arquivo, bounds, modo, sobrescrever, saida)
 
 
 def extract_all_datasets(spark: SparkSession, source_dir: str, arquivo: str = "municipios.csv",
-                         modo: str = "warning") -> DataFrame:
+                         modo: str = "warning", saida: str | None = None) -> DataFrame:
     """All four extractions in order for one selection; the run's manifest."""
     tables = SourceTables(spark, source_dir)
-    store = OutputStore(spark, new_work_dir(spark, "all"))
+    store = OutputStore(spark, saida or new_work_dir(spark, "all"))
     result = extract_all(spark, tables, store, ExtractionConfig(arquivo=arquivo, validacao_municipios=modo))
     return run_manifest(store, result.run_id)
 

@@ -90,6 +90,7 @@ COMPANY_TABLE = "cnpj_empresas"
 TAX_TABLE = "cnpj_simples"
 SELECTION_TABLE = "municipios_selecao"
 OUTPUT_FILES_TABLE = "arquivos_saida"
+LOGGED_RUNS_TABLE = "manifesto_execucoes"
 
 # Attributes attached to each registry establishment, in output order.
 COMPANY_COLUMNS = (

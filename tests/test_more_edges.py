@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import io
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from recorte.functions.parquet_files import footer_of_bytes, footer_of_tail
+from recorte.functions.parquet_files import footer_bytes, with_footer_facts
 from recorte.operators.selection import resolve_selection
 from recorte.plans.extraction import ExtractionConfig, extract_dataset, run_manifest
 from recorte.plans.store import OutputStore
@@ -35,16 +37,46 @@ def test_snapshot_without_selected_rows_fails_in_every_mode(spark, workdir):
     assert written == [("2023-02-11", 1, 1)]
 
 
-def test_footer_counts_rows_groups_and_leaf_columns():
-    buf = io.BytesIO()
-    pq.write_table(pa.table({"x": list(range(10))}), buf, row_group_size=4)
-    data = buf.getvalue()
-    assert footer_of_bytes(data) == (True, 10, 3, 1)
-    footer_len = int.from_bytes(data[-8:-4], "little")
-    assert footer_of_tail(data[-(footer_len + 8):], len(data)) == (True, 10, 3, 1)
-    assert footer_of_tail(data[-(footer_len // 2):], len(data)) is None
-    assert footer_of_bytes(b"") == (False, None, None, None)
-    assert footer_of_bytes(b"not parquet at all") == (False, None, None, None)
+def test_footer_counts_rows_groups_and_leaf_columns(spark):
+    def stored(table, **options):
+        buf = io.BytesIO()
+        pq.write_table(table, buf, **options)
+        return buf.getvalue()
+
+    small = stored(pa.table({"x": list(range(10))}), row_group_size=4)
+    # A comment in the schema makes a footer of over 1 MiB.
+    long_footer = stored(pa.table({"x": [1], "y": [2]}).replace_schema_metadata({"comment": "c" * 1_200_000}))
+    contents = [small, long_footer, b"", None, b"not parquet at all", b"PAR1PAR1PAR1", small[:-4], small[20:] + b"PAR1"]
+    files = spark.createDataFrame([(i, c) for i, c in enumerate(contents)], "id int, content binary")
+    facts = with_footer_facts(files.select("id", footer_bytes(F.col("content")).alias("footer")), "footer")
+    got = [tuple(r)[1:] for r in facts.orderBy("id").collect()]
+    assert got == [(True, 10, 3, 1), (True, 1, 1, 2)] + [(False, None, None, None)] * 6
+
+
+@pytest.mark.parametrize("stray", ["notas.parquet", "periodo=2019/lote=x/part-0.parquet", "periodo=2019/part 1.parquet"])
+def test_stray_files_fail_a_stored_tree_after_its_reports(spark, workdir, stray):
+    rows = spark.createDataFrame([(1,), (2,)], "x int").coalesce(1)
+    data = f"{workdir}/dados/processado/rais/vinculos"
+    rows.write.parquet(f"{data}/periodo=2019/lote=1")
+    pq.write_table(pa.table({"x": [1, 2, 3]}), f"{data}/rais_vinculos_lote02_2019.parquet")
+    index = validate_tree(spark, workdir, 2)
+    assert sorted((r.lote, r.ano, r.linhas) for r in index.collect()) == [(1, 2019, 2), (2, 2019, 3)]
+    os.makedirs(os.path.dirname(f"{data}/{stray}"), exist_ok=True)
+    pq.write_table(pa.table({"x": [1]}), f"{data}/{stray}")
+    with pytest.raises(RuntimeError, match="1 Parquet file"):
+        validate_tree(spark, workdir, 2)
+    listed = spark.read.option("header", True).csv(f"{workdir}/dados/controle/indice_particoes_fora_padrao").collect()
+    assert [r.arquivo_fora_padrao for r in listed] == [f"dados/processado/rais/vinculos/{stray}"]
+
+
+def test_an_empty_file_fails_a_stored_tree_before_any_report(spark, workdir):
+    folder = f"{workdir}/dados/processado/caged"
+    os.makedirs(folder)
+    open(f"{folder}/novo_caged_lote01_2020_01.parquet", "w").close()
+    pq.write_table(pa.table({"x": [1]}), f"{folder}/novo_caged_lote02_2020_01.parquet")
+    with pytest.raises(RuntimeError, match="lote01"):
+        validate_tree(spark, workdir, 2)
+    assert not os.path.exists(f"{workdir}/dados/controle")
 
 
 def test_tree_without_output_folders_passes_with_an_empty_index(spark, workdir):

@@ -13,6 +13,7 @@ from recorte.operators.selection import resolve_selection
 from recorte.plans.extraction import ExtractionConfig, cell_fingerprints, extract_dataset, refresh_dataset, run_manifest
 from recorte.plans.store import OutputStore
 from recorte.plans.validation import validate_tree
+from recorte.queries.extraction import extract_annual_links
 from recorte.sources.datasets import CAGED, RAIS_VINCULOS
 from tests import builders as B
 
@@ -164,6 +165,7 @@ def test_overwriting_removes_the_rows_of_a_cell_that_became_empty(spark, workdir
     t, sel, store = _setup(spark, workdir, left)
     extract_dataset(spark, t, store, RAIS_VINCULOS, sel, ExtractionConfig(sobrescrever=True, validacao_municipios=mode))
     assert ("2020", 2, 5.0) not in _stored(store) and len(_stored(store)) == 5
+    assert validate_tree(spark, workdir, sel.n_lotes).count() == 3
     assert refresh_dataset(spark, t, store, RAIS_VINCULOS, sel).written == []
 
 
@@ -171,3 +173,14 @@ def test_value_moved_between_null_columns_changes_the_fingerprint(spark):
     rows = [spark.createDataFrame([("2020", 1, *v)], "periodo string, lote int, a int, b int") for v in ((None, 5), (5, None))]
     one, other = (cell_fingerprints(r).first()["h"] for r in rows)
     assert one != other
+
+
+def test_registered_extraction_keeps_to_its_folder_periods_and_overwrite(spark, sf0001, workdir):
+    first = extract_annual_links(spark, sf0001, ano_inicial=2019, saida=workdir).count()
+    logged = run_manifest(OutputStore(spark, workdir)).count()
+    assert extract_annual_links(spark, sf0001, ano_inicial=2019, saida=workdir).count() == first
+    assert run_manifest(OutputStore(spark, workdir)).count() == logged
+    years = extract_annual_links(spark, sf0001, ano_inicial=2021, ano_final=2021, sobrescrever=True, saida=workdir)
+    assert {r.periodo for r in years.select("periodo").distinct().collect()} == {"2021"}
+    again = run_manifest(OutputStore(spark, workdir)).groupBy("periodo", "lote").count().filter("count = 2")
+    assert {r.periodo for r in again.collect()} == {"2021"}

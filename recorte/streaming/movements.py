@@ -54,6 +54,9 @@ def start_movement_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     rows = labelled_movements(reader.parquet(source), selection)
+    # At most four tasks write to a partition, so that it gets few files and a large city is still split.
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(4))
+    rows = rows.repartition("periodo", "lote", part)
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")

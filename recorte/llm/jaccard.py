@@ -25,7 +25,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recorte.llm.components import components
@@ -202,36 +202,31 @@ def class_links(docs: DataFrame, summary: DataFrame) -> DataFrame:
 
 def links_between_groups(sets: DataFrame) -> DataFrame:
     """Links between members of different groups (`owner`), found through the groups' token unions."""
-    sized = sets.withColumn("need", F.ceil(F.size("tokens") * PERCENT / 100))
-    needs = sized.groupBy("owner").agg(F.min("need").alias("least"), F.sum(F.size("tokens")).alias("n"))
+    needs = sets.groupBy("owner").agg(F.min(F.ceil(F.size("tokens") * PERCENT / 100)).alias("least"),
+                                      F.sum(F.size("tokens")).alias("n"), F.count("*").alias("members"))
     total = needs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    busy = overlaps(sets.select("owner", "tokens"), group_tokens, int(total)).join(needs, "owner").filter("shared >= least").select("owner")
-    left = written(sized.join(busy, "owner"), "overlapping-groups")
-
-    # A group's union may reach the bound without any member doing so: keep tokens that other
-    # groups hold, and of the members those that have enough of them.
-    tokens = left.select("class", "owner", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    common = tokens.groupBy("token").agg(F.min("owner").alias("one"), F.max("owner").alias("other")).filter(
-        "one != other").select("token")
-    held = tokens.join(common, "token")
-    able = held.groupBy("class", "n").agg(largest_partner(F.count("*"), F.col("n")).alias("reach")).filter(
-        100 * F.col("reach") >= PERCENT * F.col("n")).select("class", "reach", size_band(F.col("n")).alias("band"))
-    held = written(held.join(able, "class"), "tokens-of-several-groups")
-
-    # Of two linked sets the smaller one finds the other, among groups' members of suitable size.
-    matrix = held.groupBy("token", "band", F.col("owner").alias("group")).agg(
-        F.max("reach").alias("group_reach"), F.min("n").alias("group_n"))
-    asking = held.filter("reach >= n").select("class", "owner", "n", "reach", "token", F.explode(
-        F.sequence("band", size_band(F.least("reach", F.floor(F.col("n") * 100 / PERCENT))))).alias("band"))
-    opened = asking.join(matrix, ["token", "band"]).filter(
-        "owner != group AND n <= group_reach AND group_n <= reach").groupBy("class", "n", "reach", "group", "band").agg(
-        F.count("*").alias("both"), F.min("group_n").alias("group_n")).filter(
-        largest_partner(F.col("both"), F.col("n")) >= F.greatest("n", "group_n"))
-    members = held.select(F.col("class").alias("b"), F.col("owner").alias("group"), "band",
-                          F.col("n").alias("b_n"), F.col("reach").alias("b_reach")).distinct()
-    pairs = opened.join(members, ["group", "band"]).filter(
-        "b_n <= reach AND n <= b_reach AND (n < b_n OR n = b_n AND class < b)")
-    return linked(pairs.select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")), left)
+    busy = overlaps(sets.select("owner", "tokens"), group_tokens, int(total)).join(needs, "owner").filter(
+        "shared >= least").select("owner", "members")
+    left = written(sets.join(busy, "owner"), "overlapping-groups")
+
+    # Tokens of one group only come first, then rare ones. If a token is the first that two sets
+    # share, they share no more than `rest`, the tokens from there on: late tokens open nothing.
+    tokens = left.select("class", F.struct("members", "owner").alias("group"), F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    unions = tokens.groupBy("token").agg(F.count("*").alias("held_by"), F.min("group").alias("low"), F.max("group").alias("top")).filter("low != top")
+    common_last = Window.partitionBy("class").orderBy(F.desc("held_by"), F.desc("token"))
+    early = written(tokens.join(unions.drop("low"), "token").withColumn("rest", F.row_number().over(common_last)).filter(
+        100 * F.col("rest") >= PERCENT * F.col("n")).select(
+        "class", "group", "n", "token", "rest", "top", size_band(F.col("n")).alias("band")), "early-tokens")
+
+    # Members of the smaller group ask those of the larger one, which has fewer unusual tokens.
+    most = F.least(largest_partner(F.col("rest"), F.col("n")), F.floor(F.col("n") * 100 / PERCENT))
+    asking = early.filter("group != top").select(
+        "class", "group", "n", "token", "rest",
+        F.explode(F.sequence(size_band(F.ceil(F.col("n") * PERCENT / 100)), size_band(most))).alias("band"))
+    opened = early.select("token", "band", *[F.col(c).alias(f"b_{c}") for c in ("class", "group", "n", "rest")])
+    pairs = asking.join(opened, ["token", "band"]).filter(F.col("group") < F.col("b_group")).filter(
+        (100 + PERCENT) * F.least("rest", "b_rest") >= PERCENT * (F.col("n") + F.col("b_n")))
+    return linked(pairs.select(F.col("class").alias("a"), F.col("b_class").alias("b")).distinct(), left)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -12,9 +12,9 @@ group's union, so only groups that reach this bound are opened.
 2. Classes left are gathered into groups of verified similar texts: those that
    agree on a min-hash are compared with the most central of them, not with each other.
 3. The matrix of these groups' whole unions shows which groups overlap enough
-   with others. There it is split by the size of the members, since sets of
-   nearly equal size have to share more than the threshold itself (six tokens
-   of seven at 75 %); groups that still reach the bound are opened.
+   with others. A member of such a group asks the larger ones for its tokens,
+   the least common first, as long as those from there on can make a link; it
+   is compared with the members that hold one of them equally early.
 
 No pair above the threshold is lost: steps 1 and 3 drop only what the bounds
 exclude, and pairs inside a group of step 2 are connected already.
@@ -38,6 +38,8 @@ PERCENT = 75
 CELL_TOKENS = 2_000_000
 #: Texts that are summed up before their tokens are dealt out.
 BATCH_ROWS = 2000
+#: Bits of the sieve that spares texts a shuffle: 8 MB, however many texts there are.
+SIEVE_BITS = 1 << 26
 MIN_HASHES = 6
 SEEDS = mixed(np.arange(1, MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -176,6 +178,16 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         100 * both >= PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`rows` without most of those whose `key` is not in `wanted`; none that is gets lost."""
+    place = F.pmod(F.col(key), F.lit(SIEVE_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = wanted.groupBy(bucket.alias("sieve_bucket")).agg(F.bitmap_construct_agg(bit).alias("sieve_bits"))
+    byte = F.conv(F.hex(F.substring("sieve_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bits), bucket == F.col("sieve_bucket")).filter(
+        F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns)
+
+
 def class_links(docs: DataFrame, summary: DataFrame) -> DataFrame:
     """Links (a, b) that connect all classes with similar token sets."""
     total = summary.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -186,7 +198,7 @@ def class_links(docs: DataFrame, summary: DataFrame) -> DataFrame:
     open_classes = written(classes.join(shared, classes["class"] == shared["owner"]).filter(
         F.col("shared") >= least).select("class", "row", (F.col("shared") / F.col("n")).alias("central")), "open-classes")
     tokens = F.pandas_udf(set_tokens, "tokens array<long>, hashes array<long>")("text")
-    sets = written(docs.join(open_classes, "row").select("class", "central", tokens.alias("t")).select("class", "central", "t.*"), "token-sets")
+    sets = written(sieved(docs, open_classes, "row").join(open_classes, "row").select("class", "central", tokens.alias("t")).select("class", "central", "t.*"), "token-sets")
 
     # The original of a family of edited copies shares the most with others, and links with the most.
     keyed = sets.select("class", "central", F.posexplode("hashes").alias("i", "hash"))
@@ -214,13 +226,13 @@ def links_between_groups(sets: DataFrame) -> DataFrame:
     tokens = left.select("class", F.struct("members", "owner").alias("group"), F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     unions = tokens.groupBy("token").agg(F.count("*").alias("held_by"), F.min("group").alias("low"), F.max("group").alias("top")).filter("low != top")
     common_last = Window.partitionBy("class").orderBy(F.desc("held_by"), F.desc("token"))
-    early = written(tokens.join(unions.drop("low"), "token").withColumn("rest", F.row_number().over(common_last)).filter(
-        100 * F.col("rest") >= PERCENT * F.col("n")).select(
-        "class", "group", "n", "token", "rest", "top", size_band(F.col("n")).alias("band")), "early-tokens")
+    shared = tokens.join(unions, "token").select("class", "group", "n", "token", "held_by", (F.col("group") != F.col("top")).alias("asks"))
+    early = written(shared.withColumn("rest", F.row_number().over(common_last)).filter(
+        100 * F.col("rest") >= PERCENT * F.col("n")).withColumn("band", size_band(F.col("n"))), "early-tokens")
 
     # Members of the smaller group ask those of the larger one, which has fewer unusual tokens.
     most = F.least(largest_partner(F.col("rest"), F.col("n")), F.floor(F.col("n") * 100 / PERCENT))
-    asking = early.filter("group != top").select(
+    asking = early.filter("asks").select(
         "class", "group", "n", "token", "rest",
         F.explode(F.sequence(size_band(F.ceil(F.col("n") * PERCENT / 100)), size_band(most))).alias("band"))
     opened = early.select("token", "band", *[F.col(c).alias(f"b_{c}") for c in ("class", "group", "n", "rest")])

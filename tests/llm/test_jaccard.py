@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from recorte.llm.components import components
-from recorte.llm.jaccard import links_between_groups, near_duplicates, prefix_length
+from recorte.llm.jaccard import links_between_groups, near_duplicates, prefix_length, sieved
 from recorte.llm.shingles import shingles
 from tests.llm.builders import documents
 
@@ -99,3 +99,13 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
     got = sorted((str(r.record.doc_id), r.n_shingles, r.component_id) for r in near_duplicates(docs).collect())
     assert got == sorted([("None", 26, 5), ("5", 26, 5), ("5", 26, 5), ("None", 0, None), ("None", 1, None)])
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(-3000, 3000).selectExpr("xxhash64(id) AS row", "id", "'x' AS text")
+    wanted = rows.filter("id % 7 = 0").select("row")
+    left = sieved(rows, wanted, "row")
+    assert left.columns == rows.columns
+    assert left.join(wanted, "row").count() == wanted.count()
+    assert left.count() < wanted.count() + 20
+    assert sieved(rows, wanted.limit(0), "row").count() == 0

@@ -101,30 +101,45 @@ def enrichment_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Expected results as DuckDB SQL for the reports above: municipios.csv, batches of 5, every snapshot.
+_SELECTION = with_ctes(selection_cte())
 _REGISTRY = with_ctes(selection_cte(), REGISTRY_CTE)
 
-REGISTRY_SNAPSHOT_SLICE_SQL = _REGISTRY + "SELECT * FROM e"
-COMPANY_ROOTS_SQL = _REGISTRY + "SELECT data, cnpj_basico FROM roots"
-COMPANY_REDUCTION_SQL = _REGISTRY + "SELECT * FROM p"
-TAX_REGIME_REDUCTION_SQL = _REGISTRY + """
-SELECT strftime(r.data, '%Y-%m-%d') AS periodo, t.*
-FROM roots AS r JOIN cnpj_simples AS t ON t.cnpj_basico = r.cnpj_basico
+REGISTRY_SNAPSHOT_SLICE_SQL = _SELECTION + """
+SELECT estab.*, strftime(data, '%Y-%m-%d') AS periodo, lote
+FROM cnpj_estabelecimentos AS estab JOIN sel ON estab.id_municipio = sel.id_municipio
+WHERE data IS NOT NULL
+"""
+COMPANY_ROOTS_SQL = _SELECTION + """
+SELECT data, cnpj_basico FROM cnpj_estabelecimentos
+WHERE id_municipio IN (SELECT id_municipio FROM sel)
+GROUP BY data, cnpj_basico HAVING data IS NOT NULL AND cnpj_basico IS NOT NULL
+"""
+COMPANY_REDUCTION_SQL = _SELECTION + """
+SELECT * FROM cnpj_empresas AS empresa
+WHERE EXISTS (FROM cnpj_estabelecimentos AS estab
+              WHERE estab.data = empresa.data AND estab.cnpj_basico = empresa.cnpj_basico
+                AND estab.id_municipio IN (SELECT id_municipio FROM sel))
+"""
+TAX_REGIME_REDUCTION_SQL = _SELECTION + """
+SELECT strftime(unnest(seen.dates), '%Y-%m-%d') AS periodo, regime.*
+FROM cnpj_simples AS regime
+JOIN (SELECT cnpj_basico, list(DISTINCT data) AS dates FROM cnpj_estabelecimentos
+      WHERE id_municipio IN (SELECT id_municipio FROM sel) AND data IS NOT NULL
+      GROUP BY cnpj_basico) AS seen ON seen.cnpj_basico = regime.cnpj_basico
 """
 ENRICHED_REGISTRY_SQL = _REGISTRY + "SELECT * EXCLUDE (com_empresa, com_simples) FROM enriched"
 ENRICHMENT_MATCH_REPORT_SQL = _REGISTRY + """
-, a AS (SELECT periodo, count(*) AS estabelecimentos, count(*) FILTER (WHERE cnpj_basico IS NULL) AS raiz_nula
-        FROM e GROUP BY periodo),
-b AS (SELECT periodo, count(*) AS linhas, count(*) FILTER (WHERE NOT com_empresa) AS sem_empresa,
-             count(*) FILTER (WHERE NOT com_simples) AS sem_simples
-      FROM enriched GROUP BY periodo)
-SELECT strftime(s.data, '%Y-%m-%d') AS periodo,
-       CAST(coalesce(a.estabelecimentos, 0) AS BIGINT) AS estabelecimentos,
-       CAST(coalesce(b.linhas, 0) AS BIGINT) AS linhas,
-       CAST(coalesce(b.sem_empresa, 0) AS BIGINT) AS sem_empresa,
-       CAST(coalesce(b.sem_simples, 0) AS BIGINT) AS sem_simples,
-       CAST(coalesce(a.raiz_nula, 0) AS BIGINT) AS raiz_nula,
-       CAST(coalesce(b.linhas, 0) - coalesce(a.estabelecimentos, 0) AS BIGINT) AS extras
-FROM snaps AS s
-LEFT JOIN a ON a.periodo = strftime(s.data, '%Y-%m-%d')
-LEFT JOIN b ON b.periodo = strftime(s.data, '%Y-%m-%d')
+, before AS (
+  SELECT strftime(data, '%Y-%m-%d') AS periodo,
+         count_if(id_municipio IN (SELECT id_municipio FROM sel)) AS estabelecimentos,
+         count_if(cnpj_basico IS NULL AND id_municipio IN (SELECT id_municipio FROM sel)) AS raiz_nula
+  FROM cnpj_estabelecimentos WHERE data IS NOT NULL GROUP BY periodo
+), joined AS (
+  SELECT periodo, count(*) AS linhas, count_if(NOT com_empresa) AS sem_empresa, count_if(NOT com_simples) AS sem_simples
+  FROM enriched GROUP BY periodo
+)
+SELECT periodo, estabelecimentos::BIGINT AS estabelecimentos, coalesce(linhas, 0)::BIGINT AS linhas,
+       coalesce(sem_empresa, 0)::BIGINT AS sem_empresa, coalesce(sem_simples, 0)::BIGINT AS sem_simples,
+       raiz_nula::BIGINT AS raiz_nula, (coalesce(linhas, 0) - estabelecimentos)::BIGINT AS extras
+FROM before LEFT JOIN joined USING (periodo)
 """

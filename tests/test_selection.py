@@ -16,23 +16,24 @@ def _resolve(spark, codes, tamanho=5, inline=()):
     return resolve_selection(spark, B.selection(spark, codes), "municipios.csv", tamanho, inline)
 
 
-def test_duplicates_are_removed_in_first_occurrence_order(spark):
-    sel = _resolve(spark, ["3516408", "3516408", "3525904"])
-    assert sel.codes == ("3516408", "3525904")
+def test_a_repeat_keeps_the_place_of_its_first_line_in_the_batches(spark):
+    sel = _resolve(spark, ["2111300", "1501402", " 2111300", "5300108", "1501402 ", "1100205"], tamanho=3)
+    assert sel.batch_codes() == {1: ["2111300", "1501402", "5300108"], 2: ["1100205"]}
 
 
-def test_malformed_codes_raise_and_are_all_listed(spark):
+@pytest.mark.parametrize("bad", ["530010", "53001080", "53O0108", "5300-108", "+530010"])
+def test_one_malformed_code_among_good_ones_is_named(spark, bad):
     with pytest.raises(ValueError) as err:
-        _resolve(spark, ["123", "abcdefg"])
-    assert "123" in str(err.value) and "abcdefg" in str(err.value)
+        _resolve(spark, ["5300108", bad, "1100205"])
+    assert bad in str(err.value) and "1100205" not in str(err.value)
 
 
-def test_batches_are_fixed_size_and_the_last_is_short(spark):
-    rows = B.selection(spark, ["1", "2", "3", "4", "5"])
-    clean = clean_codes(all_selection_rows(rows))
-    out = assign_batches(clean, clean.limit(0).select("arquivo"), 2)
-    got = sorted((r["id_municipio"], r["lote"]) for r in out.collect())
-    assert got == [("1", 1), ("2", 1), ("3", 2), ("4", 2), ("5", 3)]
+@pytest.mark.parametrize("count, size", [(6, 3), (7, 3), (2, 9)])
+def test_batches_follow_the_order_of_the_file(spark, count, size):
+    codes = [str(9_000_000 - 37 * i) for i in range(count)]
+    clean = clean_codes(all_selection_rows(B.selection(spark, codes)))
+    found = {r["id_municipio"]: r["lote"] for r in assign_batches(clean, clean.limit(0).select("arquivo"), size).collect()}
+    assert found == {code: 1 + i // size for i, code in enumerate(codes)}
 
 
 def test_padding_and_blanks_with_batch_size_one(spark):
@@ -79,9 +80,10 @@ def test_inline_list_only_when_the_file_is_absent(spark):
 
 
 def test_modes_and_batch_size_are_checked():
-    assert normalize_mode(" STRICT ") == "strict"
-    with pytest.raises(ValueError):
-        normalize_mode("talvez")
+    assert [normalize_mode(m) for m in (" STRICT ", "Off", "warning\n")] == ["strict", "off", "warning"]
+    for unknown in ("stric", "on", ""):
+        with pytest.raises(ValueError):
+            normalize_mode(unknown)
     with pytest.raises(ValueError):
         check_batch_size(0)
 

@@ -217,9 +217,9 @@ def links_between_groups(sets: DataFrame) -> DataFrame:
     needs = sets.groupBy("owner").agg(F.min(F.ceil(F.size("tokens") * PERCENT / 100)).alias("least"),
                                       F.sum(F.size("tokens")).alias("n"), F.count("*").alias("members"))
     total = needs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    busy = overlaps(sets.select("owner", "tokens"), group_tokens, int(total)).join(needs, "owner").filter(
-        "shared >= least").select("owner", "members")
-    left = written(sets.join(busy, "owner"), "overlapping-groups")
+    busy = written(overlaps(sets.select("owner", "tokens"), group_tokens, int(total)).join(needs, "owner").filter(
+        "shared >= least").select("owner", "members"), "busy-groups")
+    left = written(sieved(sets, busy, "owner").join(busy, "owner"), "overlapping-groups")
 
     # Tokens of one group only come first, then rare ones. If a token is the first that two sets
     # share, they share no more than `rest`, the tokens from there on: late tokens open nothing.

@@ -4,8 +4,9 @@ The q-gram lemma: a passage of m characters that occurs with at most k edits
 shares at least m + 1 - q(k + 1) of its q-grams with that place, on diagonals
 that are at most k apart. Shared q-grams are therefore counted in overlapping
 bands of diagonals; bands that reach the bound are verified by an alignment
-within the band. Benchmark items are cut into overlapping pieces, so that a
-part of an item is found as well.
+within the band. Benchmark items are cut into closely overlapping pieces, so
+that an excerpt is found wherever it starts in its item: every one of EXCERPT
+words, and every one that is as long as a piece.
 
 Benchmark texts are a query set: they are sent to the executors in blocks of
 bounded size, and the documents are never shuffled.
@@ -19,7 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
-PIECE = 80
+PIECE = 64
+#: Characters from the start of one piece to the next: at most half of them are missing from an
+#: excerpt as long as a piece, which the allowed edits cover.
+STEP = 8
+#: So many words in a row make an excerpt, also if they are shorter than a piece.
+EXCERPT = 13
 #: Allowed edits for each character of a piece.
 EDIT_RATE = 0.075
 SPACE = 32
@@ -57,6 +63,19 @@ def gram_hashes(chars: np.ndarray) -> np.ndarray:
     return h
 
 
+def cuts(chars: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each piece of a folded item; items under 2 Q characters have none."""
+    if len(chars) < 2 * Q:
+        return []
+    last = max(len(chars) - PIECE, 0)
+    found = {(start, min(start + PIECE, len(chars))) for start in [*range(0, last, STEP), last]}
+    gaps = np.concatenate([[-1], np.flatnonzero(chars == SPACE), [len(chars)]])
+    gaps = gaps[np.append(np.diff(gaps) > 1, True)]
+    starts, ends = gaps[:-EXCERPT] + 1, gaps[EXCERPT:]
+    short = ends - starts < PIECE
+    return sorted(found.union(zip(starts[short].tolist(), ends[short].tolist())))
+
+
 class PassageIndex:
     """The q-grams of benchmark pieces, with the piece and offset of each."""
 
@@ -64,9 +83,8 @@ class PassageIndex:
         self.ids, self.pieces, self.owners = [i for i, _ in items], [], []
         for n, (_, text) in enumerate(items):
             chars = folded(text or "")[0]
-            last = max(len(chars) - PIECE, 0)
-            for start in [*range(0, last, PIECE // 2), last] if len(chars) >= 2 * Q else []:
-                self.pieces.append(chars[start:start + PIECE])
+            for start, end in cuts(chars):
+                self.pieces.append(chars[start:end])
                 self.owners.append(n)
         self.budgets = np.array([int(len(p) * EDIT_RATE) for p in self.pieces], np.int64)
         self.needed = np.array([len(p) + 1 - Q * (k + 1) for p, k in zip(self.pieces, self.budgets)], np.int64)
@@ -77,9 +95,12 @@ class PassageIndex:
         self.piece = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])[order]
         self.offset = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(h)) for h in hashes)])[order]
         self.bits = max(16, int(np.ceil(np.log2(len(grams) + 1))) + 4)
-        self.known = np.zeros(1 << self.bits, bool)
-        self.known[self._slots(self.grams)] = True
-        self.least = int(self.needed.min()) if len(self.pieces) else 0
+        # Short pieces need fewer shared q-grams; counted apart, they don't lower the bound for all others.
+        usual = PIECE + 1 - Q * (int(PIECE * EDIT_RATE) + 1)
+        self.known, self.least = np.zeros(1 << self.bits, np.uint8), {}
+        for mark, group in ((1, self.needed >= usual), (2, self.needed < usual)):
+            self.known[self._slots(self.grams[group[self.piece]])] |= mark
+            self.least[mark] = int(self.needed[group].min(initial=usual))
         self.band = int(self.budgets.max()) + 1 if len(self.pieces) else 1
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
@@ -87,17 +108,19 @@ class PassageIndex:
 
     def _dense(self, hashes: np.ndarray) -> np.ndarray:
         """Positions of known q-grams with enough others near them to make up a piece."""
-        hit = self.known[self._slots(hashes)]
-        reach = PIECE + self.band
-        total = np.concatenate([[0], np.cumsum(hit)])
-        ends = np.minimum(np.arange(len(hit)) + reach, len(hit))
-        full = np.flatnonzero(total[ends] - total[:-1] >= self.least)
-        if not len(full):
-            return full
-        cover = np.zeros(len(hit) + 1, np.int64)
-        np.add.at(cover, full, 1)
-        np.add.at(cover, ends[full], -1)
-        return np.flatnonzero(hit & (np.cumsum(cover[:-1]) > 0))
+        marks = self.known[self._slots(hashes)]
+        ends = np.minimum(np.arange(len(marks)) + PIECE + self.band, len(marks))
+        dense = np.zeros(len(marks), bool)
+        for mark, least in self.least.items():
+            hit = marks & mark > 0
+            total = np.concatenate([[0], np.cumsum(hit)])
+            full = np.flatnonzero(total[ends] - total[:-1] >= least)
+            if len(full):
+                cover = np.zeros(len(hit) + 1, np.int64)
+                np.add.at(cover, full, 1)
+                np.add.at(cover, ends[full], -1)
+                dense |= hit & (np.cumsum(cover[:-1]) > 0)
+        return np.flatnonzero(dense)
 
     def search(self, text: str) -> list[tuple[str, int, int, int]]:
         """(item, start, end, edits) of every passage found, in code points of the text."""
@@ -186,7 +209,7 @@ def passage_finder(spark, items: list[tuple[str, str]]):
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-               item_text: str = "text", block_chars: int = 4_000_000) -> DataFrame:
+               item_text: str = "text", block_chars: int = 1_000_000) -> DataFrame:
     """Each row as struct `record` with its `leaks`: item_id (as text), start, end and edits.
 
     Benchmark texts go out in blocks of about `block_chars` characters, each in

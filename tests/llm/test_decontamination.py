@@ -50,6 +50,18 @@ def test_no_place_within_the_budget_is_missed():
         assert bool(index.search(text)) == (near <= index.budgets[0])
 
 
+def test_excerpts_of_thirteen_words_are_found_from_every_offset():
+    before, after = prose(40), prose(40)
+    short = " ".join(w[:1 + i % 4] for i, w in enumerate(prose(60).split()))
+    for item in (prose(60), short):
+        index, words = PassageIndex([("7", item)]), item.split()
+        for at in range(len(words) - 12):
+            excerpt = " ".join(words[at:at + 13])
+            found = index.search(f"{before} {excerpt} {after}")
+            assert len(found) == 1 and found[0][1] < len(before) + len(excerpt) and found[0][2] > len(before) + 1
+    assert not index.search(f"{before} {' '.join(words[:6])} {after}")
+
+
 def test_leaks_in_documents(spark):
     clean = prose(200)
     texts = [clean, f"{clean} {ITEM} {clean}", ITEM.upper().replace(" ", ",\n"), ITEM[60:200], None, "", "é" * 50_000, ITEM + "\n" + clean + "\n" + ITEM]

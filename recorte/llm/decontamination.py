@@ -9,16 +9,19 @@ that an excerpt is found wherever it starts in its item: every one of EXCERPT
 words, and every one that is as long as a piece.
 
 Benchmark texts are a query set: they are sent to the executors in blocks of
-bounded size, and the documents are never shuffled.
+bounded size. One that needs several blocks is searched block by block, each in
+a pass of its own over the documents, so that no process holds more than one.
 """
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recorte.llm.work import written
+
 Q = 8
 PIECE = 64
 #: Characters from the start of one piece to the next: at most half of them are missing from an
@@ -197,7 +200,7 @@ def aligned(piece: np.ndarray, chars: np.ndarray, low: int, width: int, budget:
 
 
 def passage_finder(spark, items: list[tuple[str, str]]):
-    """A column function that lists the passages of these items in a text."""
+    """A column function that lists the passages of these items in a text, and the broadcast index it reads."""
     index = spark.sparkContext.broadcast(PassageIndex(items))
 
     @F.pandas_udf(LEAKS)
@@ -205,27 +208,41 @@ def passage_finder(spark, items: list[tuple[str, str]]):
         fields = ("item_id", "start", "end", "edits")
         return texts.map(lambda t: [dict(zip(fields, x)) for x in index.value.search(t)] if t else [])
 
-    return find
+    return find, index
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                item_text: str = "text", block_chars: int = 1_000_000) -> DataFrame:
     """Each row as struct `record` with its `leaks`: item_id (as text), start, end and edits.
 
-    Benchmark texts go out in blocks of about `block_chars` characters, each in
-    its own column function over the same scan. Case, punctuation and spacing
-    don't count. Items under 16 letters and digits, null texts and null items
-    have no passages; an empty benchmark finds nothing. Repeated items are
-    each reported, repeated documents get equal leaks.
+    Case, punctuation and spacing don't count. Items under 16 letters and
+    digits, null texts and null items have no passages; an empty benchmark finds
+    nothing. Repeated items are each reported, repeated documents get equal
+    leaks.
+
+    A benchmark of up to `block_chars` characters is searched when the result is
+    read. A larger one is searched at once, in blocks of about that size: the
+    leaks of a block are written, by digest of the text, before the next is built.
     """
-    items = benchmark.select(F.col(item_id).cast("string"), F.col(item_text)).filter(F.col(item_text).isNotNull())
-    total = items.agg(F.coalesce(F.sum(F.length(item_text)), F.lit(0))).first()[0]
-    blocks = max(1, -(-int(total) // block_chars))
-    found: list[Column] = []
-    for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == block).collect()
-        found.append(passage_finder(docs.sparkSession, [tuple(r) for r in part])(F.col(text)))
-    return docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("record"), F.concat(*found).alias("leaks"))
+    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("item")).filter("item IS NOT NULL")
+    total = items.agg(F.coalesce(F.sum(F.length("item")), F.lit(0))).first()[0]
+    record = F.struct(*[F.col(c) for c in docs.columns]).alias("record")
+    if total <= block_chars:
+        find, _ = passage_finder(docs.sparkSession, [tuple(r) for r in items.collect()])
+        return docs.select(record, find(F.col(text)).alias("leaks"))
+    block = F.pmod(F.xxhash64("id", "item"), F.lit(-(-int(total) // block_chars)))
+    digest = F.sha2(F.col(text).cast("binary"), 256).alias("digest")
+    parts: list[DataFrame] = []
+    for (number,) in sorted(items.select(block).distinct().collect()):
+        find, index = passage_finder(docs.sparkSession, [tuple(r) for r in items.filter(block == number).collect()])
+        some = F.filter(F.array(find(F.col(text))), lambda leaks: F.size(leaks) > 0)
+        found = docs.select(digest, F.lit(number).alias("block"), F.explode_outer(some).alias("leaks"))
+        parts.append(written(found.filter("leaks IS NOT NULL"), "benchmark-block"))
+        index.destroy()
+    of_blocks = F.array_sort(F.collect_set(F.struct("block", "leaks")))
+    leaks = reduce(DataFrame.union, parts).groupBy("digest").agg(F.flatten(of_blocks["leaks"]).alias("leaks"))
+    return docs.select(record, digest).join(leaks, "digest", "left").select(
+        "record", F.coalesce("leaks", F.array().cast(LEAKS)).alias("leaks"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **search) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from recorte.llm import decontamination
 from recorte.llm.decontamination import PIECE, PassageIndex, aligned, folded, with_leaks
 from tests.llm.builders import documents
 
@@ -76,6 +77,23 @@ def test_leaks_in_documents(spark):
     assert with_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_leaks_of_a_block_are_written_before_the_next_is_built(spark, monkeypatch):
+    steps = []
+
+    def noted(name):
+        step = getattr(decontamination, name)
+        monkeypatch.setattr(decontamination, name, lambda *args: steps.append(name) or step(*args))
+
+    noted("passage_finder")
+    noted("written")
+    items = [prose(20) for _ in range(6)]
+    bench = spark.createDataFrame([*enumerate(items), (0, items[0])], "item_id long, text string")
+    docs = documents(spark, [" ".join(items), " ".join(items), items[0], prose(50), None])
+    got = {r.record.doc_id: sorted(int(x.item_id) for x in r.leaks) for r in with_leaks(docs, bench, block_chars=300).collect()}
+    assert got == {0: [0, 0, 1, 2, 3, 4, 5], 1: [0, 0, 1, 2, 3, 4, 5], 2: [0, 0], 3: [], 4: []}
+    assert len(steps) > 2 and steps == ["passage_finder", "written"] * (len(steps) // 2)
+
+
 def test_folding_keeps_positions():
     chars, at = folded("  Ab--C\U0001F600 ß")
     assert "".join(map(chr, chars)) == " ab c\U0001F600 ß" or "".join(map(chr, chars)).strip() == "ab c\U0001F600 ß"

@@ -3,12 +3,15 @@
 The best segmentation of a word is found from left to right, and the best score
 of a prefix depends on that prefix alone. Distinct words are therefore put into
 a trie whose nodes keep this score, so words with a common beginning share the
-work, and the nodes where words end hold their token counts. Each task has a
+work, and the nodes where words end hold their token counts. White space is text
+like any other: spaces belong to the word they precede, and line feeds and tabs
+stand by themselves. Each task has a
 trie of its own, begun anew when it reaches a bound: memory stays bounded, and
 nothing is shuffled.
 """
 
 import math
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,7 +20,10 @@ from pyspark.sql import functions as F
 
 #: How much worse than the rarest piece a character outside the vocabulary scores.
 UNKNOWN = 10.0
+#: Stands for a space, and for the start of the text.
 WORD_START = "▁"
+#: No piece of the vocabulary reaches from one part into the next.
+PART = re.compile(f"{WORD_START}*[^{WORD_START}\n\t]+|{WORD_START}+|[\n\t]+")
 MISSING = object()
 
 
@@ -62,13 +68,17 @@ class ForwardTrie:
         self.best, self.tokens = [0.0], [0]
         self.counts: dict[str, int] = {}
 
+    def count_text(self, text: str) -> int:
+        """Tokens of a whole text, white space included; an empty one has none."""
+        return sum(map(self.count, PART.findall(WORD_START + text.replace(" ", WORD_START)))) if text else 0
+
     def count(self, word: str) -> int:
         """Tokens of the best segmentation; of equal ones, that with the shortest last piece."""
         known = self.counts.get(word)
         if known is None:
             if len(self.best) > self.max_nodes:
                 self.clear()
-            known = self.counts[word] = self._insert(WORD_START + word)
+            known = self.counts[word] = self._insert(word)
         return known
 
     def _insert(self, word: str) -> int:
@@ -96,9 +106,8 @@ class ForwardTrie:
 def token_counter(spark: SparkSession, scores: dict[str, float], max_nodes: int = 500_000):
     """A column function: the number of tokens of a text.
 
-    Words are split at white space and start with the word mark; characters
-    outside the vocabulary count as their bytes. Null and empty texts have no
-    tokens. A word of any length is counted whole. `scores` is broadcast: its
+    Spaces, line feeds and tabs count too; characters outside the vocabulary
+    count as their bytes. Null and empty texts have no tokens. A word of any length is counted whole. `scores` is broadcast: its
     size is that of the vocabulary.
     """
     shared = spark.sparkContext.broadcast(scores)
@@ -107,7 +116,7 @@ def token_counter(spark: SparkSession, scores: dict[str, float], max_nodes: int
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         trie = ForwardTrie(shared.value, max_nodes)
         for texts in batches:
-            yield texts.map(lambda t: sum(map(trie.count, t.split())) if t else 0).astype("int64")
+            yield texts.map(lambda t: trie.count_text(t) if t else 0).astype("int64")
 
     def count(text: Column) -> Column:
         return tokens(text)

@@ -28,22 +28,32 @@ def test_counts_are_those_of_the_best_segmentation():
     trie, tiny = ForwardTrie(scores), ForwardTrie(scores, max_nodes=20)
     for _ in range(400):
         word = "".join(rng.choice("abcé") for _ in range(rng.randint(1, 9)))
-        assert trie.count(word) in best_by_enumeration(WORD_START + word, scores)
+        word = WORD_START + word
+        assert trie.count(word) in best_by_enumeration(word, scores)
         assert tiny.count(word) == trie.count(word)
 
 
 def test_shared_prefixes_are_computed_once():
     trie = ForwardTrie(zipf_scores(PIECES))
     for word in ("abcab", "abcaa", "abc"):
-        trie.count(word)
+        trie.count(WORD_START + word)
     assert len(trie.best) == 1 + len(WORD_START + "abcab") + 1
 
 
+@pytest.mark.parametrize("text, tokens", [
+    ("ab", 1), ("ab ab", 2), ("ab\nab", 3), ("ab\n\n\tab", 5), ("\n\n", 3), ("ab     ab", 3), ("ab\n    ab", 4), ("ab ", 2),
+])
+def test_white_space_has_tokens(text, tokens):
+    trie = ForwardTrie(zipf_scores([WORD_START + "ab", "ab", WORD_START, WORD_START * 4, WORD_START * 3]))
+    assert trie.count_text(text) == tokens
+
+
 @pytest.mark.parametrize("scores", [zipf_scores(PIECES), {}])
 def test_documents(spark, scores):
     texts = [None, "", " \n", "ab ab", "a" * 100_000, "ab ab"]
     count = token_counter(spark, scores)
     got = [r[0] for r in documents(spark, texts).orderBy("doc_id").select(count(F.col("text"))).collect()]
     trie = ForwardTrie(scores)
-    assert got == [0, 0, 0, 2 * trie.count("ab"), trie.count("a" * 100_000), 2 * trie.count("ab")]
+    ab = trie.count(WORD_START + "ab")
+    assert got == [0, 0, trie.count(WORD_START * 2) + 1, 2 * ab, trie.count(WORD_START + "a" * 100_000), 2 * ab]
     assert documents(spark, texts).limit(0).select(count(F.col("text"))).count() == 0

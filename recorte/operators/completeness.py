@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Sequence
-from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +19,25 @@ from recorte.functions.labels import pipe_joined
 from recorte.functions.literals import array_literal
 from recorte.operators.selection import Selection
 
-class Completeness(StrEnum):
-    """What a run does about selected municipalities that have no rows."""
+#: What a run does about selected municipalities that have no rows: stop before the
+#: first cell that lacks one, warn about every such cell, or not look.
+MODES = ("strict", "warning", "off")
 
-    STRICT = "strict"
-    WARNING = "warning"
-    OFF = "off"
 
+class IncompleteExtract(RuntimeError):
+    """A cell or snapshot lacks selected municipalities, and the run is strict about it."""
 
-def normalize_mode(modo: str | None) -> str:
-    """The mode's plain name, whatever its case and outer spaces; `warning` if none is given."""
-    if modo is None:
-        return Completeness.WARNING.value
-    try:
-        return Completeness(str(modo).lower().strip()).value
-    except ValueError as unknown:
-        raise ValueError(f"unknown completeness mode {modo!r}; known are {', '.join(Completeness)}") from unknown
+
+class EmptySnapshot(RuntimeError):
+    """A registry snapshot has no row for the whole selection."""
+
+
+def policy(mode: str) -> str:
+    """One of `MODES`, however it is written: case and outer spaces don't matter."""
+    plain = mode.strip().lower()
+    if plain not in MODES:
+        raise ValueError(f"unknown completeness mode {mode!r}; known are {', '.join(MODES)}")
+    return plain
 
 
 def expected_cells(selection: Selection, labels: Sequence[str]) -> DataFrame:
@@ -70,5 +72,5 @@ def warn_incomplete(cells: Sequence[tuple[str, list[str]]]) -> None:
         warnings.warn(report, RuntimeWarning, stacklevel=3)
 
 
-def fail_incomplete(context: str, codes: Sequence[str]) -> RuntimeError:
-    return RuntimeError(gap_report(context, codes))
+def fail_incomplete(context: str, codes: Sequence[str]) -> IncompleteExtract:
+    return IncompleteExtract(gap_report(context, codes))

@@ -19,21 +19,32 @@ from recorte.sources.tables import SourceTables
 
 def coverage(source: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Distinct periods with no null part: period columns plus `periodo`."""
+    return sized_coverage(source, spec).drop("linhas_fonte")
+
+
+def sized_coverage(source: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The periods of `coverage`, each with the number of source rows it has (`linhas_fonte`)."""
     cols = spec.period_columns
-    out = source.select(*cols).filter(spec.has_period()).distinct()
-    return out.select(*cols, spec.period_label().alias("periodo"))
+    out = source.select(*cols).filter(spec.has_period()).groupBy(*cols).agg(F.count(F.lit(1)).alias("linhas_fonte"))
+    return out.select(*cols, spec.period_label().alias("periodo"), "linhas_fonte")
 
 
 def coverage_all(tables: SourceTables, specs=ALL_DATASETS) -> DataFrame:
     """`base, tipo, periodo, ano, mes, snapshot` for every dataset."""
+    return sized_coverage_all(tables, specs).drop("linhas_fonte")
+
+
+def sized_coverage_all(tables: SourceTables, specs=ALL_DATASETS) -> DataFrame:
+    """`coverage_all` with the source rows of each period (`linhas_fonte`)."""
     parts = []
     for spec in specs:
-        cov = coverage(tables.table(spec.table), spec)
+        cov = sized_coverage(tables.table(spec.table), spec)
         parts.append(cov.select(
             F.lit(spec.base).alias("base"), F.lit(spec.tipo).alias("tipo"), "periodo",
             (F.col("ano") if spec.period_kind in (YEAR, MONTH) else F.lit(None)).cast("int").alias("ano"),
             (F.col("mes") if spec.period_kind == MONTH else F.lit(None)).cast("int").alias("mes"),
             (F.col("data") if spec.period_kind == SNAPSHOT else F.lit(None)).cast("date").alias("snapshot"),
+            "linhas_fonte",
         ))
     out = parts[0]
     for p in parts[1:]:
@@ -82,18 +93,34 @@ class Periods:
     A period list is bounded by the calendar (years, months or snapshot
     dates), not by data volume; keeping it local lets every scan receive
     the periods as literals, which reach Parquet pushdown and partition
-    pruning.
+    pruning. `source_rows` holds each period's number of rows in the source.
     """
 
     spec: DatasetSpec
     labels: tuple[str, ...]
     values: tuple[tuple, ...]
+    source_rows: tuple[int, ...]
 
     def restrict(self, labels) -> "Periods":
         """The same periods limited to `labels`."""
         keep = set(labels)
-        pairs = [(lb, v) for lb, v in zip(self.labels, self.values) if lb in keep]
-        return Periods(self.spec, tuple(lb for lb, _ in pairs), tuple(v for _, v in pairs))
+        return self._at([i for i, label in enumerate(self.labels) if label in keep])
+
+    def _at(self, places: list[int]) -> "Periods":
+        return Periods(self.spec, *(tuple(part[i] for i in places)
+                                    for part in (self.labels, self.values, self.source_rows)))
+
+    def groups(self, most_rows: int) -> list["Periods"]:
+        """Consecutive periods with at most `most_rows` source rows together; a larger period stands alone."""
+        groups: list[list[int]] = []
+        held = 0
+        for i, rows in enumerate(self.source_rows):
+            if not groups or held + rows > most_rows:
+                groups.append([])
+                held = 0
+            groups[-1].append(i)
+            held += rows
+        return [self._at(places) for places in groups]
 
     def source_filter(self):
         """Predicate on the source's own period columns."""
@@ -110,7 +137,7 @@ class Periods:
 
 def selected_periods(tables: SourceTables, spec: DatasetSpec, bounds: PeriodBounds = PeriodBounds()) -> Periods:
     """Collect the bounded coverage; an empty result stops the run."""
-    cov = within_bounds(coverage(tables.table(spec.table), spec), spec, bounds)
+    cov = within_bounds(sized_coverage(tables.table(spec.table), spec), spec, bounds)
     rows = sorted(cov.collect(), key=lambda r: r["periodo"])
     if not rows:
         raise RuntimeError(f"no period selected for {spec.plan_label}")
@@ -119,13 +146,14 @@ def selected_periods(tables: SourceTables, spec: DatasetSpec, bounds: PeriodBoun
         spec,
         tuple(r["periodo"] for r in rows),
         tuple(tuple(r[c] for c in cols) for r in rows),
+        tuple(r["linhas_fonte"] for r in rows),
     )
 
 
 def periods_of_all(tables: SourceTables, specs=ALL_DATASETS, bounds: PeriodBounds = PeriodBounds(),
                    require: bool = True) -> dict[str, Periods]:
     """Every dataset's selected periods, gathered in a single Spark job."""
-    cov = coverage_all(tables, specs)
+    cov = sized_coverage_all(tables, specs)
     parts = None
     for spec in specs:
         part = within_bounds(cov.filter((cov.base == spec.base) & (cov.tipo == spec.tipo)), spec, bounds)
@@ -138,6 +166,7 @@ def periods_of_all(tables: SourceTables, specs=ALL_DATASETS, bounds: PeriodBound
             raise RuntimeError(f"no period selected for {spec.plan_label}")
         native = {YEAR: ("ano",), MONTH: ("ano", "mes"), SNAPSHOT: ("snapshot",)}[spec.period_kind]
         out[spec.key] = Periods(
-            spec, tuple(r["periodo"] for r in mine), tuple(tuple(r[c] for c in native) for r in mine)
+            spec, tuple(r["periodo"] for r in mine), tuple(tuple(r[c] for c in native) for r in mine),
+            tuple(r["linhas_fonte"] for r in mine),
         )
     return out

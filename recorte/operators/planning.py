@@ -1,71 +1,56 @@
 """Planning a run before extracting: work counts and bytes a scan would read.
 
-The byte estimate comes from Parquet footers. Every file of a source is
-opened in a Spark task, which reports each row group's compressed size and
-the min/max statistics of the period columns. A row group counts for a
-selected period when its statistics do not rule the period out (missing
-statistics rule nothing out). The period list is a literal array matched
-inside each row with `filter`, so no join against the row groups is needed,
-and all tables go through a single footer-reading pass.
-Per period, bytes are the row groups that may hold it; the total counts each
-row group once. A source that is not file-based has an unknown (null)
-estimate, and one unknown part makes a total unknown.
+Spark splits the files of a source into blocks. One aggregate over the period
+columns gives each block's rows and its smallest and largest period, through the
+hidden `_metadata` column, so any path that Spark can read will do. A block counts
+for a selected period when this range holds the period, as the Parquet reader
+skips what lies outside it; its bytes are its share of the file's rows.
+Per period, bytes are those of the blocks that may hold it; the total counts each
+block once. A source that is not file-based has an unknown (null) estimate, and
+one unknown part makes a total unknown.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recorte.functions.labels import gb_label
 from recorte.functions.literals import sql_literal, struct_array_sql
-from recorte.functions.parquet_files import filesystem_and_path
 from recorte.operators.coverage import Periods
-from recorte.sources.datasets import MONTH, SNAPSHOT, YEAR
-
-ROW_GROUP_SCHEMA = (
-    "fonte string, path string, row_group int, bytes bigint, "
-    "ano_min bigint, ano_max bigint, mes_min bigint, mes_max bigint, data_min date, data_max date"
-)
-
-
-def _stat(rg, name: str):
-    """(min, max) of a top-level column in a row group, or (None, None)."""
-    for i in range(rg.num_columns):
-        col = rg.column(i)
-        if col.path_in_schema == name and col.is_stats_set and col.statistics.has_min_max:
-            return col.statistics.min, col.statistics.max
-    return None, None
-
-
-def row_groups_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """`mapInPandas` body: footer facts of every row group of every `path`."""
-    import pyarrow.parquet as pq
-
-    for pdf in batches:
-        out = []
-        for fonte, path in zip(pdf["fonte"], pdf["path"]):
-            filesystem, p = filesystem_and_path(path)
-            with filesystem.open_input_file(p) as handle:
-                meta = pq.ParquetFile(handle).metadata
-            for i in range(meta.num_row_groups):
-                rg = meta.row_group(i)
-                size = sum(rg.column(j).total_compressed_size for j in range(rg.num_columns))
-                a0, a1 = _stat(rg, "ano")
-                m0, m1 = _stat(rg, "mes")
-                d0, d1 = _stat(rg, "data")
-                out.append((fonte, path, i, size, a0, a1, m0, m1, d0, d1))
-        yield pd.DataFrame(out, columns=[
-            "fonte", "path", "row_group", "bytes", "ano_min", "ano_max", "mes_min", "mes_max", "data_min", "data_max",
-        ])
+from recorte.sources.datasets import CNPJ, COMPANY_TABLE, MONTH, SNAPSHOT, TAX_TABLE, YEAR, DatasetSpec
+from recorte.sources.tables import SourceTables
+
+PERIOD_PARTS = {"ano": "bigint", "mes": "bigint", "data": "date"}
+
+
+def scanned_tables(spec: DatasetSpec) -> tuple[tuple[str, bool], ...]:
+    """The tables that a dataset's extraction reads, and whether they have its period columns."""
+    if spec.key == CNPJ.key:
+        return (spec.table, True), (COMPANY_TABLE, True), (TAX_TABLE, False)
+    return ((spec.table, True),)
+
+
+def file_blocks(source: DataFrame, fonte: str) -> DataFrame | None:
+    """`fonte, bytes` and the ranges of `ano, mes, data` in every block; null if the source has no files."""
+    parts = [F.col(c).cast(kind) if c in source.columns else F.lit(None).cast(kind) for c, kind in PERIOD_PARTS.items()]
+    place = "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_size"
+    try:
+        rows = source.select(*[F.col(c) for c in place], *[p.alias(c) for p, c in zip(parts, PERIOD_PARTS)])
+    except AnalysisException:
+        return None
+    ends = [end(c).alias(f"{c}_{name}") for c in PERIOD_PARTS for end, name in ((F.min, "min"), (F.max, "max"))]
+    blocks = rows.groupBy("file_path", "file_block_start", "file_size").agg(F.count(F.lit(1)).alias("n"), *ends)
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("file_path"))
+    return blocks.withColumn("bytes", F.col("file_size") * share).withColumn("fonte", F.lit(fonte)).drop(
+        "file_path", "file_block_start", "file_size", "n")
 
 
 def _between(x: Column, lo: str, hi: str) -> Column:
-    """True unless the row group's statistics rule `x` out (null x or stats: kept)."""
+    """True unless the block's range rules `x` out (null x or range: kept)."""
     return x.isNull() | ((F.col(lo).isNull() | (x >= F.col(lo))) & (F.col(hi).isNull() | (x <= F.col(hi))))
 
 
@@ -98,18 +83,18 @@ class ScannedSource:
 def scan_estimates_of(spark: SparkSession, sources: list[ScannedSource]) -> DataFrame:
     """`base, tipo, fonte, periodo, bytes_estimados`; a null `periodo` is the table's total.
 
-    All files of all tables go through one footer-reading pass. Each row
-    group is matched against its table's period list (a literal array chosen
-    by a CASE on the table), so no join is needed. A table with no files
+    Each block is matched against its table's period list (a literal array
+    chosen by a CASE on the table), so no join is needed. A table with no files
     gets a null total.
     """
-    files = [(s.fonte, f) for s in sources for f in s.frame.inputFiles()]
-    unknown = [s for s in sources if not any(fonte == s.fonte for fonte, _ in files)]
+    blocks = {s.fonte: file_blocks(s.frame, s.fonte) for s in sources}
+    unknown = [s for s in sources if blocks[s.fonte] is None]
+    known = [b for b in blocks.values() if b is not None]
     parts = []
-    if files:
-        paths = spark.createDataFrame(files, "fonte string, path string")
-        paths = paths.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism)))
-        groups = paths.mapInPandas(row_groups_of, ROW_GROUP_SCHEMA)
+    if known:
+        groups = known[0]
+        for more in known[1:]:
+            groups = groups.unionByName(more)
         cands = F.expr("CASE " + " ".join(
             f"WHEN fonte = {sql_literal(s.fonte)} THEN {_candidates_sql(s.periods, s.dated)}" for s in sources
         ) + " END")
@@ -122,8 +107,8 @@ def scan_estimates_of(spark: SparkSession, sources: list[ScannedSource]) -> Data
             "fonte", "bytes", F.transform(F.filter(cands, keep), lambda c: c["periodo"]).alias("periodos")
         ).filter(F.size("periodos") > 0)
         per_period = hits.select("fonte", "bytes", F.explode("periodos").alias("periodo")) \
-            .groupBy("fonte", "periodo").agg(F.sum("bytes").alias("bytes_estimados"))
-        totals = hits.groupBy("fonte").agg(F.sum("bytes").alias("bytes_estimados")) \
+            .groupBy("fonte", "periodo").agg(F.round(F.sum("bytes")).alias("bytes_estimados"))
+        totals = hits.groupBy("fonte").agg(F.round(F.sum("bytes")).alias("bytes_estimados")) \
             .select("fonte", F.lit(None).cast("string").alias("periodo"), "bytes_estimados")
         parts = [per_period.unionByName(totals)]
     labels = spark.createDataFrame(
@@ -141,6 +126,34 @@ def scan_estimates_of(spark: SparkSession, sources: list[ScannedSource]) -> Data
     )
 
 
+def scan_estimates(spark: SparkSession, tables: SourceTables, periods: dict[str, Periods],
+                   specs: tuple[DatasetSpec, ...]) -> DataFrame:
+    """`base, tipo, fonte, periodo, bytes_estimados, gb_estimados` per source table.
+
+    A null `periodo` row is the table's total. A table that is not file-based
+    gets a single total row with a null estimate.
+    """
+    sources = [
+        ScannedSource(spec.base, spec.tipo, table, tables.table(table), periods[spec.key], dated)
+        for spec in specs
+        for table, dated in scanned_tables(spec)
+    ]
+    return scan_estimates_of(spark, sources).withColumn("gb_estimados", gb_label("bytes_estimados"))
+
+
+def dataset_totals(estimates: DataFrame) -> dict[tuple[str, str], int | None]:
+    """Total bytes per dataset; null when any of its tables is unknown."""
+    rows = estimates.filter(F.col("periodo").isNull()).groupBy("base", "tipo").agg(
+        F.when(F.count("bytes_estimados") == F.count(F.lit(1)), F.sum("bytes_estimados")).alias("total")
+    ).collect()
+    return {(r["base"], r["tipo"]): r["total"] for r in rows}
+
+
+def estimated_total(tables: SourceTables, spec: DatasetSpec, periods: Periods) -> int | None:
+    """Bytes that one dataset's scans would read for the periods; null if unknown."""
+    return dataset_totals(scan_estimates(tables.spark, tables, {spec.key: periods}, (spec,))).get((spec.base, spec.tipo))
+
+
 def plan_frame(spark: SparkSession, datasets: list[tuple[str, list[str], bool, int | None]], n_lotes: int) -> DataFrame:
     """One plan row per dataset, from its label, its periods and its byte estimate.
 

@@ -6,6 +6,7 @@ one pass serves a single run's selection and a report over many files.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -98,20 +99,34 @@ class Selection:
 
     `batches` is a local relation of `id_municipio, pos, lote`; its size is
     the number of selected codes, which is known on the driver, so joins may
-    broadcast it. `codes` feeds literal `IN` filters that reach the scan.
+    broadcast it. `codes` feeds literal `IN` filters that reach the scan;
+    `lotes` holds the batch of each.
     """
 
     batches: DataFrame
     codes: tuple[str, ...]
-    n_lotes: int
-    tamanho: int
+    lotes: tuple[int, ...]
+
+    @property
+    def n_lotes(self) -> int:
+        """The highest batch number."""
+        return max(self.lotes)
 
     def batch_codes(self) -> dict[int, list[str]]:
         out: dict[int, list[str]] = {}
-        for i, code in enumerate(self.codes):
-            out.setdefault(i // self.tamanho + 1, []).append(code)
+        for code, lote in zip(self.codes, self.lotes):
+            out.setdefault(lote, []).append(code)
         return out
 
+    def only(self, lotes: Iterable[int]) -> Selection:
+        """The codes of some batches, under the same batch numbers."""
+        keep = set(lotes)
+        if keep >= set(self.lotes):
+            return self
+        left = [(c, lote) for c, lote in zip(self.codes, self.lotes) if lote in keep]
+        return Selection(self.batches.filter(F.col("lote").isin(sorted(keep))), tuple(c for c, _ in left),
+                         tuple(lote for _, lote in left))
+
 
 SELECTION_SCHEMA = T.StructType([
     T.StructField("id_municipio", T.StringType(), False),
@@ -148,7 +163,7 @@ def resolve_selection(
     codes = tuple(c for c, _ in found)
     rows_out = [(c, i + 1, i // size + 1) for i, c in enumerate(codes)]
     batches = spark.createDataFrame(rows_out, SELECTION_SCHEMA)
-    return Selection(batches, codes, (len(codes) - 1) // size + 1, size)
+    return Selection(batches, codes, tuple(lote for _, _, lote in rows_out))
 
 
 def _is_code(text: str) -> bool:

@@ -13,27 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recorte.functions.labels import gb_label
-from recorte.operators.coverage import Periods, periods_of_all
-from recorte.operators.planning import ScannedSource, plan_frame, scan_estimates_of
+from recorte.operators.coverage import periods_of_all
+from recorte.operators.planning import dataset_totals, plan_frame, scan_estimates
 from recorte.operators.selection import resolve_selection
 from recorte.plans.extraction import ExtractionConfig
 from recorte.plans.store import OutputStore
-from recorte.sources.datasets import (
-    ALL_DATASETS, CAGED, CNPJ, COMPANY_TABLE, RAIS_ESTABELECIMENTOS, RAIS_VINCULOS, SELECTION_TABLE, TAX_TABLE,
-    DatasetSpec,
-)
+from recorte.sources.datasets import ALL_DATASETS, CAGED, CNPJ, RAIS_ESTABELECIMENTOS, RAIS_VINCULOS, SELECTION_TABLE
 from recorte.sources.tables import SourceTables
 
-# Tables each extraction scans; the flag says whether the table carries the
-# dataset's period columns (the tax-regime table has no date).
-SCANNED_TABLES = {
-    RAIS_VINCULOS.key: ((RAIS_VINCULOS.table, True),),
-    RAIS_ESTABELECIMENTOS.key: ((RAIS_ESTABELECIMENTOS.table, True),),
-    CAGED.key: ((CAGED.table, True),),
-    CNPJ.key: ((CNPJ.table, True), (COMPANY_TABLE, True), (TAX_TABLE, False)),
-}
-
 # Plan tables and the datasets each one holds.
 PLAN_TABLES = (
     ("rais", (RAIS_VINCULOS, RAIS_ESTABELECIMENTOS)),
@@ -41,31 +28,6 @@ PLAN_TABLES = (
     ("cnpj", (CNPJ,)),
 )
 
-ESTIMATE_SCHEMA = "base string, tipo string, fonte string, periodo string, bytes_estimados bigint"
-
-
-def scan_estimates(spark: SparkSession, tables: SourceTables, periods: dict[str, Periods],
-                   specs=ALL_DATASETS) -> DataFrame:
-    """`base, tipo, fonte, periodo, bytes_estimados, gb_estimados` per source table.
-
-    A null `periodo` row is the table's total. A table that is not file-based
-    gets a single total row with a null estimate.
-    """
-    sources = [
-        ScannedSource(spec.base, spec.tipo, table, tables.table(table), periods[spec.key], dated)
-        for spec in specs
-        for table, dated in SCANNED_TABLES[spec.key]
-    ]
-    return scan_estimates_of(spark, sources).withColumn("gb_estimados", gb_label("bytes_estimados"))
-
-
-def dataset_totals(estimates: DataFrame) -> dict[tuple[str, str], int | None]:
-    """Total bytes per dataset; null when any of its tables is unknown."""
-    rows = estimates.filter(F.col("periodo").isNull()).groupBy("base", "tipo").agg(
-        F.when(F.count("bytes_estimados") == F.count(F.lit(1)), F.sum("bytes_estimados")).alias("total")
-    ).collect()
-    return {(r["base"], r["tipo"]): r["total"] for r in rows}
-
 
 def plan_run(spark: SparkSession, tables: SourceTables, store: OutputStore | None,
              cfg: ExtractionConfig = ExtractionConfig(), specs=ALL_DATASETS) -> DataFrame:

@@ -6,51 +6,61 @@ For one dataset the job
    held on the driver);
 2. finds the cells (period x batch) still to write: the whole grid when
    overwriting, otherwise the cells without a valid manifest entry;
-3. checks completeness of the pending cells with one aggregate over the
-   code and period columns only (`found_codes`);
-4. decides, in run order, which cells may be written: in `strict` mode the
-   cells before the first incomplete one; for the registry, a snapshot with
-   no row for the whole selection stops the run in every mode;
-5. writes all allowed cells with a single partitioned write (one scan of the
-   source, periods and codes pushed to Parquet);
-6. appends one manifest row per written cell with its row count and SHA-256,
-   both read back from the written files in Spark tasks;
-7. then raises the recorded failure, if any.
-
-Run order is batch then period for the annual and monthly datasets and
-snapshot then batch for the registry, so a failure leaves exactly the cells
-a sequential run would have written.
+3. goes through the periods in groups of bounded size. The cells of a group
+   are written with one partitioned write (one scan of the source, periods and
+   codes pushed to Parquet) and logged before the next group starts, so a run
+   that stops keeps every group it finished, and a restart writes the rest;
+4. learns which municipalities have rows while it writes, and warns about
+   those that have none.
+
+In `strict` mode the codes are looked up before the first write instead: only
+cells before the first incomplete one, in run order, are written, and then the
+run fails. Run order is batch then period for the annual and monthly datasets
+and snapshot then batch for the registry.
+
+The registry's rows are cut out of the establishments once per group. That slice
+tells which codes have rows, gives the roots by which companies and tax regimes
+are reduced, and is what they are joined to. A snapshot without any row for the
+selection stops the run in every mode; the snapshots before it are kept.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from datetime import datetime, timezone
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from recorte.operators.completeness import fail_incomplete, normalize_mode, warn_incomplete
+from recorte.functions.labels import gb_label
+from recorte.operators.completeness import EmptySnapshot, fail_incomplete, policy, warn_incomplete
 from recorte.operators.coverage import PeriodBounds, Periods, periods_of_all, selected_periods
 from recorte.operators.enrich import company_roots, enrich, reduce_companies, reduce_tax
 from recorte.operators.extract import present_codes, slice_with_batches
+from recorte.operators.grid import work_grid
+from recorte.operators.planning import estimated_total
 from recorte.operators.selection import DEFAULT_BATCH_SIZE, Selection, resolve_selection
-from recorte.plans.store import MANIFEST_COLUMNS, MANIFEST_SCHEMA, OutputStore, batch_fingerprint
-from recorte.sources.datasets import (
-    ALL_DATASETS, CNPJ, COMPANY_TABLE, SELECTION_TABLE, TAX_TABLE, DatasetSpec,
+from recorte.plans.store import (
+    MANIFEST_COLUMNS, Cell, OutputStore, StoredCell, batch_fingerprint, cell_fingerprints, codes_by_cell,
+    with_codes_observed,
 )
+from recorte.session import new_work_dir
+from recorte.sources.datasets import ALL_DATASETS, CNPJ, COMPANY_TABLE, SELECTION_TABLE, TAX_TABLE, DatasetSpec
 from recorte.sources.tables import SourceTables
 
-
 LOG = logging.getLogger("recorte.extraction")
 
 
 @dataclass(frozen=True)
 class ExtractionConfig:
-    """Job parameters (the selection file, batch size, bounds and policies)."""
+    """Job parameters (the selection file, batch size, bounds and policies).
+
+    `linhas_por_grupo` bounds the source rows of the periods that are written
+    together; a period with more stands alone. With `por_lote`, batches are taken
+    one after the other as well, for sources that are laid out by municipality.
+    """
 
     arquivo: str = "municipios.csv"
     inline: tuple[str, ...] = ()
@@ -58,32 +68,39 @@ class ExtractionConfig:
     bounds: PeriodBounds = field(default_factory=PeriodBounds)
     validacao_municipios: str = "warning"
     sobrescrever: bool = False
-    estimar_custo: bool = False
+    estimar_custo: bool = True
+    linhas_por_grupo: int = 500_000_000
+    por_lote: bool = False
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "validacao_municipios", policy(self.validacao_municipios))
 
 
 @dataclass
 class DatasetRun:
-    """What one dataset's run did."""
+    """What one dataset's run did; `written` is in run order."""
 
     spec: DatasetSpec
     run_id: str
-    pending: list[tuple[str, int]]
-    written: list[tuple[str, int]]
+    pending: list[Cell]
+    written: list[Cell]
     failure: Exception | None = None
 
 
 def extracted_rows(tables: SourceTables, spec: DatasetSpec, periods: Periods, selection: Selection) -> DataFrame:
     """The rows a dataset's extraction writes, labelled with `periodo, lote`."""
     sl = slice_with_batches(tables.table(spec.table), spec, periods, selection)
-    if spec.key != CNPJ.key:
-        return sl
-    roots = company_roots(sl)
+    return enriched_slice(tables, sl, periods) if spec.key == CNPJ.key else sl
+
+
+def enriched_slice(tables: SourceTables, registry_slice: DataFrame, periods: Periods) -> DataFrame:
+    """Registry rows with the attributes of their companies and tax regimes."""
+    roots = company_roots(registry_slice)
     companies = reduce_companies(tables.table(COMPANY_TABLE), roots, periods)
-    tax = reduce_tax(tables.table(TAX_TABLE), roots)
-    return enrich(sl, companies, tax)
+    return enrich(registry_slice, companies, reduce_tax(tables.table(TAX_TABLE), roots))
 
 
-def _run_order(spec: DatasetSpec, cell: tuple[str, int]):
+def _run_order(spec: DatasetSpec, cell: Cell) -> tuple:
     periodo, lote = cell
     return (periodo, lote) if spec.key == CNPJ.key else (lote, periodo)
 
@@ -93,6 +110,45 @@ def _context(spec: DatasetSpec, periodo: str, lote: int | None = None) -> str:
     return head if lote is None else f"{head} lote {lote:02d}"
 
 
+class _Gaps:
+    """Selected codes without rows, from the codes found in each cell."""
+
+    def __init__(self, spec: DatasetSpec, selection: Selection, mode: str, found: dict[Cell, set[str]]):
+        self.spec, self.selection, self.mode, self.found = spec, selection, mode, found
+        self.batches = selection.batch_codes()
+
+    def of_cell(self, cell: Cell) -> list[str]:
+        return sorted(set(self.batches[cell[1]]) - self.found.get(cell, set()))
+
+    def of_period(self, periodo: str) -> list[str]:
+        return sorted(set(self.selection.codes).difference(*(c for (p, _), c in self.found.items() if p == periodo)))
+
+    def as_text(self, codes: list[str]) -> str:
+        """Codes joined by '|'; always '' when checks are off."""
+        return "" if self.mode == "off" else "|".join(codes)
+
+    def before_failure(self, cells: list[Cell]) -> tuple[list[Cell], Exception | None]:
+        """The cells, in run order, up to the first that the run may not write, and why it may not."""
+        for i, (periodo, lote) in enumerate(cells):
+            if self.spec.key == CNPJ.key and (i == 0 or cells[i - 1][0] != periodo):
+                missing = self.of_period(periodo)
+                if len(missing) == len(self.selection.codes):
+                    return cells[:i], EmptySnapshot(f"snapshot {periodo} has no rows for the selection")
+                if missing and self.mode == "strict":
+                    return cells[:i], fail_incomplete(_context(self.spec, periodo), missing)
+            missing = self.of_cell((periodo, lote))
+            if missing and self.mode == "strict":
+                return cells[:i], fail_incomplete(_context(self.spec, periodo, lote), missing)
+        return cells, None
+
+    def warn(self, cells: list[Cell]) -> None:
+        if self.mode != "warning":
+            return
+        periods = sorted({p for p, _ in cells}) if self.spec.key == CNPJ.key else []
+        warn_incomplete([(_context(self.spec, p), self.of_period(p)) for p in periods])
+        warn_incomplete([(_context(self.spec, *cell), self.of_cell(cell)) for cell in cells])
+
+
 def extract_dataset(
     spark: SparkSession,
     tables: SourceTables,
@@ -102,169 +158,113 @@ def extract_dataset(
     cfg: ExtractionConfig = ExtractionConfig(),
     periods: Periods | None = None,
     run_id: str | None = None,
-    cells: set[tuple[str, int]] | None = None,
+    cells: set[Cell] | None = None,
 ) -> DatasetRun:
     """Extract one dataset into the store; see the module docstring for the steps.
 
     `cells`, when given, names the (period, batch) cells to (re)write,
     whatever the manifest says; other cells are left alone.
     """
-    mode = normalize_mode(cfg.validacao_municipios)
     periods = periods or selected_periods(tables, spec, cfg.bounds)
-    run_id = run_id or uuid.uuid4().hex
-    batches = selection.batch_codes()
-    fingerprints = {lote: batch_fingerprint(codes) for lote, codes in batches.items()}
-    grid = [(p, lote) for p in periods.labels for lote in sorted(batches)]
+    codes = {lote: batch_fingerprint(batch) for lote, batch in selection.batch_codes().items()}
+    grid = {(p, lote) for p in periods.labels for lote in codes}
     if cells is not None:
-        pending = sorted((c for c in grid if c in cells), key=lambda c: _run_order(spec, c))
-    else:
-        done = set() if cfg.sobrescrever else store.done_cells(spec, fingerprints)
-        pending = sorted((c for c in grid if c not in done), key=lambda c: _run_order(spec, c))
-    run = DatasetRun(spec, run_id, pending, [])
-    if not pending:
+        grid &= cells
+    elif not cfg.sobrescrever:
+        grid -= store.done_cells(spec, codes)
+    run = DatasetRun(spec, run_id or uuid.uuid4().hex, sorted(grid, key=lambda c: _run_order(spec, c)), [])
+    if not run.pending:
         return run
 
-    todo = periods.restrict(sorted({p for p, _ in pending}))
+    todo = periods.restrict({p for p, _ in run.pending})
     if cfg.estimar_custo:
-        _log_estimate(spark, tables, spec, todo)
-
-    # Completeness of the pending cells, per batch and (registry) per snapshot,
-    # from one aggregate of the codes present per cell.
-    check = mode != "off" or spec.key == CNPJ.key
-    cell_missing: dict[tuple[str, int], list[str]] = {}
-    period_missing: dict[str, list[str]] = {}
-    if check:
-        present: dict[tuple[str, int], set[str]] = {
-            (r["periodo"], r["lote"]): set(r["codigos"])
-            for r in present_codes(tables.table(spec.table), spec, todo, selection).collect()
-        }
-        for cell in pending:
-            cell_missing[cell] = sorted(set(batches[cell[1]]) - present.get(cell, set()))
-        if spec.key == CNPJ.key:
-            for periodo in todo.labels:
-                seen = set().union(*(codes for (p, _), codes in present.items() if p == periodo))
-                period_missing[periodo] = sorted(set(selection.codes) - seen)
-
-    allowed: list[tuple[str, int]] = []
-    warnings_due: list[tuple[str, list[str]]] = []
-    seen_periods: set[str] = set()
-    n_codes = len(selection.codes)
-    for cell in pending:
-        periodo, lote = cell
-        if spec.key == CNPJ.key and periodo not in seen_periods:
-            seen_periods.add(periodo)
-            snap_missing = period_missing.get(periodo, [])
-            if len(snap_missing) == n_codes:
-                run.failure = RuntimeError(f"snapshot {periodo} returned no rows for the selection")
-                break
-            if snap_missing and mode == "strict":
-                run.failure = fail_incomplete(_context(spec, periodo), snap_missing)
-                break
-            if snap_missing and mode == "warning":
-                warnings_due.append((_context(spec, periodo), snap_missing))
-        miss = cell_missing.get(cell, [])
-        if miss and mode == "strict":
-            run.failure = fail_incomplete(_context(spec, periodo, lote), miss)
+        LOG.info("%s: %d pending periods, estimate %s", spec.plan_label, len(todo.labels),
+                 spark.range(1).select(gb_label(F.lit(estimated_total(tables, spec, todo)).cast("long"))).first()[0])
+    allowed = run.pending
+    if cfg.validacao_municipios == "strict":
+        found = {(r["periodo"], r["lote"]): set(r["codigos"])
+                 for r in present_codes(tables.table(spec.table), spec, todo, selection).collect()}
+        allowed, run.failure = _Gaps(spec, selection, "strict", found).before_failure(allowed)
+
+    for group, cells_of_group in _groups(todo, allowed, cfg):
+        done, failure = _extract_group(tables, store, spec, selection, cfg.validacao_municipios, group, cells_of_group,
+                                       run.run_id, codes)
+        run.written += done
+        run.failure = failure or run.failure
+        if failure:
             break
-        if miss and mode == "warning":
-            warnings_due.append((_context(spec, periodo, lote), miss))
-        allowed.append(cell)
-    warn_incomplete(warnings_due)
-
-    if allowed:
-        _write_and_log(spark, tables, store, spec, selection, todo, allowed, mode,
-                       cell_missing, period_missing, fingerprints, run_id, check)
-        run.written = allowed
+    run.written.sort(key=lambda c: _run_order(spec, c))
     if run.failure is not None:
         raise run.failure
     return run
 
 
-def _log_estimate(spark: SparkSession, tables: SourceTables, spec: DatasetSpec, todo: Periods) -> None:
-    """Log the bytes the pending periods' scans would read, before reading them."""
-    from recorte.functions.labels import gb_label
-    from recorte.operators.planning import ScannedSource, scan_estimates_of
-    from recorte.plans.dry_run import SCANNED_TABLES
-
-    sources = [
-        ScannedSource(spec.base, spec.tipo, table, tables.table(table), todo, dated)
-        for table, dated in SCANNED_TABLES[spec.key]
-    ]
-    totals = scan_estimates_of(spark, sources).filter(F.col("periodo").isNull()).agg(
-        F.when(F.count("bytes_estimados") == F.count(F.lit(1)), F.sum("bytes_estimados")).alias("b")
-    ).select(gb_label("b").alias("gb")).first()
-    LOG.info("%s: %d pending periods, estimate %s", spec.plan_label, len(todo.labels), totals["gb"])
+def _groups(periods: Periods, cells: list[Cell], cfg: ExtractionConfig) -> Iterator[tuple[Periods, list[Cell]]]:
+    """The cells written together, with their periods."""
+    parts = [[c for c in cells if c[1] == lote] for lote in sorted({lote for _, lote in cells})] if cfg.por_lote else [cells]
+    for part in parts:
+        for group in periods.restrict({p for p, _ in part}).groups(cfg.linhas_por_grupo):
+            yield group, [c for c in part if c[0] in group.labels]
 
 
-def _missing_text(codes: list[str], mode: str) -> str:
-    """Codes joined by '|' in ascending order; always '' when checks are off."""
-    return "" if mode == "off" else "|".join(sorted(codes))
+def _only_cells(rows: DataFrame, cells: list[Cell]) -> DataFrame:
+    keep = rows.sparkSession.createDataFrame(sorted(cells), "periodo string, lote int")
+    return rows.join(F.broadcast(keep), ["periodo", "lote"], "left_semi")
 
 
-def _write_and_log(spark, tables, store, spec, selection, todo, allowed, mode,
-                   cell_missing, period_missing, fingerprints, run_id, checked) -> None:
-    allowed_periods = sorted({p for p, _ in allowed})
-    rows = extracted_rows(tables, spec, todo.restrict(allowed_periods), selection)
-    batches = selection.batch_codes()
-    # A cell has rows unless every code of its batch is missing; without a check, the rows tell.
-    if checked:
-        with_rows = {c for c in allowed if len(cell_missing.get(c, [])) < len(batches[c[1]])}
+def _extract_group(tables: SourceTables, store: OutputStore, spec: DatasetSpec, selection: Selection, mode: str,
+                   periods: Periods, cells: list[Cell], run_id: str,
+                   codes: dict[int, str]) -> tuple[list[Cell], Exception | None]:
+    """Write and log the cells of one group; returns those written and what stopped the run, if anything."""
+    failure = None
+    if spec.key == CNPJ.key:
+        rows, found = _observed_slice(tables, periods, selection)
+        gaps = _Gaps(spec, selection, mode, found)
+        cells, failure = gaps.before_failure(cells)
+        rows = enriched_slice(tables, _only_cells(rows, cells), periods)
+        written = store.write_cells(rows, spec) if cells else {}
     else:
-        with_rows = {tuple(r) for r in rows.select("periodo", "lote").distinct().collect()} & set(allowed)
-    if with_rows:
-        every_cell = {(p, lote) for p in allowed_periods for lote in batches}
-        if set(allowed) != every_cell:
-            keep = spark.createDataFrame(sorted(allowed), "periodo string, lote int")
-            rows = rows.join(F.broadcast(keep), ["periodo", "lote"], "left_semi")
-        store.write_cells(rows, spec)
-
-    digests = store.cell_digests(spec, sorted(with_rows))
-    now = datetime.now(timezone.utc)
-    entries = []
-    for periodo, lote in allowed:
-        linhas, sha = digests.get((periodo, lote), (0, None))
-        entries.append((
-            now, spec.base, spec.tipo, lote, periodo,
-            store.cell_dir(spec, periodo, lote) if linhas else None,
-            int(linhas), sha if linhas else None,
-            _missing_text(cell_missing.get((periodo, lote), []), mode),
-            _missing_text(period_missing.get(periodo, []), mode) if spec.key == CNPJ.key else None,
-            run_id, fingerprints[lote],
-        ))
-    store.empty_cells(spec, [(e[4], e[3]) for e in entries if e[6] == 0])
-    store.append_manifest(spark.createDataFrame(entries, MANIFEST_SCHEMA))
-
-
-def cell_fingerprints(rows: DataFrame) -> DataFrame:
-    """`periodo, lote, n, h`: row count and an order-independent hash of the rows.
-
-    The hash is the sum of a 64-bit hash of every row's columns, so equal
-    multisets of rows give equal results whatever their order or files. Hashing
-    skips nulls, so which columns are null is hashed as well.
-    """
-    data_cols = [c for c in rows.columns if c not in ("periodo", "lote")]
-    return rows.groupBy("periodo", "lote").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*data_cols, *[F.col(c).isNull() for c in data_cols]).cast("decimal(38,0)")).alias("h"),
-    )
-
-
-def changed_cells(
+        batches = selection.only({lote for _, lote in cells})
+        rows = extracted_rows(tables, spec, periods, batches)
+        if len(cells) < len(periods.labels) * len(set(batches.lotes)):
+            rows = _only_cells(rows, cells)
+        written = store.write_cells(rows, spec)
+        gaps = _Gaps(spec, selection, mode, written)
+    gaps.warn(cells)
+    held = store.describe_cells(spec, written, rows.schema)
+    store.empty_cells(spec, [c for c in cells if c not in held])
+    in_period = {p: gaps.as_text(gaps.of_period(p)) for p, _ in cells} if spec.key == CNPJ.key else None
+    if cells:
+        store.log_cells(spec, {c: held.get(c, StoredCell()) for c in cells}, run_id, codes,
+                        {c: gaps.as_text(gaps.of_cell(c)) for c in cells}, in_period)
+    return cells, failure
+
+
+def _observed_slice(tables: SourceTables, periods: Periods, selection: Selection) -> tuple[DataFrame, dict[Cell, set[str]]]:
+    """The selection's registry rows, written once for all that follows, and the codes found in each cell."""
+    seen = Observation()
+    rows = slice_with_batches(tables.table(CNPJ.table), CNPJ, periods, selection)
+    path = new_work_dir(tables.spark, "registry-slice")
+    with_codes_observed(rows, seen).write.parquet(path)
+    return tables.spark.read.schema(rows.schema).parquet(path), codes_by_cell(seen)
+
+
+def compare_with_store(
     spark: SparkSession, tables: SourceTables, store: OutputStore, spec: DatasetSpec,
     selection: Selection, periods: Periods,
-) -> set[tuple[str, int]]:
-    """Cells whose fresh extract differs from what the store holds.
+) -> DataFrame:
+    """Whether each cell's rows differ from a fresh extraction, without reading what is stored.
 
-    Both sides are reduced to one fingerprint row per cell before they meet,
-    so the comparison shuffles cells, not rows.
+    `periodo, lote, linhas_gravadas, linhas_atuais, reescrever` for every cell of
+    the grid. The source's rows are reduced to one fingerprint per cell and meet
+    the fingerprints in the manifest. A cell logged without one counts as changed.
     """
     fresh = cell_fingerprints(extracted_rows(tables, spec, periods, selection))
-    stored = cell_fingerprints(stored_extract(tables, store, spec, selection, periods))
-    diff = fresh.alias("f").join(stored.alias("s"), ["periodo", "lote"], "full_outer").filter(
-        ~F.coalesce(F.col("f.n"), F.lit(0)).eqNullSafe(F.coalesce(F.col("s.n"), F.lit(0)))
-        | ~F.col("f.h").eqNullSafe(F.col("s.h"))
-    )
-    return {(r["periodo"], r["lote"]) for r in diff.select("periodo", "lote").collect()}
+    grid = work_grid(spark, spec, periods.labels, selection.n_lotes).select("periodo", "lote")
+    both = grid.join(fresh, ["periodo", "lote"], "left").join(store.latest_entries(spec), ["periodo", "lote"], "left")
+    stored, now = F.coalesce("linhas", F.lit(0)), F.coalesce("n", F.lit(0))
+    return both.select("periodo", "lote", stored.cast("long").alias("linhas_gravadas"), now.cast("long").alias("linhas_atuais"),
+                       ((stored != now) | ~F.col("h").cast("string").eqNullSafe(F.col("hash_linhas"))).alias("reescrever"))
 
 
 def refresh_dataset(
@@ -278,10 +278,12 @@ def refresh_dataset(
     files and manifest entry. Afterwards the store equals a fresh extraction.
     """
     periods = periods or selected_periods(tables, spec, cfg.bounds)
-    grid = {(p, lote) for p in periods.labels for lote in range(1, selection.n_lotes + 1)}
-    unlogged = grid - store.done_cells(spec, {lote: batch_fingerprint(c) for lote, c in selection.batch_codes().items()})
-    todo = changed_cells(spark, tables, store, spec, selection, periods) | unlogged
-    return extract_dataset(spark, tables, store, spec, selection, cfg, periods, cells=todo & grid)
+    compared = compare_with_store(spark, tables, store, spec, selection, periods)
+    changed = {(r["periodo"], r["lote"]) for r in compared.filter("reescrever").collect()}
+    batches = selection.batch_codes()
+    done = store.done_cells(spec, {lote: batch_fingerprint(codes) for lote, codes in batches.items()})
+    unlogged = {(p, lote) for p in periods.labels for lote in batches} - done
+    return extract_dataset(spark, tables, store, spec, selection, cfg, periods, cells=changed | unlogged)
 
 
 @dataclass
@@ -313,8 +315,6 @@ def extract_all(
 def run_manifest(store: OutputStore, run_id: str | None = None) -> DataFrame:
     """Manifest rows (all, or one run's) with the public columns."""
     m = store.manifest()
-    if m is None:
-        m = store.spark.createDataFrame([], MANIFEST_SCHEMA)
     if run_id is not None:
         m = m.filter(F.col("run_id") == run_id)
     return m.select(*MANIFEST_COLUMNS)

@@ -14,21 +14,28 @@ a long month) is split across several files by adaptive rebalancing rather
 than forced through one writer task. The manifest is the commit record: a
 cell counts as done when its latest manifest row was written for the same
 batch codes and its files exist; a cell without rows has none.
+
+A manifest row also holds a digest of the cell's rows (`hash_linhas`), so that
+later runs can tell whether a cell is up to date without reading it. Digests of
+disjoint sets of rows add up to the digest of their union.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recorte.functions.parquet_files import footer_bytes, with_footer_facts
+from recorte.functions.literals import quoted
 from recorte.sources.datasets import DatasetSpec
 
+Cell = tuple[str, int]
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("timestamp_utc", T.TimestampType()),
     T.StructField("base", T.StringType()),
@@ -42,6 +49,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("municipios_faltantes_snapshot", T.StringType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("codigos_lote", T.StringType()),
+    T.StructField("hash_linhas", T.StringType()),
 ])
 MANIFEST_COLUMNS = tuple(f.name for f in MANIFEST_SCHEMA.fields[:10])
 
@@ -53,6 +61,47 @@ def batch_fingerprint(codes: Iterable[str]) -> str:
     return hashlib.sha256("|".join(sorted(codes)).encode("utf-8")).hexdigest()
 
 
+def cell_fingerprints(rows: DataFrame) -> DataFrame:
+    """`periodo, lote, n, h`: row count and an order-independent hash of the rows.
+
+    The hash is the sum of a 64-bit hash of every row's columns, so equal
+    multisets of rows give equal results whatever their order or files. Hashing
+    skips nulls, so which columns are null is hashed as well.
+    """
+    data_cols = [F.col(quoted(c)) for c in rows.columns if c not in ("periodo", "lote")]
+    return rows.groupBy("periodo", "lote").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*data_cols, *[c.isNull() for c in data_cols]).cast("decimal(38,0)")).alias("h"),
+    )
+
+
+def codes_by_cell(seen: Observation) -> dict[Cell, set[str]]:
+    """What `with_codes_observed` saw: each cell with rows, and the municipality codes in it."""
+    found: dict[Cell, set[str]] = {}
+    for r in seen.get.get("celulas") or []:
+        found.setdefault((r["periodo"], r["lote"]), set()).add(r["codigo"])
+    return {cell: codes - {None} for cell, codes in found.items()}
+
+
+def with_codes_observed(rows: DataFrame, seen: Observation) -> DataFrame:
+    """`rows`, noting in `seen` the municipality codes of each cell while they pass.
+
+    The sets that tasks send hold one entry per cell and code at most. A set
+    stays right if a task runs twice.
+    """
+    code = F.col("id_municipio").cast("string") if "id_municipio" in rows.columns else F.lit(None).cast("string")
+    return rows.observe(seen, F.collect_set(F.struct("periodo", "lote", code.alias("codigo"))).alias("celulas"))
+
+
+@dataclass(frozen=True)
+class StoredCell:
+    """What the manifest says about a cell's stored rows."""
+
+    linhas: int = 0
+    sha256: str | None = None
+    hash_linhas: str | None = None
+
+
 class OutputStore:
     """Paths and reads/writes of one project's output tree."""
 
@@ -60,6 +109,10 @@ class OutputStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _exists(self, path: str) -> bool:
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
     def processed(self, spec: DatasetSpec) -> str:
         return f"{self.root}/dados/processado/{spec.folder}"
 
@@ -75,15 +128,20 @@ class OutputStore:
         return f"dados/processado/{spec.folder}/periodo={periodo}/lote={int(lote)}"
 
     # -- data ---------------------------------------------------------------
-    def write_cells(self, df: DataFrame, spec: DatasetSpec) -> None:
-        """Replace the cells present in `df`; other cells are untouched."""
+    def write_cells(self, df: DataFrame, spec: DatasetSpec) -> dict[Cell, set[str]]:
+        """Replace the cells present in `df`; other cells are untouched.
+
+        Returns the cells written, with the municipality codes found in each.
+        """
+        seen = Observation()
         (
-            df.hint("rebalance", "periodo", "lote")
+            with_codes_observed(df.hint("rebalance", "periodo", "lote"), seen)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("periodo", "lote")
             .parquet(self.processed(spec))
         )
+        return codes_by_cell(seen)
 
     def empty_cells(self, spec: DatasetSpec, cells: Iterable[tuple[str, int]]) -> None:
         """Remove the rows that cells now written without any held before.
@@ -101,10 +159,9 @@ class OutputStore:
 
     def read_cells(self, spec: DatasetSpec, schema: T.StructType) -> DataFrame:
         """Stored rows with `periodo` as text and `lote` as int, in schema order."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.processed(spec))
-        except AnalysisException:
+        if not self._exists(self.processed(spec)):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.processed(spec))
 
     def stored_files(self, spec: DatasetSpec, cells: list[tuple[str, int]] | None = None) -> DataFrame:
         """`periodo, lote, path` of stored data files (names only, no bytes read).
@@ -112,16 +169,15 @@ class OutputStore:
         With `cells`, only the files of those cells are returned; cells without
         a folder have none.
         """
-        try:
-            listing = (
-                self.spark.read.format("binaryFile")
-                .option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", "*.parquet")
-                .load(self.processed(spec))
-                .select("path")
-            )
-        except AnalysisException:
+        if not self._exists(self.processed(spec)):
             return self.spark.createDataFrame([], "periodo string, lote int, path string")
+        listing = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(self.processed(spec))
+            .select("path")
+        )
         files = listing.select(
             F.regexp_extract("path", _CELL_PATH, 1).alias("periodo"),
             F.regexp_extract("path", _CELL_PATH, 2).try_cast("int").alias("lote"),
@@ -132,40 +188,64 @@ class OutputStore:
         wanted = self.spark.createDataFrame(cells, "periodo string, lote int")
         return files.join(F.broadcast(wanted), ["periodo", "lote"], "left_semi")
 
-    def cell_digests(self, spec: DatasetSpec, cells: list[tuple[str, int]]) -> dict[tuple[str, int], tuple[int, str]]:
-        """`(rows, sha256)` of each stored cell among `cells`, from its files.
+    def describe_cells(self, spec: DatasetSpec, cells: Iterable[Cell], schema: T.StructType) -> dict[Cell, StoredCell]:
+        """Row count, checksum and digest of stored cells, all of which must have files.
 
-        Spark reads and hashes the files and returns one row per cell. A cell
-        kept in one file carries that file's digest; a cell split over several
-        files carries the digest of its sorted `<file name> <digest>` lines.
+        A cell kept in one file carries that file's SHA-256; a cell split over
+        several files carries the SHA-256 of its sorted `<file name> <digest>` lines.
         """
+        cells = sorted(cells)
         if not cells:
             return {}
+        root = self.processed(spec)
+        folders = [f"{root}/periodo={p}" for p in sorted({p for p, _ in cells})]
+        wanted = F.col("lote").isin(sorted({lote for _, lote in cells}))
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*folders).filter(wanted)
         files = (
-            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-            .load([f"{self.root}/{self.cell_dir(spec, *cell)}" for cell in cells])
+            self.spark.read.format("binaryFile").option("basePath", root).option("pathGlobFilter", "*.parquet")
+            .load(folders).filter(wanted)
+            .select(F.regexp_extract("path", _CELL_PATH, 1).alias("periodo"), F.col("lote").cast("int").alias("lote"),
+                    F.regexp_extract("path", r"[^/]+$", 0).alias("nome"), F.sha2("content", 256).alias("sha256"))
         )
-        facts = with_footer_facts(files.select(
-            F.regexp_extract("path", _CELL_PATH, 1).alias("periodo"),
-            F.regexp_extract("path", _CELL_PATH, 2).cast("int").alias("lote"),
-            F.regexp_extract("path", r"[^/]+$", 0).alias("nome"),
-            F.sha2("content", 256).alias("sha256"), footer_bytes(F.col("content")).alias("rodape")), "rodape")
         lines = F.array_sort(F.collect_list(F.concat_ws(" ", "nome", "sha256")))
-        per_cell = facts.groupBy("periodo", "lote").agg(
-            F.sum("linhas").alias("linhas"),
+        digests = files.groupBy("periodo", "lote").agg(
             F.when(F.count("*") == 1, F.first("sha256")).otherwise(F.sha2(F.array_join(lines, "\n"), 256)).alias("sha256"))
-        return {(r["periodo"], r["lote"]): (r["linhas"], r["sha256"]) for r in per_cell.collect()}
+        described = cell_fingerprints(rows).join(digests, ["periodo", "lote"]).collect()
+        found = {(r["periodo"], r["lote"]): StoredCell(r["n"], r["sha256"], str(r["h"])) for r in described}
+        return {cell: found[cell] for cell in cells}
 
     # -- manifest -------------------------------------------------------------
-    def manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
-            return None
+    def manifest(self) -> DataFrame:
+        """Every row logged so far; none in a new store."""
+        if not self._exists(self.manifest_path):
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
-    def append_manifest(self, rows: DataFrame) -> None:
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in MANIFEST_SCHEMA.fields]) \
-            .coalesce(1).write.mode("append").parquet(self.manifest_path)
+    def log_cells(self, spec: DatasetSpec, cells: dict[Cell, StoredCell], run_id: str, codes: dict[int, str | None],
+                  missing: dict[Cell, str] | None = None, missing_in_period: dict[str, str] | None = None) -> None:
+        """Append a manifest row for each cell; this commits it.
+
+        `codes` has each batch's `batch_fingerprint`, `missing` the codes without
+        rows as text.
+        """
+        now = datetime.now(timezone.utc)
+        rows = [
+            (now, spec.base, spec.tipo, lote, periodo, self.cell_dir(spec, periodo, lote) if held.linhas else None,
+             held.linhas, held.sha256, (missing or {}).get((periodo, lote), ""),
+             None if missing_in_period is None else missing_in_period.get(periodo, ""),
+             run_id, codes.get(lote), held.hash_linhas)
+            for (periodo, lote), held in cells.items()
+        ]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def latest_entries(self, spec: DatasetSpec) -> DataFrame:
+        """`periodo, lote, linhas, codigos_lote, hash_linhas` of each cell's latest manifest row."""
+        facts = ("linhas", "codigos_lote", "hash_linhas")
+        return (
+            self.manifest().filter((F.col("base") == spec.base) & (F.col("tipo") == spec.tipo))
+            .groupBy("periodo", "lote").agg(F.max_by(F.struct(*facts), "timestamp_utc").alias("ultimo"))
+            .select("periodo", "lote", *[F.col(f"ultimo.{c}").alias(c) for c in facts])
+        )
 
     def done_cells(self, spec: DatasetSpec, fingerprints: dict[int, str]) -> set[tuple[str, int]]:
         """Cells whose latest manifest row matches the batch codes and whose data exists.
@@ -173,16 +253,7 @@ class OutputStore:
         Both inputs are control-sized (one row per cell), so they are
         gathered on the driver.
         """
-        m = self.manifest()
-        if m is None:
-            return set()
-        latest = (
-            m.filter((F.col("base") == spec.base) & (F.col("tipo") == spec.tipo))
-            .groupBy("periodo", "lote")
-            .agg(F.max_by(F.struct("linhas", "codigos_lote"), "timestamp_utc").alias("ultimo"))
-            .select("periodo", "lote", "ultimo.linhas", "ultimo.codigos_lote")
-            .collect()
-        )
+        latest = self.latest_entries(spec).collect()
         if not latest:
             return set()
         current = [r for r in latest if fingerprints.get(r["lote"]) == r["codigos_lote"]]

@@ -8,11 +8,15 @@ The result is read back from the written partitions (or the manifest).
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recorte.operators.coverage import PeriodBounds, selected_periods
-from recorte.operators.selection import resolve_selection
+from recorte.operators.completeness import IncompleteExtract
+from recorte.operators.coverage import PeriodBounds, Periods, selected_periods
+from recorte.operators.grid import work_grid
+from recorte.operators.selection import Selection, resolve_selection
 from recorte.plans.extraction import (
     ExtractionConfig, extract_all, extract_dataset, run_manifest, stored_extract,
 )
@@ -84,11 +88,9 @@ def extract_all_datasets(spark: SparkSession, source_dir: str, arquivo: str = "m
 
 
 def cell_history(spark: SparkSession, tables: SourceTables, store: OutputStore, spec: DatasetSpec,
-                 selection, periods) -> DataFrame:
+                 selection: Selection, periods: Periods) -> DataFrame:
     """Per grid cell: rows stored now (`linhas`) and manifest rows ever written (`escritas`)."""
-    grid = spark.createDataFrame(
-        [(p, lote) for p in periods.labels for lote in range(1, selection.n_lotes + 1)], "periodo string, lote int"
-    )
+    grid = work_grid(spark, spec, periods.labels, selection.n_lotes).select("periodo", "lote")
     stored = stored_extract(tables, store, spec, selection, periods).groupBy("periodo", "lote").agg(
         F.count(F.lit(1)).alias("linhas")
     )
@@ -117,12 +119,15 @@ def overwrite_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def strict_mode_partial_run(spark: SparkSession, source_dir: str, arquivo: str = "municipios.csv") -> DataFrame:
-    """Movements in strict mode: cells written, in run order, before the first incomplete one."""
+    """Movements in strict mode: cells written, in run order, before the first incomplete one.
+
+    The incomplete cell that stopped the run, and its missing codes, are named in a warning.
+    """
     root = new_work_dir(spark, "strict")
     try:
         run_dataset(spark, source_dir, CAGED, ExtractionConfig(arquivo=arquivo, validacao_municipios="strict"), root)
-    except RuntimeError:
-        pass
+    except IncompleteExtract as stop:
+        warnings.warn(f"strict run stopped: {stop}", RuntimeWarning, stacklevel=2)
     store = OutputStore(spark, root)
     return run_manifest(store).select("periodo", "lote", "linhas")
 

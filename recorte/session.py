@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast of small join sides, skew splitting, partition coalescing) and
@@ -76,3 +76,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return f"{base.rstrip('/')}/recorte-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of `df`, written once to a work folder and read back, for use in several steps."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

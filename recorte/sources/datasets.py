@@ -101,10 +101,3 @@ TAX_COLUMNS = (
     "opcao_simples", "data_opcao_simples", "data_exclusao_simples",
     "opcao_mei", "data_opcao_mei", "data_exclusao_mei",
 )
-
-
-def spec_by_key(key: str) -> DatasetSpec:
-    for spec in ALL_DATASETS:
-        if spec.key == key:
-            return spec
-    raise KeyError(key)

@@ -38,7 +38,3 @@ class SourceTables:
 
     def with_table(self, name: str, df: DataFrame) -> "SourceTables":
         return SourceTables(self.spark, self.location, {**self.overrides, name: df})
-
-    def input_files(self, name: str) -> list[str]:
-        """Files backing a table (listing metadata only)."""
-        return self.table(name).inputFiles()

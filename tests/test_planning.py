@@ -1,10 +1,9 @@
-"""Plan counts, size labels and the footer-based byte estimate."""
+"""Plan counts, size labels and the byte estimate."""
 
 from __future__ import annotations
 
 import os
 
-import pyarrow.parquet as pq
 import pytest
 
 from recorte.functions.labels import gb_label
@@ -31,9 +30,7 @@ def test_plan_counts_and_estimate(spark, sf001, workdir):
     assert cnpj["consultas_bigquery"] == cnpj["itens_temporais"]
 
     def size(name):
-        meta = pq.ParquetFile(os.path.join(sf001, f"{name}.parquet")).metadata
-        return sum(meta.row_group(i).column(j).total_compressed_size
-                   for i in range(meta.num_row_groups) for j in range(meta.row_group(i).num_columns))
+        return os.path.getsize(os.path.join(sf001, f"{name}.parquet"))
 
     assert plan["RAIS vinculos"]["bytes_estimados"] == size("rais_vinculos")
     assert cnpj["bytes_estimados"] == size("cnpj_estabelecimentos") + size("cnpj_empresas") + size("cnpj_simples")

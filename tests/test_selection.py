@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from recorte.operators.completeness import normalize_mode
+from recorte.plans.extraction import ExtractionConfig
 from recorte.operators.selection import (
     assign_batches, check_batch_size, clean_codes, reject_codes, resolve_selection,
 )
@@ -80,10 +80,11 @@ def test_inline_list_only_when_the_file_is_absent(spark):
 
 
 def test_modes_and_batch_size_are_checked():
-    assert [normalize_mode(m) for m in (" STRICT ", "Off", "warning\n")] == ["strict", "off", "warning"]
+    modes = [ExtractionConfig(validacao_municipios=m).validacao_municipios for m in (" STRICT ", "Off", "warning\n")]
+    assert modes == ["strict", "off", "warning"]
     for unknown in ("stric", "on", ""):
         with pytest.raises(ValueError):
-            normalize_mode(unknown)
+            ExtractionConfig(validacao_municipios=unknown)
     with pytest.raises(ValueError):
         check_batch_size(0)
 

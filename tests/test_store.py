@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from recorte.operators.selection import resolve_selection
-from recorte.plans.extraction import ExtractionConfig, cell_fingerprints, extract_dataset, refresh_dataset, run_manifest
-from recorte.plans.store import OutputStore
+from recorte.plans.extraction import ExtractionConfig, extract_dataset, refresh_dataset, run_manifest
+from recorte.plans.store import OutputStore, cell_fingerprints
 from recorte.plans.validation import validate_tree
 from recorte.queries.extraction import extract_annual_links
 from recorte.sources.datasets import CAGED, RAIS_VINCULOS

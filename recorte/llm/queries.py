@@ -11,8 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recorte.llm import decontamination, jaccard, line_rules, mixing, quality, repeats, secrets, sharding, token_counts
-from recorte.llm.work import word_count
+from recorte.functions.literals import array_literal
+from recorte.llm import (
+    decontamination, inner_products, jaccard, line_rules, mixing, quality, repeats, secrets, sharding, token_counts, whitening,
+)
+from recorte.llm.work import word_count, written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +104,36 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = F.octet_length("kept").cast("long")
     return docs.select(F.col("record.doc_id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _fixed_point(spark: SparkSession, folder: str, scale: int, shift: int = 0) -> tuple[DataFrame, int]:
+    """The usable embeddings as whole numbers (`id`, `vector`), and their number of components."""
+    usable, dims = whitening.usable_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    numbers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale) + shift)
+    return usable.select(F.col("vec_id").alias("id"), numbers.cast("array<bigint>").alias("vector")), dims
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product with every twentieth one, in steps of 1/64."""
+    vectors, dims = _fixed_point(spark, folder, 64)
+    return inner_products.largest_products(vectors, F.col("id") % 20 == 0, dims)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to eight whitened components of every embedding, in steps of 1/1024."""
+    vectors, dims = _fixed_point(spark, folder, 1024, shift=100_000)
+    vectors = written(vectors, "fixed-point")
+    model = whitening.fit(vectors, "vector", dims)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    white = written(model.apply(vectors, "vector"), "whitened")
+    n, sums = F.lit(model.rows).cast("long"), array_literal(int(s) for s in model.sums).cast("array<bigint>")
+    off = F.zip_with("vector", sums, lambda x, total: n * x - total)
+    shares = array_literal(float(v) for v in model.variances / model.total_variance).cast("array<double>")
+    return white.select(
+        "id", F.aggregate(off, F.lit(0).cast("long"), lambda total, x: total + x * x).alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened")).select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(white, len(model.variances))).alias("identity_error"))

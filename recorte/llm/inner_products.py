@@ -6,7 +6,7 @@ stripe is left out if even its longest vector, in the query's own direction, wou
 stay below. Within a stripe, vectors are turned so that their first coordinates
 hold most of their length (right singular vectors of the whole table). The product
 over these plus the lengths of what remains bounds the score; only pairs that may
-still enter the best are multiplied out, in whole numbers.
+still enter the best are summed up, and scored in whole numbers if they do.
 """
 
 from __future__ import annotations
@@ -36,9 +36,14 @@ def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.n
     return order[rank < k]
 
 
-def _search(dims: int, k: int, turn: np.ndarray):
-    head = max(1, dims // 4)
+def _leading(products: np.ndarray) -> tuple[np.ndarray, int]:
+    """Directions of falling length in a table, from its sum of squares, and how many hold three quarters of it."""
+    held, turn = np.linalg.eigh(products)
+    share = np.cumsum(held[::-1]) / max(held.sum(), 1e-300)
+    return turn[:, ::-1], int(np.searchsorted(share, 0.75)) + 1
 
+
+def _search(dims: int, k: int, turn: np.ndarray, head: int):
     def lengths(vectors: np.ndarray) -> np.ndarray:
         return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
@@ -46,31 +51,33 @@ def _search(dims: int, k: int, turn: np.ndarray):
         if not queries.num_rows or not stripe.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
         ids, q = queries.column("id").to_numpy(), matrix(queries.column("vector"), dims)
-        to_beat = queries.column("to_beat").to_numpy().astype(float)
+        # A further vector must score more than this, or as much under a smaller id.
+        beat, beat_id = queries.column("to_beat").to_numpy().astype(float), queries.column("to_beat_id").to_numpy().copy()
         others, v = stripe.column("id").to_numpy(), matrix(stripe.column("vector"), dims)
         falling = np.argsort(-stripe.column("length").to_numpy(), kind="stable")
         others, v = others[falling], v[falling]
         turned_q, turned_v = q @ turn, v @ turn
         rest_q, rest_v = lengths(turned_q[:, head:]), lengths(turned_v[:, head:])
-        # Bounds are rounded; true scores may lie this much above them.
+        # Sums of turned vectors are rounded; true scores lie no further from them than this.
         slack = 1e-9 * lengths(turned_q) * lengths(turned_v).max() + 1e-6
 
         row, vec, score = (np.zeros(0, np.int64) for _ in range(3))
         for at in range(0, len(others), STEP):
-            part = slice(at, at + STEP)
-            bound = turned_q[:, :head] @ turned_v[part, :head].T + np.outer(rest_q, rest_v[part])
-            open_row, open_vec = np.nonzero(bound >= (to_beat - slack)[:, None])
-            other = ids[open_row] != others[part][open_vec]
-            open_row, open_vec = open_row[other], open_vec[other] + at
-            exact = np.einsum("ij,ij->i", q[open_row], v[open_vec])
-            row, vec, score = (np.concatenate(pair) for pair in ((row, open_row), (vec, others[open_vec]), (score, exact)))
+            least = beat - slack
+            partial = turned_q[:, :head] @ turned_v[at:at + STEP, :head].T
+            i, j = np.nonzero(partial + np.outer(rest_q, rest_v[at:at + STEP]) >= least[:, None])
+            whole = partial[i, j] + np.einsum("ij,ij->i", turned_q[i, head:], turned_v[j + at, head:])
+            near = (whole >= least[i]) & (ids[i] != others[j + at])
+            i, j = i[near], j[near] + at
+            exact, other = np.einsum("ij,ij->i", q[i], v[j]), others[j]
+            better = (exact > beat[i]) | (exact == beat[i]) & (other < beat_id[i])
+            row, vec, score = (np.concatenate(pair) for pair in ((row, i[better]), (vec, other[better]), (score, exact[better])))
             keep = _best(row, vec, score, k)
             row, vec, score = row[keep], vec[keep], score[keep]
-            full = np.bincount(row, minlength=len(ids)) >= k
+            full = np.bincount(row, minlength=len(ids)) == k
             last = np.flatnonzero(np.append(np.diff(row) != 0, True))[:len(row)]
-            reached = np.full(len(ids), -np.inf)
-            reached[row[last]] = score[last]
-            to_beat = np.where(full, np.maximum(to_beat, reached), to_beat)
+            last = last[full[row[last]]]
+            beat[row[last]], beat_id[row[last]] = score[last], vec[last]
         return pa.table({"query_id": ids[row], "vec_id": vec, "score": score})
     return search
 
@@ -98,7 +105,7 @@ def largest_products(vectors: DataFrame, is_query, dims: int, k: int = 20) -> Da
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     as_double = measured.select(F.col("vector").cast("array<double>").alias("vector"))
     products = summed(as_double, "vector", dims, lambda block: block.T @ block).reshape(dims, dims)
-    turn = np.linalg.eigh(products)[1][:, ::-1]
+    turn, head = _leading(products)
 
     stripes = written(
         measured.repartitionByRange(ceil(rows / STRIPE), F.desc("length"), "id")
@@ -112,13 +119,16 @@ def largest_products(vectors: DataFrame, is_query, dims: int, k: int = 20) -> Da
         """The best of each pair of a block and a stripe."""
         left = queries.join(pairs.toDF("block", "stripe"), "block")
         right = stripes.join(pairs.toDF("block", "stripe"), "stripe")
-        return left.groupBy("block", "stripe").cogroup(right.groupBy("block", "stripe")).applyInArrow(_search(dims, k, turn), PAIRS)
+        return left.groupBy("block", "stripe").cogroup(right.groupBy("block", "stripe")).applyInArrow(_search(dims, k, turn, head), PAIRS)
 
     blocks = asked.select("block").distinct()
-    start = written(compared(asked.withColumn("to_beat", F.lit(float("-inf"))), blocks.withColumn("stripe", F.lit(first))), "first-products")
-    reached = start.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score").cast("double")).alias("reached"))
+    anything = F.lit(float("-inf")), F.lit(0).cast("long")
+    start = written(compared(asked.select("*", anything[0].alias("to_beat"), anything[1].alias("to_beat_id")),
+                             blocks.withColumn("stripe", F.lit(first))), "first-products")
+    reached = start.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min(F.struct("score", (-F.col("vec_id")).alias("id")))).alias("last"))
     asked = written(asked.join(reached, F.col("id") == F.col("query_id"), "left").select(
-        "id", "vector", "length", "block", F.coalesce("reached", F.lit(float("-inf"))).alias("to_beat")), "queries")
+        "id", "vector", "length", "block", F.coalesce(F.col("last.score").cast("double"), anything[0]).alias("to_beat"),
+        F.coalesce(-F.col("last.id"), anything[1]).alias("to_beat_id")), "queries")
     # The length from which on a vector may enter the best of some query in the block.
     needed = F.when(F.col("to_beat") <= 0, 0.0).otherwise(F.col("to_beat") / F.col("length") * (1 - 1e-9))
     reach = asked.groupBy("block").agg(F.min(F.coalesce(needed, F.lit(0.0))).alias("needed"))

@@ -109,7 +109,8 @@ class OutputStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
         hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
@@ -159,35 +160,55 @@ class OutputStore:
 
     def read_cells(self, spec: DatasetSpec, schema: T.StructType) -> DataFrame:
         """Stored rows with `periodo` as text and `lote` as int, in schema order."""
-        if not self._exists(self.processed(spec)):
+        if not self.exists(self.processed(spec)):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.processed(spec))
 
     def stored_files(self, spec: DatasetSpec, cells: list[tuple[str, int]] | None = None) -> DataFrame:
-        """`periodo, lote, path` of stored data files (names only, no bytes read).
+        """`periodo, lote, path, length` of stored data files (no bytes read).
 
         With `cells`, only the files of those cells are returned; cells without
         a folder have none.
         """
-        if not self._exists(self.processed(spec)):
-            return self.spark.createDataFrame([], "periodo string, lote int, path string")
+        if not self.exists(self.processed(spec)):
+            return self.spark.createDataFrame([], "periodo string, lote int, path string, length long")
         listing = (
             self.spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
             .load(self.processed(spec))
-            .select("path")
+            .select("path", "length")
         )
         files = listing.select(
             F.regexp_extract("path", _CELL_PATH, 1).alias("periodo"),
             F.regexp_extract("path", _CELL_PATH, 2).try_cast("int").alias("lote"),
-            "path",
+            "path", "length",
         ).filter(F.col("periodo") != "")
         if cells is None:
             return files
         wanted = self.spark.createDataFrame(cells, "periodo string, lote int")
         return files.join(F.broadcast(wanted), ["periodo", "lote"], "left_semi")
 
+    def cells_as_stored(self, spec: DatasetSpec, cells: Iterable[Cell], columns: T.StructType | None = None) -> DataFrame:
+        """The rows of stored cells with every column that their files have, or just `columns`, then `periodo, lote`."""
+        cells, root = sorted(cells), self.processed(spec)
+        folders = [folder for folder in (f"{root}/periodo={p}" for p in sorted({p for p, _ in cells})) if self.exists(folder)]
+        keys = [T.StructField("periodo", T.StringType()), T.StructField("lote", T.IntegerType())]
+        if not folders:
+            return self.spark.createDataFrame([], T.StructType([*(columns or []), *keys]))
+        reader = self.spark.read.option("basePath", root)
+        if columns is None:
+            columns = reader.option("mergeSchema", "true").parquet(*folders).drop("periodo", "lote").schema
+        rows = reader.schema(T.StructType([*columns, *keys])).parquet(*folders)
+        wanted = self.spark.createDataFrame(cells, "periodo string, lote int")
+        return rows.filter(F.col("lote").isin(sorted({n for _, n in cells}))).join(
+            F.broadcast(wanted), ["periodo", "lote"], "left_semi").select(*[f.name for f in [*columns, *keys]])
+
+    def row_counts(self, spec: DatasetSpec, cells: Iterable[Cell]) -> dict[Cell, int]:
+        """Rows stored in each of the cells that has any; only file footers are read."""
+        counts = self.cells_as_stored(spec, cells, T.StructType([])).groupBy("periodo", "lote").count().collect()
+        return {(r["periodo"], r["lote"]): r["count"] for r in counts}
+
     def describe_cells(self, spec: DatasetSpec, cells: Iterable[Cell], schema: T.StructType) -> dict[Cell, StoredCell]:
         """Row count, checksum and digest of stored cells, all of which must have files.
 
@@ -217,7 +238,7 @@ class OutputStore:
     # -- manifest -------------------------------------------------------------
     def manifest(self) -> DataFrame:
         """Every row logged so far; none in a new store."""
-        if not self._exists(self.manifest_path):
+        if not self.exists(self.manifest_path):
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 

@@ -1,24 +1,27 @@
 """Continuous extraction of hires and separations as their rows arrive.
 
-Rows are read with Structured Streaming from a folder (or file pattern) of
-Parquet files, in any order. Each micro-batch keeps rows with a selected
-code and both period parts, labels them with `periodo` (their own month,
-however late they were declared) and `lote` through a broadcast join with
-the selection, and appends them to `periodo=/lote=` partitions through the
-Parquet file sink. The sink's commit log and the query checkpoint make the
-output exactly-once: a restarted query resumes from its own progress record,
-and readers of the sink folder see only committed files.
+Rows are read with Structured Streaming from a table's folder of Parquet files,
+in any order. Each micro-batch keeps rows with a selected code and both period
+parts, labels them with `periodo` (their own month, however late they were
+declared) and `lote` through a broadcast join with the selection, and adds them to
+the cells of an output store. Its number is logged in the store's manifest, so a
+restarted query neither loses nor doubles rows, and batch jobs read, refresh and
+compact the same cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from recorte.functions.literals import column_in
 from recorte.operators.selection import Selection
+from recorte.plans.deliveries import deliver
+from recorte.plans.store import OutputStore
 from recorte.sources.datasets import CAGED
 
 
@@ -33,59 +36,37 @@ def labelled_movements(stream: DataFrame, selection: Selection) -> DataFrame:
 
 
 def start_movement_stream(
-    spark: SparkSession,
-    source: str,
+    folder: str,
     schema: T.StructType,
     selection: Selection,
-    sink: str,
+    store: OutputStore,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
     file_pattern: str | None = None,
+    max_bytes_per_trigger: str = "4g",
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over the folder `source`.
+    """Start the stream over `folder`, or over its files whose names fit `file_pattern`.
 
-    `file_pattern` limits the files read (a glob on file names); with
-    `available_now` the query stops once the files present are processed.
+    A micro-batch takes about `max_bytes_per_trigger` of new files; each of its
+    cells is written by one task. With `available_now` the query stops once the
+    files present are processed.
     """
-    reader = spark.readStream.schema(schema)
+    reader = store.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    rows = labelled_movements(reader.parquet(source), selection)
-    # At most four tasks write to a partition, so that it gets few files and a large city is still split.
-    part = F.pmod(F.xxhash64(*rows.columns), F.lit(4))
-    rows = rows.repartition("periodo", "lote", part)
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("periodo", "lote")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    rows = labelled_movements(reader.parquet(folder), selection)
+    sender = f"stream {hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
 
+    def commit(batch: DataFrame, number: int) -> None:
+        deliver(store, CAGED, selection, batch, sender, number)
 
-def stream_source(path: str) -> tuple[str, str | None]:
-    """Folder and file pattern to stream a table stored at `path` (file or folder)."""
-    from pyarrow import fs
-
-    from recorte.functions.parquet_files import filesystem_and_path
-
-    filesystem, local = filesystem_and_path(path)
-    if filesystem.get_file_info(local).type == fs.FileType.File:
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return folder, name
-    return path, None
+    writer = rows.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def stored_movements(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """Committed rows of the sink, typed like the batch extraction's output."""
-    out = T.StructType(
-        list(schema.fields)
-        + [T.StructField("regime_caged", T.StringType()), T.StructField("periodo", T.StringType()),
-           T.StructField("lote", T.IntegerType())]
-    )
-    return spark.read.schema(out).parquet(sink)
+def stream_source(path: str, table: DataFrame) -> tuple[str, str | None]:
+    """Folder and file pattern by which to stream a `table` that was read from `path`, a folder or one file."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = [f.rsplit("/", 2)[1:] for f in table.inputFiles()]
+    return (folder, name) if len(files) == 1 and files[0][1] == name and files[0][0] != name else (path, None)

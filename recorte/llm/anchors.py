@@ -25,12 +25,18 @@ class Run(NamedTuple):
     anchor: int
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
+def gram_hashes(data: np.ndarray, gram: int = GRAM) -> np.ndarray:
+    """A hash of the `gram` bytes from each place on, put together from those of half as many, and so on."""
     h, width, factor = data.astype(np.uint64) + np.uint64(1), 1, FACTOR
-    while width < GRAM:
+    done, done_width = None, 0
+    while True:
+        if gram & width:
+            done = h if done is None else done[:len(done) - width] * np.uint64(factor) + h[done_width:]
+            done_width += width
+        if done_width == gram:
+            return mixed(done)
         h = h[:-width] * np.uint64(factor) + h[width:]
         width, factor = 2 * width, factor * factor % 2**64
-    return mixed(h)
 
 
 def smallest_within(values: np.ndarray, width: int) -> np.ndarray:
@@ -44,14 +50,14 @@ def smallest_within(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:n], forward[width - 1:width - 1 + n])
 
 
-def anchored_runs(data: np.ndarray, length: int) -> list[Run]:
-    """All windows of `length` bytes, in runs that share an anchor."""
+def anchored_runs(data: np.ndarray, length: int, gram: int = GRAM) -> list[Run]:
+    """All windows of `length` bytes, in runs that share an anchor of `gram` bytes."""
     runs, windows = [], len(data) - length + 1
     for begin in range(0, windows, BLOCK):
         n = min(BLOCK, windows - begin)
-        hashes = gram_hashes(data[begin:begin + n + length - 1])
+        hashes = gram_hashes(data[begin:begin + n + length - 1], gram)
         placed = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
-        chosen = smallest_within(placed, length - GRAM + 1)
+        chosen = smallest_within(placed, length - gram + 1)
         starts = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
         at = (chosen[starts] & np.uint64((1 << 24) - 1)).astype(np.int64)
         counts = np.diff(np.append(starts, n))

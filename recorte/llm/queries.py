@@ -103,7 +103,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     kept = F.octet_length("kept").cast("long")
     return docs.select(F.col("record.doc_id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"),
-                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
 
 
 def _fixed_point(spark: SparkSession, folder: str, scale: int, shift: int = 0) -> tuple[DataFrame, int]:

@@ -5,7 +5,11 @@ elsewhere. Equal strings choose equal anchors, so strings are compared within
 the group of one anchor. A run of neighbouring strings with one anchor is kept
 as one piece of text. Equal pieces are merged, however many documents hold
 them; different pieces of one anchor are compared by a Burrows-Wheeler
-transform over a bounded number of them.
+transform.
+
+An anchor inside a common phrase gathers ever more different pieces. Their strings
+then choose anchors anew among longer grams, which reach out of the phrase, so that
+no transform has to hold more than a bounded number of pieces.
 """
 
 from collections.abc import Iterator
@@ -22,20 +26,25 @@ from recorte.llm.work import written
 
 LENGTH = 400
 #: Bytes of text in one transform, on average.
-CELL_BYTES = 1_000_000
-#: Different pieces of one anchor that go into a transform; with more, their strings are counted by fingerprint.
-MOST_VARIANTS = 1500
+CELL_BYTES = 400_000
+#: Different pieces of one anchor that go into a transform; with more, longer grams part them.
+MOST_VARIANTS = 500
 
 RUNS = "row long, start int, count int, anchor long, piece long"
 
 
-def _runs_of(length: int):
+def _grams(length: int) -> list[int]:
+    """Sizes of the anchors to try. The last takes whole strings, so that different ones can't meet."""
+    return [g for g in (GRAM, 2 * GRAM, 3 * GRAM) if g < length] + [length]
+
+
+def _runs_of(length: int, gram: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row, text in zip(batch.column("row").to_pylist(), batch.column("bytes")):
                 data = text.as_py() or b""
-                for run in anchored_runs(np.frombuffer(data, np.uint8), length) if len(data) >= length else []:
+                for run in anchored_runs(np.frombuffer(data, np.uint8), length, gram) if len(data) >= length else []:
                     piece = xxhash.xxh3_64_intdigest(data[run.start:run.start + run.count + length - 1])
                     found.append((row, run.start, run.count, run.anchor, piece - 2**63))
             columns = zip(*found) if found else [[]] * 5
@@ -59,29 +68,34 @@ def _compare(length: int):
     return compare
 
 
-def _repeated_ranges(pieces: DataFrame, texts: DataFrame, length: int, most_variants: int) -> DataFrame:
-    """(anchor, piece, low, high): the strings of a piece that start at low to high - 1 are repeated."""
-    held = "anchor", "piece", F.lit(0).alias("low"), F.col("holder.count").alias("high")
-    merged = pieces.filter("holders > 1").select(*held)
+def _repeated_starts(texts: DataFrame, length: int, most_variants: int, grams: list[int]) -> DataFrame:
+    """(row, low, high): strings of a row of `texts` (`row`, `bytes`) that start at low to high - 1 are repeated."""
+    runs = written(texts.mapInArrow(_runs_of(length, grams[0]), RUNS), "anchored-runs")
+    pieces = runs.groupBy("anchor", "piece").agg(
+        F.count("*").alias("holders"), F.min(F.struct("row", "start", "count")).alias("holder"))
+    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    pieces = pieces.join(shared, "anchor")
+    variants = pieces.groupBy("anchor").agg(F.count("*").alias("variants"))
+    pieces = written(pieces.join(variants, "anchor"), "shared-pieces")
+
+    merged = pieces.filter("holders > 1").select("anchor", "piece", F.lit(0).alias("low"), F.col("holder.count").alias("high"))
     varied = pieces.filter("variants > 1").groupBy("holder.row").agg(F.collect_list(
-        F.struct("anchor", "piece", "variants", "holders", "holder.start", "holder.count")).alias("cuts"))
+        F.struct("anchor", "piece", "variants", "holder.start", "holder.count")).alias("cuts"))
     cut = texts.join(varied, "row").select("bytes", F.explode("cuts").alias("c")).select(
         "c.*", F.substring("bytes", F.col("c.start") + 1, F.col("c.count") + length - 1).alias("bytes"))
     cut = written(cut, "pieces")
 
-    few = cut.filter(F.col("variants") <= most_variants)
+    few, many = cut.filter(F.col("variants") <= most_variants), cut.filter(F.col("variants") > most_variants)
     size = few.agg(F.coalesce(F.sum(F.octet_length("bytes")), F.lit(0))).first()[0]
     cells = int(size) // CELL_BYTES + 1
-    compared = few.withColumn("cell", F.pmod(F.xxhash64("anchor"), F.lit(cells))).groupBy("cell").applyInArrow(
-        _compare(length), "anchor long, piece long, low int, high int")
-
-    many = cut.filter(F.col("variants") > most_variants)
-    starts = F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda i: F.struct(
-        i.alias("low"), F.xxhash64(F.substring("bytes", i + 1, F.lit(length))).alias("string")))
-    single = many.select("anchor", "piece", F.explode(starts).alias("s")).select("anchor", "piece", "s.*")
-    common = single.groupBy("string").count().filter("count > 1").select("string")
-    counted = single.join(common, "string").select("anchor", "piece", "low", (F.col("low") + 1).alias("high"))
-    return merged.union(compared).union(counted)
+    found = merged.union(few.withColumn("cell", F.pmod(F.xxhash64("anchor"), F.lit(cells))).groupBy("cell").applyInArrow(
+        _compare(length), "anchor long, piece long, low int, high int"))
+    if len(grams) > 1 and not many.isEmpty():
+        deeper = _repeated_starts(many.select(F.col("piece").alias("row"), "bytes"), length, most_variants, grams[1:])
+        found = found.union(many.select("anchor", "piece").join(deeper.withColumnRenamed("row", "piece"), "piece").select(
+            "anchor", "piece", "low", "high"))
+    return runs.join(written(found, "repeated-ranges"), ["anchor", "piece"]).select(
+        "row", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH, most_variants: int = MOST_VARIANTS) -> DataFrame:
@@ -91,17 +105,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, most_variants: int =
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    runs = written(texts.mapInArrow(_runs_of(length), RUNS), "anchored-runs")
-    pieces = runs.groupBy("anchor", "piece").agg(
-        F.count("*").alias("holders"), F.min(F.struct("row", "start", "count")).alias("holder"))
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    pieces = pieces.join(shared, "anchor")
-    variants = pieces.groupBy("anchor").agg(F.count("*").alias("variants"))
-    pieces = written(pieces.join(variants, "anchor"), "shared-pieces")
-
-    ranges = written(_repeated_ranges(pieces, texts, length, most_variants), "repeated-ranges")
-    covered = runs.join(ranges, ["anchor", "piece"]).select(
-        "row", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + length - 1).alias("end"))
+    covered = _repeated_starts(texts, length, most_variants, _grams(length)).select(
+        "row", F.col("low").alias("start"), (F.col("high") + length - 1).alias("end"))
     in_order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.when(F.col("start") <= reached, 0).otherwise(1)

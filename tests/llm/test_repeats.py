@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from recorte.llm.anchors import gram_hashes
 from recorte.llm.repeats import remove_repeats
 from recorte.llm.suffixes import repeated_starts
 from tests.llm.builders import documents
@@ -28,6 +30,24 @@ def plain_removal(texts, length):
     return out
 
 
+@pytest.mark.parametrize("gram", [1, 5, 128, 384, 400])
+def test_anchor_hashes_depend_on_their_gram_alone(gram):
+    data = np.frombuffer((noise(gram + 40) * 2).encode(), np.uint8)
+    hashes, seen = gram_hashes(data, gram), {}
+    assert len(hashes) == len(data) - gram + 1
+    for i, h in enumerate(hashes.tolist()):
+        assert seen.setdefault(data[i:i + gram].tobytes(), h) == h
+    assert len(set(seen.values())) == len(seen)
+
+
+def test_a_phrase_in_many_documents_is_no_repeat_but_longer_passages_in_it_are(spark):
+    phrase, passage = noise(390), noise(30)
+    texts = [noise(60) + phrase + noise(60) for _ in range(40)] + [phrase + passage, noise(50) + phrase + passage + noise(9)]
+    got = {r.record.doc_id: (r.n_bytes, len(r.spans), bytes(r.kept))
+           for r in remove_repeats(documents(spark, texts), most_variants=3).collect()}
+    assert [got[i] for i in range(len(texts))] == plain_removal(texts, 400)
+
+
 @pytest.mark.parametrize("length", [8, 9, 20])
 def test_repeated_starts_equal_a_count(length):
     for _ in range(60):

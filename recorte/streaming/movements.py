@@ -42,7 +42,7 @@ def start_movement_stream(
     store: OutputStore,
     checkpoint: str,
     file_pattern: str | None = None,
-    max_bytes_per_trigger: str = "4g",
+    max_bytes_per_trigger: int = 4 * 1024**3,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over `folder`, or over its files whose names fit `file_pattern`.

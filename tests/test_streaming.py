@@ -39,7 +39,7 @@ def test_arrivals_and_restart_equal_the_batch_extract(spark, sf001, workdir):
     schema = labelled_movements(source, sel).schema
 
     def arrive():
-        start_movement_stream(landing, source.schema, sel, store, ckpt, max_bytes_per_trigger="1").awaitTermination()
+        start_movement_stream(landing, source.schema, sel, store, ckpt, max_bytes_per_trigger=1).awaitTermination()
         return store.read_cells(CAGED, schema)
 
     pq.write_table(parts[0], os.path.join(landing, "parte-1.parquet"))

@@ -8,17 +8,19 @@ sizes differ by one row at most and slots have no gaps.
 
 Numbering needs no total sort: a row's bucket is a hash of its keys, one small
 aggregate gives each bucket its first number, and a window numbers the rows
-inside each bucket.
+inside each bucket. The number of buckets grows with the root of the number of
+rows, and so do their size and the list of first numbers that every task gets.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recorte.llm.work import written
+
 ROUNDS = 6
 WALKS = 64
 
@@ -49,22 +51,23 @@ def permuted(number: Column, n: int, seed: int) -> Column:
 
 
 def shard_rows(rows: DataFrame, keys: list[str], shards: int = 8, seed: int = 17,
-               buckets: int = 4096) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Each input row as struct `record` with its `shard` (int) and `slot` (long).
 
     `keys` identify a row; rows that agree on all of them are interchangeable.
     Null keys are keys like others. An empty table gives an empty result.
-    Other columns, whatever their names, stay inside `record`. `buckets` bounds
-    what the driver sees (one count per bucket) and splits the numbering.
+    Other columns, whatever their names, stay inside `record`. The numbering is
+    split into `buckets`, by default eight times the root of the number of rows.
     """
+    buckets = buckets or 8 * (math.isqrt(rows.count()) + 1)
     key = F.xxhash64(*[F.col(k) for k in keys])
     packed = rows.select(F.struct(*[F.col(c) for c in rows.columns]).alias("record"), key.alias("key"))
-    packed = packed.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
-    counts = dict(packed.groupBy("bucket").count().collect())
-    sizes = [counts.get(b, 0) for b in range(buckets)]
-    firsts = [0, *accumulate(sizes)]
-    first = F.element_at(F.expr(f"array({','.join(f'{x}L' for x in firsts[:-1])})"), F.col("bucket") + 1)
+    packed = packed.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("long"))
+    sizes = written(packed.groupBy("bucket").agg(F.count("*").alias("n")), "bucket-sizes")
+    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    firsts = sizes.select("bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("first"))
     order = Window.partitionBy("bucket").orderBy("key", *[F.col("record")[k] for k in keys])
-    placed = packed.withColumn("place", permuted(first + F.row_number().over(order) - 1, firsts[-1], seed))
+    numbered = packed.withColumn("in_bucket", F.row_number().over(order) - 1).join(F.broadcast(firsts), "bucket")
+    placed = numbered.withColumn("place", permuted(F.col("first") + F.col("in_bucket"), total, seed))
     return placed.select("record", (F.col("place") % shards).cast("int").alias("shard"),
                          F.floor(F.col("place") / shards).cast("long").alias("slot"))

@@ -30,6 +30,12 @@ def test_shards_differ_by_one_row_and_slots_have_no_gap(spark):
     assert Counter(map(str, placed)) == Counter(map(str, again))
 
 
+def test_default_buckets_number_every_row_once(spark):
+    docs = documents(spark, [f"text {i}" for i in range(3000)])
+    places = sorted(r.slot * 8 + r.shard for r in shard_rows(docs, ["doc_id"]).collect())
+    assert places == list(range(3000))
+
+
 def test_repeated_rows_clashing_names_and_empty_tables(spark):
     docs = documents(spark, ["a", "a", "b"], ids=[1, 1, 2]).withColumn("shard", F.lit("x")).withColumn("key", F.lit(0))
     placed = shard_rows(docs, ["doc_id", "text"], shards=2).collect()

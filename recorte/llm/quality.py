@@ -19,10 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recorte.llm.line_rules import BLANKS, SENTENCE_END, SYMBOLS
-from recorte.llm.work import let, words_of, written
+from recorte.llm.work import let, uniform, words_of, written
 
 STATISTICS = ("words", "word_length", "symbols", "marks", "capitals", "digits", "distinct", "stutter", "ended_lines")
 
+#: Tasks that fit a model; its examples are few, see `learn`.
+FIT_PARTITIONS = 16
+
 #: A comparison: statistic, "<=" or ">", threshold.
 Condition = tuple[str, str, float]
 
@@ -92,17 +95,17 @@ class RuleModel:
         return 1 / (1 + F.exp(-reduce(lambda a, b: a + b, terms, F.lit(self.intercept))))
 
 
-def fit_rules(examples: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002,
-              max_examples: int = 200_000, seed: int = 5) -> RuleModel:
+def fit_rules(examples: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002, seed: int = 5) -> RuleModel:
     """Learn from rows with `stats` and `label` (0 or 1); rows with another label are left out.
 
-    At most `max_examples` rows are used, chosen by a hash of their statistics.
-    Without rows of both labels there is nothing to tell apart: the model then
+    Rows are dealt and sorted by a hash, so that the model doesn't depend on how
+    the examples were stored. Without rows of both labels there is nothing to tell apart: the model then
     has no rules, and gives everything the share of label 1 (one half without
     any rows).
     """
     usable = examples.filter(F.col("label").isin(0, 1)).select("stats", F.col("label").cast("double").alias("label"))
-    chosen = written(usable.orderBy(F.xxhash64("stats")).limit(max_examples), "labelled-statistics")
+    dealt = usable.repartition(FIT_PARTITIONS, F.xxhash64("stats")).sortWithinPartitions(F.xxhash64("stats"), "label")
+    chosen = written(dealt, "labelled-statistics")
     n, positive = chosen.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if positive in (0, n):
         return RuleModel(0.0 if not n else 10.0 if positive else -10.0, ())
@@ -123,10 +126,18 @@ def training_fold(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(3)) != 1
 
 
-def learn(measured: DataFrame, labels: DataFrame, doc_id: str = "doc_id", label: str = "quality", **fitting) -> RuleModel:
-    """Fit on rows of (`id`, `stats`) whose label is known and that are not held out."""
+def learn(docs: DataFrame, stats: Column, labels: DataFrame, doc_id: str = "doc_id", label: str = "quality",
+          max_examples: int = 200_000, seed: int = 5, **fitting) -> RuleModel:
+    """Fit on the rows of `docs` whose `id` has a label and is not held out; `stats` are computed for these alone.
+
+    About `max_examples` labels are used, chosen by a hash of their ids, so they
+    can be sent to every task. A label that is listed twice counts once.
+    """
     marked = labels.select(F.col(doc_id).alias("labelled"), F.col(label).alias("label"))
-    return fit_rules(measured.filter(training_fold(F.col("id"))).join(marked, F.col("id") == F.col("labelled")), **fitting)
+    usable = marked.filter(F.col("label").isin(0, 1) & training_fold(F.col("labelled"))).distinct()
+    chosen = usable.filter(uniform(seed, F.col("labelled")) < max_examples / max(1, usable.count()))
+    examples = docs.join(F.broadcast(chosen), F.col("id") == F.col("labelled"))
+    return fit_rules(examples.select(stats.alias("stats"), "label"), seed=seed, **fitting)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", **learning) -> DataFrame:
@@ -139,7 +150,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     kept = [F.col(c) for c in docs.columns if c != text]
     measured = written(docs.select(F.struct(*kept).alias("record"), F.col(doc_id).alias("id"),
                                    statistics(F.col(text)).alias("stats")), "statistics")
-    model = learn(measured, labels, doc_id, **learning)
+    model = learn(measured, F.col("stats"), labels, doc_id, **learning)
     may_learn = F.coalesce(training_fold(F.col("id")), F.lit(False))
     return measured.select("record", (~may_learn).alias("held_out"), model.score(F.col("stats")).alias("score"))
 
@@ -149,7 +160,9 @@ def good_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """The documents that score `least` or more, with all their columns.
 
     Texts stay where they are: what is learnt from the statistics comes back as
-    a filter on the input.
+    a filter on the input. Null and empty texts are scored by statistics of zero;
+    repeated rows stay or go together.
     """
-    measured = docs.select(F.col(doc_id).alias("id"), statistics(F.col(text)).alias("stats"))
-    return docs.filter(learn(measured, labels, doc_id, **learning).score(statistics(F.col(text))) >= least)
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    model = learn(texts, statistics(F.col("text")), labels, doc_id, **learning)
+    return docs.filter(model.score(statistics(F.col(text))) >= least)

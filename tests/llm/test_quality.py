@@ -1,9 +1,10 @@
+import math
 import os
 import zlib
 
 from pyspark.sql import functions as F
 
-from recorte.llm.quality import paths, score_documents, statistics
+from recorte.llm.quality import RuleModel, learn, paths, score_documents, statistics
 from recorte.llm.queries import quality_scores
 from tests.conftest import data_root
 from tests.llm.builders import documents
@@ -29,6 +30,30 @@ def test_paths_of_a_printed_tree():
     assert paths(tree, ("x", "y")) == [(a,), (a, b), (a, ("y", "<=", 0.1)), (("x", ">", 2.5),)]
 
 
+def test_compiled_score_equals_a_plain_evaluation(spark):
+    folder = os.path.join(data_root(), "odd")
+    measured = spark.read.parquet(f"{folder}/documents.parquet").select(
+        F.col("doc_id").alias("id"), statistics(F.col("text")).alias("stats"))
+    model = learn(measured, F.col("stats"), spark.read.parquet(f"{folder}/labels.parquet"))
+    assert len(model.rules) > 2
+
+    def plain(stats, m: RuleModel):
+        met = [w for rule, w in m.rules if all((stats[s] <= x) == (sign == "<=") for s, sign, x in rule)]
+        return 1 / (1 + math.exp(-(m.intercept + sum(met))))
+
+    for r in measured.select("stats", model.score(F.col("stats")).alias("score")).collect():
+        assert abs(r.score - plain(r.stats, model)) < 1e-9
+
+
+def test_few_examples_are_enough_and_storage_does_not_matter(spark):
+    rows = [(i, (f"word{i} and more words. " if i % 2 else "$$ ## ") * (3 + i % 5)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows] * 2, "doc_id long, quality int")
+    stats = statistics(F.col("text"))
+    one, other = (learn(d, stats, labels, max_examples=100) for d in (docs, docs.repartition(7)))
+    assert one == other and one.rules
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(data_root(), "sf0.1")
     scored = quality_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()

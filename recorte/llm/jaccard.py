@@ -268,9 +268,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near duplicates of one with a smaller id.
 
-    Rows that share an id stay or go together; rows with a null id stay.
+    Rows with different texts that share an id stay or go together; rows with a
+    null id stay. Of rows that agree in both id and text one is left, whatever
+    their other columns hold.
     """
-    found = near_duplicates(docs.select(doc_id, text), doc_id, text)
-    later = written(found.select(F.col("record")[doc_id].alias(doc_id), "component_id").filter(
-        F.col(doc_id) != F.col("component_id")).select(doc_id).distinct(), "later-copies")
-    return docs.join(later, doc_id, "left_anti").select(docs.columns)
+    def row_hash(rows: DataFrame) -> Column:
+        return F.xxhash64(rows[doc_id], rows[text])
+
+    found = near_duplicates(docs.select(doc_id, text, row_hash(docs).alias("row_hash")), doc_id, text)
+    judged = written(found.select(F.col("record")[doc_id].alias(doc_id), F.col("record.row_hash").alias("row_hash"), "component_id"), "judged-rows")
+    later = written(judged.filter(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct(), "later-copies")
+    again = written(judged.groupBy("row_hash").count().filter("count > 1").select(F.col("row_hash").alias("again")), "repeated-rows")
+    kept = docs.join(later, doc_id, "left_anti").select(docs.columns)
+    # The hash only says which rows to compare; the others need no shuffle.
+    single = kept.join(again, row_hash(kept) == again["again"], "left_anti")
+    repeated = kept.join(again, row_hash(kept) == again["again"], "left_semi")
+    return single.union(repeated.dropDuplicates([doc_id, text]))

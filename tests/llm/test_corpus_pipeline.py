@@ -27,6 +27,13 @@ def test_empty_table(spark):
         assert stage(spark, docs, os.path.join(data_root(), "odd")).count() == 0
 
 
+def test_one_of_repeated_rows_is_left(spark):
+    texts = ["some text of five words", "some text of five words", "other words under one id", None, None, "", ""]
+    docs = documents(spark, texts, ids=[1, 1, 1, None, None, 7, 7])
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(map(str, kept)) == sorted(map(str, {(1, texts[0]), (1, texts[2]), (None, None), (7, "")}))
+
+
 def test_near_duplicates_leave_one(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = documents(spark, [text, text + " more", "another text of its own", None, None, ""], ids=[4, 2, 9, 5, None, None])

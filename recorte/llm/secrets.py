@@ -69,14 +69,16 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def scan(docs: DataFrame, owner: Column, repository: Column, text: str = "text", common_owners: int = 3) -> DataFrame:
+def scan(docs: DataFrame, owner: Column, repository: Column, text: str = "text", common_owners: int = 3,
+         common_repositories: int = 6) -> DataFrame:
     """Each row's columns but the text, as struct `record`, with its `spans`.
 
     A span has kind, start and end (code points, end exclusive), `live` and the
     `owners` and `repositories` that carry its value. `live` is false for values
-    of `common_owners` or more owners and for placeholders. Spans of kind
+    of `common_owners` or more owners, for those that fewer owners copied into
+    `common_repositories` or more, and for placeholders. Spans of kind
     "random", tokens that no pattern but only their rarity betrays, are listed
-    only if live. Null owners count as none. Null and empty texts have no spans;
+    only if live. Null owners and repositories count as none. Null and empty texts have no spans;
     repeated rows get equal spans.
     """
     kept = [F.col(c) for c in docs.columns if c != text]
@@ -86,7 +88,7 @@ def scan(docs: DataFrame, owner: Column, repository: Column, text: str = "text",
     single = found.select("row", "owner", "repository", F.explode("found").alias("span"))
     spread = single.groupBy("span.value").agg(
         F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
-    live = F.col("span.random") & (F.col("owners") < common_owners)
+    live = F.col("span.random") & (F.col("owners") < common_owners) & (F.col("repositories") < common_repositories)
     judged = single.withColumn("value", F.col("span.value")).join(spread, "value").select(
         "row", F.struct("span.start", F.array_position(F.lit(list(KINDS)), F.col("span.kind")).alias("rank"),
                         "span.kind", "span.end", live.alias("live"), "owners", "repositories").alias("span"))

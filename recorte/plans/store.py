@@ -27,7 +27,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,16 @@ def cell_fingerprints(rows: DataFrame) -> DataFrame:
     )
 
 
+def digest_of_files(name: str, sha256: str) -> Column:
+    """Aggregate: the checksum of a cell, from the names and checksums of its files.
+
+    A cell kept in one file carries that file's SHA-256; a cell split over
+    several files carries the SHA-256 of its sorted `<file name> <digest>` lines.
+    """
+    lines = F.array_sort(F.collect_list(F.concat_ws(" ", name, sha256)))
+    return F.when(F.count("*") == 1, F.first(sha256)).otherwise(F.sha2(F.array_join(lines, "\n"), 256))
+
+
 def codes_by_cell(seen: Observation) -> dict[Cell, set[str]]:
     """What `with_codes_observed` saw: each cell with rows, and the municipality codes in it."""
     found: dict[Cell, set[str]] = {}
@@ -210,11 +220,7 @@ class OutputStore:
         return {(r["periodo"], r["lote"]): r["count"] for r in counts}
 
     def describe_cells(self, spec: DatasetSpec, cells: Iterable[Cell], schema: T.StructType) -> dict[Cell, StoredCell]:
-        """Row count, checksum and digest of stored cells, all of which must have files.
-
-        A cell kept in one file carries that file's SHA-256; a cell split over
-        several files carries the SHA-256 of its sorted `<file name> <digest>` lines.
-        """
+        """Row count, checksum (see `digest_of_files`) and digest of stored cells, all of which must have files."""
         cells = sorted(cells)
         if not cells:
             return {}
@@ -228,9 +234,7 @@ class OutputStore:
             .select(F.regexp_extract("path", _CELL_PATH, 1).alias("periodo"), F.col("lote").cast("int").alias("lote"),
                     F.regexp_extract("path", r"[^/]+$", 0).alias("nome"), F.sha2("content", 256).alias("sha256"))
         )
-        lines = F.array_sort(F.collect_list(F.concat_ws(" ", "nome", "sha256")))
-        digests = files.groupBy("periodo", "lote").agg(
-            F.when(F.count("*") == 1, F.first("sha256")).otherwise(F.sha2(F.array_join(lines, "\n"), 256)).alias("sha256"))
+        digests = files.groupBy("periodo", "lote").agg(digest_of_files("nome", "sha256").alias("sha256"))
         described = cell_fingerprints(rows).join(digests, ["periodo", "lote"]).collect()
         found = {(r["periodo"], r["lote"]): StoredCell(r["n"], r["sha256"], str(r["h"])) for r in described}
         return {cell: found[cell] for cell in cells}

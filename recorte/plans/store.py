@@ -61,15 +61,18 @@ def batch_fingerprint(codes: Iterable[str]) -> str:
     return hashlib.sha256("|".join(sorted(codes)).encode("utf-8")).hexdigest()
 
 
-def cell_fingerprints(rows: DataFrame) -> DataFrame:
+def cell_fingerprints(rows: DataFrame, *others: str) -> DataFrame:
     """`periodo, lote, n, h`: row count and an order-independent hash of the rows.
 
+    `others` are columns that tell cells apart too; they are not hashed.
+
     The hash is the sum of a 64-bit hash of every row's columns, so equal
     multisets of rows give equal results whatever their order or files. Hashing
     skips nulls, so which columns are null is hashed as well.
     """
-    data_cols = [F.col(quoted(c)) for c in rows.columns if c not in ("periodo", "lote")]
-    return rows.groupBy("periodo", "lote").agg(
+    keys = [*others, "periodo", "lote"]
+    data_cols = [F.col(quoted(c)) for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*data_cols, *[c.isNull() for c in data_cols]).cast("decimal(38,0)")).alias("h"),
     )
@@ -124,6 +127,20 @@ class OutputStore:
         hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
+    def _moved(self, source: str, target: str) -> list[str]:
+        """Move a folder or file, if there is one at `source` and none at `target`; else returns the names in `source`."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        old, new = path(source), path(target)
+        fs = old.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(old):
+            return []
+        if fs.exists(new):
+            return [held.getPath().getName() for held in fs.listStatus(old)]
+        fs.mkdirs(new.getParent())
+        if not fs.rename(old, new):
+            raise OSError(f"could not move {source} to {target}")
+        return []
+
     def processed(self, spec: DatasetSpec) -> str:
         return f"{self.root}/dados/processado/{spec.folder}"
 
@@ -154,6 +171,26 @@ class OutputStore:
         )
         return codes_by_cell(seen)
 
+    def take_in_cells(self, spec: DatasetSpec, staged: str) -> None:
+        """Move cells written elsewhere on the same file system (`<staged>/periodo=/lote=`) into the store, replacing theirs.
+
+        Folders that the store doesn't have yet are moved as a whole.
+        """
+        root = self.processed(spec)
+        for period in self._moved(staged, root):
+            for batch in self._moved(f"{staged}/{period}", f"{root}/{period}"):
+                cell = f"{period}/{batch}"
+                files = self._moved(f"{staged}/{cell}", f"{root}/{cell}")
+                if files:
+                    self.empty_cells(spec, [(period.partition("=")[2], int(batch.partition("=")[2]))])
+                for name in files:
+                    self._moved(f"{staged}/{cell}/{name}", f"{root}/{cell}/{name}")
+
+    def take_in_log(self, staged: str) -> None:
+        """Move manifest files written elsewhere on the same file system into the store; this commits their cells."""
+        for name in self._moved(staged, self.manifest_path):
+            self._moved(f"{staged}/{name}", f"{self.manifest_path}/{name}")
+
     def empty_cells(self, spec: DatasetSpec, cells: Iterable[tuple[str, int]]) -> None:
         """Remove the rows that cells now written without any held before.
 

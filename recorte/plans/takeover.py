@@ -11,23 +11,28 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recorte.functions.labels import base_name
 from recorte.functions.parquet_files import decoded_rows, footer_bytes, spark_schema
 from recorte.operators import audit as A
 from recorte.operators.selection import Selection
-from recorte.plans.store import Cell, OutputStore, StoredCell, batch_fingerprint
+from recorte.plans.store import MANIFEST_SCHEMA, OutputStore, batch_fingerprint, cell_fingerprints, digest_of_files
 from recorte.session import kept, new_work_dir
 from recorte.sources.datasets import ALL_DATASETS, DatasetSpec
 
-#: Project roots that are taken over at the same time; each is a row of small jobs.
-ROOTS_AT_ONCE = 4
+#: Stores that cells are moved into at the same time.
+ROOTS_AT_ONCE = 8
+#: Cells that one task writes, on average. Most are small, so that creating their files takes the time.
+CELLS_PER_TASK = 40
 CELL = ["raiz", "base", "tipo", "periodo", "lote"]
 
 
@@ -73,49 +78,101 @@ def judged_files(files: DataFrame) -> DataFrame:
         "motivo", F.when(F.col("considerado").isNull(), "outra_pasta").otherwise(F.col("motivo"))).drop("considerado")
 
 
+def _logged_cells(stores: dict[str, OutputStore]) -> DataFrame | None:
+    """The cells that the manifests of `stores` (by project root) hold already, or None without any manifest."""
+    old = {raiz: store for raiz, store in stores.items() if store.exists(store.manifest_path)}
+    if not old:
+        return None
+    spark = next(iter(old.values())).spark
+    names = spark.createDataFrame([(raiz, store.root.rsplit("/", 1)[-1]) for raiz, store in old.items()], "raiz string, loja string")
+    entries = spark.read.schema(MANIFEST_SCHEMA).parquet(*[store.manifest_path for store in old.values()])
+    owner = F.regexp_extract("_metadata.file_path", r"([^/]+)/dados/controle/manifesto_execucoes/[^/]+$", 1)
+    return entries.select(owner.alias("loja"), "base", "tipo", "periodo", "lote").join(F.broadcast(names), "loja").select(*CELL)
+
+
+def _log_of(cells: DataFrame, folders: DataFrame, staged: str, codes: dict[int, str]) -> DataFrame:
+    """Manifest rows, with the store's number `loja`, of the cells that lie in `staged`.
+
+    `cells` has their fingerprints, `folders` what each `conjunto` is.
+    """
+    files = cells.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "*.parquet").load(staged)
+    parts = [F.regexp_extract("path", r"/conjunto=([0-9]+)/periodo=([^/]+)/lote=([0-9]+)/[^/]+$", i) for i in (1, 2, 3)]
+    digests = files.select(parts[0].cast("int").alias("conjunto"), parts[1].alias("periodo"), parts[2].cast("int").alias("lote"),
+                           base_name(F.col("path")).alias("nome"), F.sha2("content", 256).alias("sha256")).groupBy(
+        "conjunto", "periodo", "lote").agg(digest_of_files("nome", "sha256").alias("sha256"))
+    known = cells.sparkSession.createDataFrame(list(codes.items()), "lote int, codigos_lote string")
+    return cells.join(digests, ["conjunto", "periodo", "lote"]).join(F.broadcast(folders), "conjunto").join(
+        F.broadcast(known), "lote", "left").withColumns({
+            "timestamp_utc": F.current_timestamp(),
+            "arquivo": F.concat("pasta", F.lit("/periodo="), "periodo", F.lit("/lote="), F.col("lote").cast("string")),
+            "linhas": F.col("n"),
+            "municipios_faltantes": F.lit(""),
+            "municipios_faltantes_snapshot": F.lit(None).cast("string"),
+            "run_id": F.lit("importacao"),
+            "hash_linhas": F.col("h").cast("string"),
+        }).select(*MANIFEST_SCHEMA.names, "loja")
+
+
 def take_over(files: DataFrame, destination: str, selection: Selection | None = None) -> DataFrame:
     """Write and log the cells of earlier output files; returns the files' cells (`raiz, base, tipo, periodo, lote`).
 
     Give the `selection` that the earlier runs used, and later extractions with it
     skip what was taken over. The files left out are listed with their reasons in
     `<destination>/arquivos_nao_importados`.
+
+    The cells of all roots are written together, in one job for each set of columns,
+    and then moved into their stores, so that many small roots take few jobs.
     """
-    spark = files.sparkSession
+    spark, destination = files.sparkSession, destination.rstrip("/")
     judged = kept(judged_files(files), "judged-files")
     judged.filter("motivo IS NOT NULL").select("raiz", "caminho", "motivo").coalesce(1).write.mode("overwrite").option(
-        "header", True).csv(f"{destination.rstrip('/')}/arquivos_nao_importados")
+        "header", True).csv(f"{destination}/arquivos_nao_importados")
     taken = judged.filter("motivo IS NULL").drop("motivo")
 
-    described = _with_schemas(
-        files.join(taken, ["raiz", "caminho"]).select(*CELL, "conteudo", footer_bytes(F.col("conteudo")).alias("rodape")), "rodape")
+    found = sorted(tuple(r) for r in taken.select("raiz", "base", "tipo").distinct().collect())
+    stores = {raiz: OutputStore(spark, store_root(destination, raiz)) for raiz in sorted({raiz for raiz, _, _ in found})}
+    logged = _logged_cells(stores)
+    missing = taken if logged is None else taken.join(logged, CELL, "left_anti")
+
+    number = {raiz: i for i, raiz in enumerate(stores)}
+    folders = spark.createDataFrame(
+        [(i, number[raiz], raiz, base, tipo, f"dados/processado/{_spec(base, tipo).folder}") for i, (raiz, base, tipo) in enumerate(found)],
+        "conjunto int, loja int, raiz string, base string, tipo string, pasta string")
+    described = _with_schemas(files.join(missing, ["raiz", "caminho"]).join(F.broadcast(folders), ["raiz", "base", "tipo"]).select(
+        "conjunto", "periodo", "lote", "conteudo", footer_bytes(F.col("conteudo")).alias("rodape")), "rodape")
     work = new_work_dir(spark, "earlier-files")
-    group = ["raiz", "base", "tipo", "esquema"]
-    described.withColumn("grupo", F.xxhash64(*group)).repartition("grupo").write.partitionBy("grupo").parquet(work)
+    described.withColumn("grupo", F.xxhash64("esquema")).write.partitionBy("grupo").parquet(work)
     held = spark.read.schema(T.StructType([*described.schema.fields, T.StructField("grupo", T.LongType())])).parquet(work)
+    groups = held.groupBy("grupo", "esquema").agg(F.count("*").alias("arquivos")).collect()
+    if not groups:
+        return taken.select(*CELL)
+
+    # Below the destination, as folders can be moved within one file system only.
+    staged = f"{destination}/importacao-{uuid.uuid4().hex[:12]}"
+    cells = []
+    for group in groups:
+        mine = held.filter(F.col("grupo") == group.grupo).select("conjunto", "periodo", "lote", "conteudo")
+        mine = mine.repartition(group.arquivos // CELLS_PER_TASK + 1, "conjunto", "periodo", "lote")
+        rows = decoded_rows(mine, "conteudo", T.StructType.fromJson(json.loads(group.esquema)))
+        rows.write.mode("append").partitionBy("conjunto", "periodo", "lote").parquet(f"{staged}/celulas")
+        cells.append(cell_fingerprints(rows, "conjunto"))
     codes = {n: batch_fingerprint(c) for n, c in selection.batch_codes().items()} if selection else {}
+    log = _log_of(reduce(DataFrame.union, cells), folders, f"{staged}/celulas", codes)
+    log.repartition("loja").write.partitionBy("loja").parquet(f"{staged}/manifestos")
+
+    sets: dict[str, list[tuple[int, str, str]]] = {}
+    for i, (raiz, base, tipo) in enumerate(found):
+        sets.setdefault(raiz, []).append((i, base, tipo))
+
+    def settle(raiz: str) -> None:
+        """Move the cells of one root into its store, then their log, which commits them."""
+        for i, base, tipo in sets[raiz]:
+            stores[raiz].take_in_cells(_spec(base, tipo), f"{staged}/celulas/conjunto={i}")
+        stores[raiz].take_in_log(f"{staged}/manifestos/loja={number[raiz]}")
 
-    def write(store: OutputStore, spec: DatasetSpec, parts: list) -> dict[Cell, StoredCell]:
-        """The cells written for one dataset, one after the other for each set of columns."""
-        done: dict[Cell, StoredCell] = {}
-        present = store.latest_entries(spec).select("periodo", "lote")
-        for part in parts:
-            missing = held.filter(F.col("grupo") == part.grupo).join(F.broadcast(present), ["periodo", "lote"], "left_anti")
-            rows = decoded_rows(missing.select("periodo", "lote", "conteudo"), "conteudo", T.StructType.fromJson(json.loads(part.esquema)))
-            done |= store.describe_cells(spec, store.write_cells(rows, spec), rows.schema)
-        return done
-
-    def fill(raiz: str) -> None:
-        """Write the datasets of one root side by side, then log them."""
-        store = OutputStore(spark, store_root(destination, raiz))
-        mine = [(spec, [p for p in parts if (p.raiz, p.base, p.tipo) == (raiz, spec.base, spec.tipo)]) for spec in ALL_DATASETS]
-        with ThreadPoolExecutor(len(mine)) as pool:
-            for (spec, _), done in zip(mine, pool.map(lambda m: write(store, *m), mine)):
-                if done:
-                    store.log_cells(spec, done, "importacao", codes)
-
-    parts = held.groupBy("grupo", *group).count().collect()
     with ThreadPoolExecutor(ROOTS_AT_ONCE) as pool:
-        list(pool.map(fill, sorted({p.raiz for p in parts})))
+        list(pool.map(settle, stores))
     return taken.select(*CELL)
 
 

@@ -64,6 +64,35 @@ def test_files_keep_their_rows_and_columns(spark, workdir):
         ("novo_caged_lote03_2020_01.parquet", "ilegivel"), ("rais_estabelecimentos_lote01_2019.parquet", "outro_tipo")]
 
 
+def test_many_roots_take_no_more_jobs_than_one(spark, workdir):
+    def last_job():
+        spark.sparkContext.setJobGroup("marca", "marca")
+        spark.range(1).count()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup("marca"))
+
+    jobs = []
+    for n in (1, 6):
+        files = [(f"{ROOT}{i}", path.replace(ROOT, f"{ROOT}{i}"), *rest) for i in range(n) for _, path, *rest in _files()]
+        before = last_job()
+        assert take_over(_listing(spark, files), f"{workdir}/{n}").count() == 3 * n
+        jobs.append(last_job() - before)
+        for i in range(n):
+            assert run_manifest(OutputStore(spark, store_root(f"{workdir}/{n}", f"{ROOT}{i}"))).count() == 3
+    assert jobs[1] <= jobs[0] + 2
+
+
+def test_a_stopped_takeover_is_completed(spark, workdir):
+    store = OutputStore(spark, store_root(workdir, ROOT))
+    take_over(_listing(spark, _files()[1:2]), workdir)
+    left_over = f"{store.processed(RAIS_VINCULOS)}/periodo=2019/lote=1"
+    spark.range(5).write.parquet(left_over)
+    take_over(_listing(spark, _files()), workdir)
+    assert spark.read.parquet(left_over).columns == ["ano", "id_municipio", "salario"] and spark.read.parquet(left_over).count() == 3
+    assert sorted((r.tipo, r.periodo, r.lote, r.linhas) for r in run_manifest(store).collect()) == [
+        ("movimentacao", "2020-13", 1, 2), ("vinculos", "2019", 1, 3), ("vinculos", "2019", 2, 2)]
+
+
 def test_later_extractions_skip_what_was_taken_over(spark, workdir):
     tables = B.tables(spark, municipios_selecao=B.selection(spark, [A, C]), rais_vinculos=spark.createDataFrame(
         [(2019, A, 9.0), (2019, C, 9.0), (2020, A, 9.0)], B.LINKS_SCHEMA))

@@ -7,27 +7,32 @@ again, for the municipality codes that its batch had then, which the log holds.
 
 The mended trees are written to a new folder in the same form, as the tables
 `arquivos_saida` and `manifesto_execucoes`, so that they can be repaired again.
-Cells extracted again lie in folders (`periodo=/lote=`) of as many files as their
-size asks for.
+Cells extracted again lie in folders (`periodo=/lote=`), with one or more files for
+each municipality. Trees of the same sources often want the same municipality and
+period: it is extracted once, and all of them get the same files. The table keeps
+such bytes once in each part of it, by Parquet's dictionary encoding.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recorte.functions.labels import base_name
 from recorte.functions.literals import column_in
 from recorte.functions.names import DATA_FOLDERS, PROCESSED_PREFIX
+from recorte.functions.parquet_files import encoded_files
 from recorte.operators.audit import latest_entries
 from recorte.operators.coverage import Periods, periods_of_all
 from recorte.plans.extraction import enriched_slice
 from recorte.plans.store import digest_of_files
-from recorte.session import kept, new_work_dir
+from recorte.session import kept
 from recorte.sources.datasets import ALL_DATASETS, CNPJ, LOGGED_RUNS_TABLE, OUTPUT_FILES_TABLE, DatasetSpec
 from recorte.sources.tables import SourceTables
 
 CELL = ["raiz", "base", "tipo", "periodo", "lote"]
+#: Dictionaries large enough for whole files, and small row groups, as a dictionary lasts for one row group.
+SHARED_CONTENTS = {"parquet.dictionary.page.size": str(64 * 2**20), "parquet.block.size": str(16 * 2**20)}
 KEPT, REWRITTEN, NO_CODES = "mantida", "reescrita", "sem_codigos"
 
 
@@ -59,58 +64,38 @@ def judged_cells(log: DataFrame, files: DataFrame) -> DataFrame:
     return entries.join(found, "caminho", "left").withColumn("acao", action).drop("atual")
 
 
-def _rows_of_cells(tables: SourceTables, periods: Periods, wanted: DataFrame, codes: list[str]) -> DataFrame:
-    """The rows that the dataset's extraction gives for the `wanted` cells, labelled with `celula`.
+def _rows_wanted(tables: SourceTables, periods: Periods, wanted: DataFrame, codes: list[str]) -> DataFrame:
+    """The rows that the dataset's extraction gives for the `wanted` periods and municipalities, each a batch (`lote`) of its own.
 
-    `wanted` has a row for each cell and code. Trees may want the same
-    municipality and period; each gets the rows.
+    However many cells want the same municipality and period, its rows come once.
     """
     spec = periods.spec
     source = tables.table(spec.table)
     rows = source.filter(periods.source_filter() & column_in("id_municipio", codes)).withColumn("periodo", spec.period_label())
-    mine = wanted.filter((F.col("base") == spec.base) & (F.col("tipo") == spec.tipo)).select("periodo", "id_municipio", "lote", "celula")
-    labelled = spec.tag(rows.join(mine, ["periodo", "id_municipio"]))
+    mine = wanted.filter((F.col("base") == spec.base) & (F.col("tipo") == spec.tipo)).select("periodo", "id_municipio").distinct()
+    found = spec.tag(rows.join(mine, ["periodo", "id_municipio"], "left_semi")).withColumn("lote", F.col("id_municipio"))
     if spec.key == CNPJ.key:
-        labelled = enriched_slice(tables, kept(labelled, "registry-slice"), periods)
-    keys = ["periodo", "lote", "celula"]
-    return labelled.select(*source.columns, *[c for c in labelled.columns if c not in (*source.columns, *keys)], "celula")
+        found = enriched_slice(tables, kept(found, "registry-slice"), periods)
+    keys = ["periodo", "lote"]
+    return found.select(*source.columns, *[c for c in found.columns if c not in (*source.columns, *keys)], *keys)
 
 
-def _extract_again(tables: SourceTables, cells: DataFrame) -> str | None:
-    """Write the rows of `cells` into a folder for each `celula`; returns where they lie, or None without any cell.
+def _extract_again(tables: SourceTables, wanted: DataFrame) -> DataFrame:
+    """Files (`nome, linhas, conteudo, sha256`) with the rows of each `base, tipo, periodo, id_municipio` in `wanted`.
 
     The driver gets the periods and municipality codes wanted of each dataset, for the scans' filters.
     """
-    wanted = kept(cells.select("celula", "base", "tipo", "periodo", "lote",
-                               F.explode_outer(F.array_distinct(F.array_compact("municipios_lote"))).alias("id_municipio")), "wanted-codes")
     needs = {(r.base, r.tipo): r for r in wanted.groupBy("base", "tipo").agg(
         F.collect_set("periodo").alias("periodos"), F.collect_set("id_municipio").alias("codigos")).collect()}
     specs: list[DatasetSpec] = [s for s in ALL_DATASETS if (s.base, s.tipo) in needs]
-    if not specs:
-        return None
-    work = new_work_dir(tables.spark, "mended-cells")
-    periods = periods_of_all(tables, specs, require=False)
+    periods = periods_of_all(tables, specs, require=False) if specs else {}
+    files = tables.spark.createDataFrame(
+        [], "base string, tipo string, periodo string, id_municipio string, nome string, linhas long, conteudo binary")
     for spec in specs:
         need = needs[spec.base, spec.tipo]
-        rows = _rows_of_cells(tables, periods[spec.key].restrict(need.periodos), wanted, need.codigos)
-        rows.hint("rebalance", "celula").write.partitionBy("celula").parquet(f"{work}/{spec.key}")
-    return work
-
-
-def _written(spark: SparkSession, work: str | None) -> tuple[DataFrame, DataFrame]:
-    """The files that `_extract_again` wrote, with their bytes, and the rows and codes found in each `celula`."""
-    if work is None:
-        return (spark.createDataFrame([], "celula string, nome string, tamanho long, modificado timestamp, conteudo binary"),
-                spark.createDataFrame([], "celula string, n long, achados array<string>"))
-    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    cell_of = r"/celula=([0-9a-f]+)/"
-    files = reader.format("binaryFile").load(work).select(
-        F.regexp_extract("path", cell_of, 1).alias("celula"), base_name(F.col("path")).alias("nome"), F.col("length").alias("tamanho"),
-        F.col("modificationTime").alias("modificado"), F.col("content").alias("conteudo"))
-    rows = reader.schema("id_municipio string").format("parquet").load(work)
-    found = rows.groupBy(F.regexp_extract("_metadata.file_path", cell_of, 1).alias("celula")).agg(
-        F.count("*").alias("n"), F.collect_set("id_municipio").alias("achados"))
-    return files, found
+        rows = _rows_wanted(tables, periods[spec.key].restrict(need.periodos), wanted, need.codigos)
+        files = files.union(encoded_files(rows, ["periodo", "lote"]).select(F.lit(spec.base), F.lit(spec.tipo), "*"))
+    return kept(files.withColumn("sha256", F.sha2("conteudo", 256)), "extracted-files")
 
 
 def _new_entries(log: DataFrame, mended: DataFrame) -> DataFrame:
@@ -143,10 +128,14 @@ def repair_trees(tables: SourceTables, destination: str) -> DataFrame:
     spark, files, log = tables.spark, tables.table(OUTPUT_FILES_TABLE), tables.table(LOGGED_RUNS_TABLE)
     cells = kept(judged_cells(log, files).withColumn("celula", F.sha2(F.to_json(F.struct(*CELL)), 256)), "judged-cells")
     again = cells.filter(F.col("acao") == REWRITTEN).withColumn("pasta", _cell_folder())
-    new_files, found = _written(spark, _extract_again(tables, again))
-    digests = new_files.select("celula", "nome", F.sha2("conteudo", 256).alias("sha256")).groupBy("celula").agg(
+    wanted = kept(again.select("celula", "base", "tipo", "periodo", F.explode_outer(
+        F.array_distinct(F.array_compact("municipios_lote"))).alias("id_municipio")), "wanted-codes")
+    new_files = _extract_again(tables, wanted)
+    contents = ["base", "tipo", "periodo", "id_municipio"]
+    found = wanted.join(new_files.drop("conteudo"), contents).groupBy("celula").agg(
+        F.sum(new_files["linhas"]).alias("n"), F.collect_set("id_municipio").alias("achados"),
         digest_of_files("nome", "sha256").alias("sha256_novo"))
-    mended = kept(again.join(found, "celula", "left").join(digests, "celula", "left"), "mended-cells")
+    mended = kept(again.join(found, "celula", "left"), "mended-cells")
 
     # Read from storage, these have a known size, so that few of them are broadcast and the files' bytes stay where they are.
     folder = F.concat("raiz", F.lit("/"), "pasta")
@@ -154,11 +143,13 @@ def repair_trees(tables: SourceTables, destination: str) -> DataFrame:
     others = cells.filter(F.col("acao") != REWRITTEN).select(F.col("caminho").alias("nome_no_registro"))
     replaced = kept(named.join(others, "nome_no_registro", "left_anti").distinct(), "replaced-files")
     old = files.join(replaced, _logged_path("caminho") == F.col("nome_no_registro"), "left_anti")
-    new = new_files.join(mended.select("celula", "raiz", folder.alias("pasta")), "celula").withColumn(
-        "caminho", F.concat_ws("/", "pasta", "nome"))
+    places = kept(wanted.join(mended.select("celula", "raiz", folder.alias("pasta")), "celula").select(
+        *contents, "raiz", "pasta"), "places-of-files")
+    new = new_files.join(places, contents).select(
+        "raiz", F.concat_ws("/", "pasta", "nome").alias("caminho"), F.octet_length("conteudo").cast("long").alias("tamanho"),
+        F.current_timestamp().alias("modificado"), "conteudo")
     target = SourceTables(spark, destination)
-    old.unionByName(new.select("raiz", "caminho", "tamanho", "modificado", "conteudo"), allowMissingColumns=True).write.parquet(
-        target.path(OUTPUT_FILES_TABLE))
+    old.unionByName(new, allowMissingColumns=True).write.options(**SHARED_CONTENTS).parquet(target.path(OUTPUT_FILES_TABLE))
     log.unionByName(_new_entries(log, mended)).write.parquet(target.path(LOGGED_RUNS_TABLE))
 
     rows = F.when(F.col("acao") == KEPT, F.col("linhas")).when(F.col("acao") == REWRITTEN, F.coalesce("n", F.lit(0)))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import hashlib
 import io
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from recorte.functions.parquet_files import encoded_files
 from recorte.plans.repair import repair_trees
 from recorte.queries.repair import REPAIR_OUTPUT_TREE_SQL, repair_output_tree
 from recorte.sources.tables import SourceTables
@@ -116,6 +120,29 @@ def test_a_cell_in_several_files_is_sound_only_as_a_whole(spark, workdir):
     assert len(left) == 1 and not left[0].caminho.endswith("p2.parquet")
 
 
+def test_trees_that_want_the_same_rows_share_their_bytes(spark, workdir):
+    def stored(n):
+        """Bytes written when `n` trees lack the same cell."""
+        log = [_entry(1, "vinculos", "2019", 1, "fora.parquet", 5, b"", [A], root=f"{ROOT}{i}") for i in range(n)]
+        links = spark.range(20000).select(F.lit(2019).alias("ano"), F.lit(A).alias("id_municipio"), F.rand(1).alias("salario"))
+        tables = _tables(spark, [_file(OTHER, "caged/x.parquet", b"x")], log).with_table("rais_vinculos", links)
+        folder = f"{workdir}/{n}"
+        assert set(_cells(repair_trees(tables, folder)).values()) == {("reescrita", 20000)}
+        held = _mended(spark, tables, folder).table("arquivos_saida").filter(F.col("raiz") != OTHER)
+        assert held.select("raiz").distinct().count() == n
+        return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/arquivos_saida.parquet/*.parquet"))
+
+    assert stored(20) < 1.5 * stored(1)
+
+
+def test_files_of_a_group_are_split_by_size(spark):
+    rows = spark.range(3000).select(F.col("id"), (F.col("id") % 3).cast("string").alias("grupo"))
+    files = encoded_files(rows.repartition(4), ["grupo"], most_bytes=1).collect()
+    assert len({f.nome for f in files}) == len(files) >= 3
+    held = {(f.grupo, i) for f in files for i in pq.read_table(io.BytesIO(f.conteudo)).column("id").to_pylist()}
+    assert held == {(str(i % 3), i) for i in range(3000)} and sum(f.linhas for f in files) == 3000
+
+
 def test_nothing_logged_and_unknown_datasets(spark, workdir):
     file = _file(ROOT, "caged/x.parquet", b"x")
     assert repair_trees(_tables(spark, [file], []), f"{workdir}/um").count() == 0
